@@ -1,0 +1,84 @@
+"""Short dense vectors from sparse ones, by a truncated singular value decomposition.
+
+The leading directions are found by subspace iteration (Halko, Martinsson and Tropp, 2011). Features are hashed
+into a fixed number of slots, so the basis, which is all that is collected and broadcast, has a fixed size.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfmill.sources.scratch import materialize
+
+SLOTS = 1 << 14
+
+# Iterating on more directions than are kept makes the kept ones converge sooner.
+_SPARE_DIRECTIONS = 12
+
+
+def embed(entries: DataFrame, dimensions: int, iterations: int = 3, seed: int = 0) -> DataFrame:
+    """``(id, vector)`` for ``(id, feature, weight)`` rows. A vector has unit length, unless it is all zeros."""
+    slots = entries.groupBy("id", F.pmod(F.hash("feature"), F.lit(SLOTS)).alias("slot"))
+    rows = materialize(
+        slots.agg(F.sum("weight").alias("weight"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries"))
+        .selectExpr("id", "entries.slot AS slots", "entries.weight AS weights")
+    )
+    basis = np.random.default_rng(seed).normal(size=(SLOTS, dimensions + _SPARE_DIRECTIONS))
+    for _ in range(iterations):
+        basis = np.linalg.svd(_gram_product(rows, basis), full_matrices=False)[0]
+    shared = rows.sparkSession.sparkContext.broadcast(basis[:, :dimensions])
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _SparseRows(batch).times(shared.value)
+            lengths = np.linalg.norm(points, axis=1, keepdims=True)
+            yield pa.record_batch({"id": batch["id"], "vector": _lists(points / np.where(lengths, lengths, 1))})
+
+    return rows.mapInArrow(project, "id bigint, vector array<double>")
+
+
+class _SparseRows:
+    """A batch of sparse rows, each scaled to unit length so that a huge one cannot steer the basis."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self._count = len(batch)
+        self._rows = np.repeat(np.arange(len(batch)), batch["slots"].value_lengths().to_numpy())
+        self._slots, weights = (batch[name].flatten().to_numpy() for name in ("slots", "weights"))
+        lengths = np.sqrt(np.bincount(self._rows, weights * weights))
+        self._weights = weights / np.where(lengths, lengths, 1)[self._rows]
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(self._rows, column[self._slots] * self._weights, self._count) for column in matrix.T]
+        return np.stack(sums, axis=1)
+
+    def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(self._slots, column[self._rows] * self._weights, SLOTS) for column in matrix.T]
+        return np.stack(sums, axis=1)
+
+
+def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """``X.T @ X @ basis``: every task sums over its own rows, and the sums meet slot by slot."""
+    shared, width = rows.sparkSession.sparkContext.broadcast(basis), basis.shape[1]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((SLOTS, width))
+        for sparse in map(_SparseRows, batches):
+            total += sparse.transposed_times(sparse.times(shared.value))
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch({"slot": used, "sums": _lists(total[used])})
+
+    sums = (F.expr(f"sum(sums[{column}])") for column in range(width))
+    table = rows.mapInArrow(multiply, "slot bigint, sums array<double>").groupBy("slot").agg(*sums).toArrow()
+    shared.unpersist()
+    product = np.zeros((SLOTS, width))
+    product[table["slot"].to_numpy()] = np.stack([column.to_numpy() for column in table.columns[1:]], axis=1)
+    return product
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
