@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Java regular expressions.
 HAN_RUN = r"\p{IsHan}+"
-SCRIPT_RUN = HAN_RUN + r"|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
+OTHER_RUN = r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
 SYMBOL_RUN = r"[^\x00-\x20\p{L}\p{M}\p{N}]+"
 SPACED_WORD = r"[^ \t\n\r\f]+"
 
@@ -84,7 +84,7 @@ def spaced_words(text: Column | str) -> Column:
 
 def script_runs(text: Column | str) -> Column:
     """The runs of Han characters and the runs of other letters, marks and numbers, in order."""
-    return find_all(text, SCRIPT_RUN)
+    return find_all(text, f"{HAN_RUN}|{OTHER_RUN}")
 
 
 def is_han(text: Column | str) -> Column:

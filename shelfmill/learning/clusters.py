@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.learning.embedding import embed
+from shelfmill.learning.factorization import embed
 from shelfmill.plans.search import with_idf
 from shelfmill.sources.scratch import materialize_measured
 

@@ -1,67 +1,42 @@
-"""Product topics, by latent Dirichlet allocation over the shop documents."""
+"""Product topics, by non-negative factorization of the shops' TF-IDF weights."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from shelfmill.learning.factorization import SLOTS, additive_parts
 from shelfmill.operators.ranking import count_by, top_rows
 from shelfmill.operators.skew import skew_join
-from shelfmill.sources.scratch import materialize, materialize_measured
-
-# Each training step sees about this many shops per core, and at least this share of all shops.
-_STEP_SHOPS_PER_CORE = 250
-_MIN_STEP_SHARE = 0.05
+from shelfmill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Topics:
-    leading_words: Sequence[Sequence[str]]  # by topic number, most probable first
-    mixes: DataFrame  # (shop_id, topic_no, share); a shop's shares sum to 1
+    leading_words: Sequence[Sequence[str]]  # by topic number, the weightiest first
+    mixes: DataFrame  # (shop_id, topic_no, share) for the positive shares, which sum to 1 in each shop
 
 
-def learn_topics(
-    counts: DataFrame, topics: int, leading: int = 10, vocabulary_size: int = 8192, steps: int = 20, seed: int = 0
-) -> Topics:
-    """Learn topics over the ``vocabulary_size`` words that most shops use, and infer every shop's mix.
+def learn_topics(counts: DataFrame, topics: int, leading: int = 10, seed: int = 0) -> Topics:
+    """Learn topics from all shops and give every shop its mix.
 
-    Counts are damped so that one huge shop cannot define the topics. A shop with none of these words gets an
-    even mix.
+    Topics are made of the ``SLOTS`` words that most shops use. A shop that fits no topic gets an even mix.
     """
-    ranked = top_rows(count_by(counts, "word"), [F.desc("cnt"), "word"], vocabulary_size)
-    vocabulary = materialize(ranked.selectExpr("word", "place - 1 AS term"))
-    words = [row.word for row in vocabulary.orderBy("term").take(vocabulary_size)]
-    if not words:
-        return Topics([], counts.selectExpr("shop_id", "0 AS topic_no", "0D AS share"))
-
-    entry = F.when(F.col("term").isNotNull(), F.struct("term", (1 + F.log("cnt")).alias("weight")))
-    bags = skew_join(counts, vocabulary, ["word"], "left").groupBy("shop_id").agg(F.collect_list(entry).alias("bag"))
-    bags, count = materialize_measured(bags, shops=F.count("*"))
-    shops = bags.select("shop_id", _sparse_vector(F.sort_array("bag"), len(words)).alias("features"))
-
-    cores = counts.sparkSession.sparkContext.defaultParallelism
-    share = min(1.0, max(_MIN_STEP_SHARE, _STEP_SHOPS_PER_CORE * cores / count["shops"]))
-    learner = LDA(k=topics, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=seed)
-    model = learner.fit(shops.repartition(max(cores, shops.rdd.getNumPartitions()), "shop_id"))
-
-    described = model.describeTopics(leading).orderBy("topic").collect()
-    mixes = (
-        model.transform(shops)
-        .select("shop_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share"))
-        .withColumn("share", F.when(F.col("share") > 0, F.col("share")).otherwise(1 / topics))
+    shops = counts.select("shop_id").distinct().count()
+    ranked = top_rows(count_by(counts, "word"), [F.desc("cnt"), "word"], SLOTS)
+    vocabulary = materialize(ranked.selectExpr("word", "place - 1 AS slot", f"ln({shops} / cnt) AS idf"))
+    entries = skew_join(counts, vocabulary, ["word"], "left").selectExpr(
+        "shop_id AS id", "slot", "(1 + ln(cnt)) * idf AS weight"
     )
-    return Topics([[words[term] for term in row.termIndices] for row in described], mixes)
-
+    basis, amounts = additive_parts(entries, topics, seed=seed)
 
-def _sparse_vector(bag: Column, size: int) -> Column:
-    """An MLlib vector. JSON is the one way to build a sparse one without leaving the JVM."""
-    fields = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), bag["term"].alias("indices"), bag["weight"].alias("values")
+    words = dict(vocabulary.select("slot", "word").take(SLOTS))
+    leading_words = [[words[slot] for slot in np.argsort(-part)[:leading] if part[slot] > 0] for part in basis.T]
+    mixes = (
+        amounts.selectExpr("id", "vector", "aggregate(vector, 0D, (total, amount) -> total + amount) AS total")
+        .selectExpr("id", "total", "posexplode(vector) AS (topic_no, amount)")
+        .selectExpr("id AS shop_id", "topic_no", f"if(total > 0, amount / total, 1 / {topics}) AS share")
     )
-    wrapped = F.to_json(F.struct(fields.alias("vector")))
-    return F.from_json(wrapped, StructType([StructField("vector", VectorUDT())]))["vector"]
+    return Topics(leading_words, mixes.where("share > 0"))

@@ -4,27 +4,23 @@ Every segmenter adds a ``phrase`` column: the words of the text, in order, joine
 empty, never null, where there are none.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from copy import copy
 from dataclasses import dataclass
-from itertools import groupby
 from typing import Protocol
 
 import pyarrow as pa
-import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.functions.text import HAN_RUN, SCRIPT_RUN, find_all, is_han, join_words, spaced_words
+from shelfmill.functions.text import HAN_RUN, OTHER_RUN, find_all, is_han, join_words, script_runs, spaced_words
+from shelfmill.operators.matching import Trie, cut
 from shelfmill.operators.skew import skew_join
 from shelfmill.settings import DICTIONARY_BYTES
 from shelfmill.sources.scratch import materialize
 
-_HAN_RUN = regex.compile(r"\p{Han}+")
-
-# What a Python worker spends on a dictionary entry besides its text.
-_ENTRY_OVERHEAD_BYTES = 250
+_WORD_OR_GAP = f"({HAN_RUN})|({OTHER_RUN})|(?s:.)"
+_TRIE_BYTES_PER_CHARACTER = 9
 
 SegmenterFactory = Callable[[], Callable[[str], Iterable[str] | None]]
 
@@ -45,7 +41,7 @@ class ScriptSegmenter:
     """Words are runs of Han characters and runs of other letters, marks and numbers."""
 
     def segment(self, rows: DataFrame, text: Column) -> DataFrame:
-        return rows.withColumn("phrase", join_words(find_all(text, SCRIPT_RUN)))
+        return rows.withColumn("phrase", join_words(script_runs(text)))
 
 
 class DictionarySegmenter:
@@ -58,33 +54,40 @@ class DictionarySegmenter:
 
     def __init__(self, dictionary: DataFrame):
         spark = dictionary.sparkSession
-        self._run_pattern, self._rule = SCRIPT_RUN, Lexicon.cut
         self._entries = dictionary.select("word").where(is_han("word"))
-        size = self._entries.agg(F.sum(F.octet_length("word") + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0
-        self._shared = None
-        if size <= DICTIONARY_BYTES.of(spark):
-            lexicon = Lexicon.of(self._entries.toArrow()["word"].to_pylist())
-            self._shared = spark.sparkContext.broadcast((lexicon.words, lexicon.lengths))
+        self._shared, self._leftovers = None, False
+        characters = self._entries.agg(F.sum(F.length("word"))).first()[0] or 0
+        if characters * _TRIE_BYTES_PER_CHARACTER <= DICTIONARY_BYTES.of(spark):
+            self._shared = spark.sparkContext.broadcast(tuple(Trie.of(self._entries.toArrow()["word"])))
 
     def segment(self, rows: DataFrame, text: Column) -> DataFrame:
-        runs = join_words(find_all(text, self._run_pattern))
-        if self._shared is not None:
-            return rows.withColumn("phrase", _with_shared_lexicon(self._shared, self._rule)(runs))
-        texts = materialize(rows.withColumn("_runs", runs).withColumn("_text", F.unhex(F.sha2("_runs", 256))))
+        shared, leftovers = self._shared, self._leftovers
+        marked = F.coalesce(F.regexp_replace(text, _WORD_OR_GAP, "\t$1\t$2"), F.lit(""))
+
+        @F.arrow_udf("string")
+        def cut_with_dictionary(texts: pa.Array) -> pa.Array:
+            return cut(texts, Trie(*shared.value), leftovers)
+
+        @F.arrow_udf("string")
+        def cut_with_own_entries(texts: pa.Array, entries: pa.Array) -> pa.Array:
+            return cut(texts, Trie.of(entries.flatten()), leftovers)
+
+        if shared is not None:
+            return rows.withColumn("phrase", cut_with_dictionary(marked))
+        texts = materialize(rows.withColumn("_marked", marked).withColumn("_text", F.unhex(F.sha2("_marked", 256))))
         equipped = skew_join(texts, self._entries_within(texts), ["_text"], "left")
-        phrase = _with_own_lexicon(self._rule)("_runs", "_entries")
-        return equipped.select(*rows.columns, phrase.alias("phrase"))
+        return equipped.select(*rows.columns, cut_with_own_entries("_marked", "_entries").alias("phrase"))
 
     def leftovers(self) -> Segmenter:
         """A segmenter whose words are the stretches of Han text that no entry of this one covers."""
         other = copy(self)
-        other._run_pattern, other._rule = HAN_RUN, Lexicon.unknown_stretches
+        other._leftovers = True
         return other
 
     def _entries_within(self, texts: DataFrame) -> DataFrame:
         """``(_text, _entries)``: the entries that occur in each distinct text."""
         lengths = [length for (length,) in self._entries.select(F.length("word")).distinct().collect()]
-        runs = texts.select("_text", F.explode(find_all("_runs", HAN_RUN)).alias("run")).distinct()
+        runs = texts.select("_text", F.explode(find_all("_marked", HAN_RUN)).alias("run")).distinct()
         substrings = (
             runs.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
             .where("length <= length(run)")
@@ -111,79 +114,21 @@ class ExternalSegmenter:
 
         @F.arrow_udf("string")
         def cut_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            cut = factory()
+            library = factory()
             try:
                 for texts in batches:
-                    yield pa.array([_attempt(cut, whole) for whole in texts.to_pylist()], pa.string())
+                    yield pa.array([_attempt(library, whole) for whole in texts.to_pylist()], pa.string())
             finally:
-                if hasattr(cut, "close"):
-                    cut.close()
+                if hasattr(library, "close"):
+                    library.close()
 
         tried = rows.withColumn("_cut", cut_texts(text)).withColumn("uncut", F.col("_cut").isNull())
         return WhitespaceSegmenter().segment(tried, F.coalesce("_cut", text)).drop("_cut")
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """Dictionary entries, and the lengths of those that begin with each pair of characters, longest first."""
-
-    words: frozenset[str]
-    lengths: dict[str, Sequence[int]]
-
-    @classmethod
-    def of(cls, entries: Sequence[str]) -> "Lexicon":
-        lengths = defaultdict(set)
-        for entry in entries:
-            lengths[entry[:2]].add(len(entry))
-        return cls(frozenset(entries), {start: sorted(found, reverse=True) for start, found in lengths.items()})
-
-    def cut(self, run: str) -> list[str]:
-        """From the left, take the longest entry that fits, or else one character."""
-        pieces, start = [], 0
-        while start < len(run):
-            for length in self.lengths.get(run[start : start + 2], ()):
-                piece = run[start : start + length]
-                if piece in self.words:
-                    break
-            else:
-                piece = run[start]
-            pieces.append(piece)
-            start += len(piece)
-        return pieces
-
-    def unknown_stretches(self, run: str) -> list[str]:
-        stretches = groupby(self.cut(run), key=self.words.__contains__)
-        return ["".join(pieces) for known, pieces in stretches if not known]
-
-    def rewrite(self, text: str, rule: "Rule") -> str:
-        return _HAN_RUN.sub(lambda run: " ".join(rule(self, run[0])), text)
-
-
-Rule = Callable[[Lexicon, str], list[str]]
-
-
-def _with_shared_lexicon(shared, rule: Rule) -> Callable[..., Column]:
-    @F.arrow_udf("string")
-    def cut_han_runs(texts: pa.Array) -> pa.Array:
-        lexicon, encoded = Lexicon(*shared.value), texts.dictionary_encode()
-        distinct = [lexicon.rewrite(text, rule) for text in encoded.dictionary.to_pylist()]
-        return pa.array(distinct, pa.string()).take(encoded.indices)
-
-    return cut_han_runs
-
-
-def _with_own_lexicon(rule: Rule) -> Callable[..., Column]:
-    @F.arrow_udf("string")
-    def cut_han_runs(texts: pa.Array, entries: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), entries.to_pylist())
-        return pa.array([Lexicon.of(own or []).rewrite(text, rule) for text, own in pairs], pa.string())
-
-    return cut_han_runs
-
-
-def _attempt(cut: Callable[[str], Iterable[str] | None], text: str | None) -> str | None:
+def _attempt(library: Callable[[str], Iterable[str] | None], text: str | None) -> str | None:
     try:
-        words = cut(text) if text else []
+        words = library(text) if text else []
         return None if words is None else " ".join(words)
     except Exception:
         # A foreign library can raise anything, and one name must not stop the job.

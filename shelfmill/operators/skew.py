@@ -28,7 +28,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES // 2 else rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
     """The hashes of the keys with too many rows for one task, and their estimated row counts."""
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
@@ -37,7 +37,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: int(count / fraction) for key, count in heaviest}
 
 
-def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+def is_among(keys: Sequence[Column | str], hashes: Iterable[int]) -> Column:
     """Whether a row's key is one of those that :func:`hot_keys` returned."""
     return F.xxhash64(*keys).isin(list(hashes))
 
@@ -52,12 +52,15 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"cannot salt a join of type {how!r}")
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    hot = {} if estimated_bytes(lookup) <= threshold else hot_keys(rows, keys)
-    if not hot:
+    if estimated_bytes(lookup) <= threshold:
+        return rows.join(lookup, list(keys), how)
+    # Equal keys hash alike only if both sides give them the same type.
+    typed_keys = [F.col(f.name).cast(f.dataType) for f in rows.select(*keys).union(lookup.select(*keys)).schema]
+    if not (hot := hot_keys(rows, typed_keys)):
         return rows.join(lookup, list(keys), how)
 
     salts = min(_MAX_SALTS, 4 * max(hot.values()) // HOT_KEY_ROWS.of(rows.sparkSession))
-    is_hot = is_among(keys, hot)
+    is_hot = is_among(typed_keys, hot)
     # The partition number separates identical rows and, unlike a random salt, survives a retry unchanged.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

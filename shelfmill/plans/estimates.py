@@ -33,10 +33,11 @@ def frequent_names(lines: DataFrame, min_share: float) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(cat_name, {counters}) AS sketch"), F.count("*").alias("lines"))
     )
-    merged = groups.agg(
+    # The constant key makes empty input give no row, where a global aggregate would give an unusable sketch.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("lines").alias("total_lines")
     )
-    leaders = f"if(total_lines > 0, approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}), null)"
+    leaders = f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"
     estimates = merged.selectExpr(f"inline({leaders}) AS (value, est_cnt)", "total_lines")
     return estimates.where(F.col("est_cnt") >= F.col("total_lines") * (0.75 * min_share))
 

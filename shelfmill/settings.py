@@ -24,7 +24,7 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.shelfmill.hotKeyRows", 50_000)
 
 # A dictionary that takes more worker memory than this is joined instead of broadcast.
-DICTIONARY_BYTES = Setting("spark.shelfmill.broadcastDictionaryBytes", 128 << 20)
+DICTIONARY_BYTES = Setting("spark.shelfmill.broadcastDictionaryBytes", 64 << 20)
 
 # Similarity searches compare blocks of about this many vectors at a time.
 TILE_ROWS = Setting("spark.shelfmill.tileRows", 512)

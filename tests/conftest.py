@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfmill.session import open_session
+from shelfmill.sources.store import Store
 from tests import odd_tables
 
 
@@ -25,7 +26,7 @@ def spark():
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """A function that changes session settings until the end of the test."""
     before = {}
 
@@ -47,3 +48,8 @@ def folders(tmp_path_factory) -> dict[str, str]:
     odd_tables.write(odd, odd_tables.build())
     odd_tables.write(empty, {})
     return {"small": str(given / "sf0.001"), "medium": str(given / "sf0.01"), "odd": str(odd), "empty": str(empty)}
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, f"{tmp_path}/store")

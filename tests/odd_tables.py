@@ -4,18 +4,10 @@ import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shelfmill.sources.tables import SCHEMAS
-
-_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
+from tests.support import arrow_table
 
 START = datetime(2024, 3, 4, tzinfo=timezone.utc)
 HOT_SHOP = 7
@@ -35,9 +27,7 @@ IDS = ["007", "+7", "-7", " 7", "7 ", "7.0", "", "x", "７", "2147483647", "2147
 def write(folder: Path, tables: dict[str, list[tuple]]) -> None:
     """Write every input table; those not given are empty."""
     for name, ddl in SCHEMAS.items():
-        schema = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), ddl), folder / f"{name}.parquet")
 
 
 def build(seed: int = 0) -> dict[str, list[tuple]]:

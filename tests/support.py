@@ -1,12 +1,15 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.settings import DICTIONARY_BYTES, HOT_KEY_ROWS, TILE_ROWS, VECTOR_FEATURES
 from shelfmill.sources.tables import SCHEMAS
@@ -23,6 +26,33 @@ TINY_LIMITS = {
     "spark.sql.shuffle.partitions": 3,
 }
 
+_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def arrow_table(rows: Iterable[tuple], ddl: str) -> pa.Table:
+    schema = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, ddl))
+
+
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def file_lines(folder: Path) -> list[list[str]]:
+    """The lines of each output file, in the order of the files' names."""
+    return [path.read_bytes().decode().split("\n")[:-1] for path in sorted(folder.glob("part-*"))]
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:

@@ -20,6 +20,6 @@ def test_query_matches_its_statement(spark, folders, query, statement, data):
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED)
-def test_paths_for_large_data_give_the_same_result(spark, folders, settings, query, statement):
-    settings(TINY_LIMITS)
+def test_paths_for_large_data_give_the_same_result(spark, folders, configure, query, statement):
+    configure(TINY_LIMITS)
     assert_matches_sql(query(spark, folders["odd"]), statement, folders["odd"])
