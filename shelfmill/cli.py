@@ -25,11 +25,10 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on a bad id or record instead of skipping it"},
     "--shards": {"type": int, "metavar": "N", "help": "number of output files"},
     "--many-files": {"dest": "single_file", "action": "store_false", "help": "let the ranking span files"},
-    "--split-large": {"action": "store_true", "help": "let a very large key continue on further lines"},
 }
 _CLEANING = ["--skip", "--ignore-case"]
 _CUTTING = ["--no-segmentation", "--dictionary", "--plug-in"]
-_GROUPING = ["--strict", "--shards", "--split-large"]
+_GROUPING = ["--strict", "--shards"]
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -61,12 +60,12 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    paths = ["source", "output"]
+    paths, all_paths = ["source", "output"], ["categories", "commodities", "texts", "output"]
     add("rank-names", text_jobs.rank_names, paths, [*_CLEANING, "--many-files"])
     add("shop-documents", text_jobs.build_shop_documents, paths, [*_CLEANING, *_CUTTING, *_GROUPING])
     add("commodity-paths", text_jobs.extract_commodity_paths, paths, _GROUPING)
     add("count-words", text_jobs.count_words, paths, [*_CLEANING, "--shards"])
-    add("run-all", run_catalog_jobs, ["categories", "commodities", "texts", "output"], [*_CLEANING, *_CUTTING, "--strict"])
+    add("run-all", run_catalog_jobs, all_paths, [*_CLEANING, *_CUTTING, "--strict"])
     add("query", run_query, ["name", "data_dir", "output"])
     return parser
 

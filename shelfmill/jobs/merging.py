@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.jobs.loading import CATEGORY_QUARANTINE, claim_new_files
-from shelfmill.operators.ranking import last_by
+from shelfmill.operators.ranking import last_by, newest_version
 from shelfmill.operators.segmentation import Segmenter
 from shelfmill.operators.skew import skew_join
 from shelfmill.plans.cleaning import Cleaning
@@ -39,8 +39,8 @@ CATALOGUE = Table("catalogue", f"{_EXPORTED_CATEGORY}, outcome string")
 LATEST_RECORDS = Table("latest_records", _EXPORTED_CATEGORY, lambda rows: last_by(rows, _CATEGORY_KEY, _EXPORT_ORDER))
 DOCUMENTS = Table(
     "documents",
-    "shop_id bigint, words string, refreshed boolean, version bigint",
-    lambda rows: last_by(rows, ["shop_id"], ["version"]),
+    "shop_id bigint, part_no int, words string, refreshed boolean, version bigint",
+    lambda rows: newest_version(rows, "shop_id"),
 )
 
 

@@ -2,7 +2,7 @@
 
 Each refuses an output path that exists, shows its output only when it is complete, and counts what it
 ``accepted`` and the ``rows_written``. With ``count_input`` it also counts the ``rows_read``, which takes one
-more scan.
+more scan. A value beyond ``spark.shelfmill.maxValueBytes`` continues on the next line under the same key.
 """
 
 from collections.abc import Sequence
@@ -61,20 +61,18 @@ def build_shop_documents(
     segmenter: Segmenter | None = None,
     strict: bool = False,
     shards: int | None = 3,
-    split_large: bool = False,
     count_input: bool = False,
 ) -> JobResult:
     """Write ``shop_id TAB words`` for every shop in the dump files.
 
     Names are cut by ``segmenter``, by script if there is none, or at white space if ``segment`` is off.
-    ``strict`` fails the job on a bad shop id. ``split_large`` lets a very large shop continue on the following
-    lines under the same id, which is needed once a document nears 2 GiB.
+    ``strict`` fails the job on a bad shop id.
     """
     FileSystem(spark, output).refuse_existing(output)
     lines = read_lines(spark, source)
     cleaning = Cleaning(read_pattern_files(spark, pattern_files), case_sensitive)
     segmenter = (segmenter or ScriptSegmenter()) if segment else WhitespaceSegmenter()
-    rows = documents(line_phrases(lines, cleaning, segmenter, strict), split_large)
+    rows = documents(line_phrases(lines, cleaning, segmenter, strict))
     wanted = _counters("row_count", lines, count_input)
     counters = write_pairs(rows, output, "shop_id", "words", then_by=["part_no"], shards=shards, counters=wanted)
     return JobResult(counters, rows.select("shop_id", "words"))
@@ -87,16 +85,15 @@ def extract_commodity_paths(
     *,
     strict: bool = False,
     shards: int | None = None,
-    split_large: bool = False,
     count_input: bool = False,
 ) -> JobResult:
     """Write ``commodity_id TAB paths`` for every commodity in SequenceFiles of wide records.
 
-    ``strict`` fails the job on a bad id or a short record. ``split_large`` is as for the shop documents.
+    ``strict`` fails the job on a bad id or a short record.
     """
     FileSystem(spark, output).refuse_existing(output)
     records = read_sequence_files(spark, source).select(F.col("value").alias("record_text"))
-    rows = paths_by_commodity(records, strict, split_large)
+    rows = paths_by_commodity(records, strict)
     wanted = _counters("row_count", records, count_input)
     counters = write_pairs(
         rows, output, "commodity_id", "paths", then_by=["part_no"], shards=shards, counters=wanted

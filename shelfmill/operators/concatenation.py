@@ -1,48 +1,51 @@
 """Ordered concatenation of each key's values.
 
-Ordinary keys take one aggregation. The values of a hot key are range-partitioned, so that many tasks each
-sort and pack a consecutive part, and only the finished parts are put end to end.
+Ordinary keys take one aggregation. The values of a hot key are range-partitioned, so that many tasks each sort
+and pack a consecutive piece, and only the finished pieces are put end to end.
+
+The result has one row per key, with ``part_no`` 0, as long as the value fits ``spark.shelfmill.maxValueBytes``.
+Spark cannot hold a value of 2 GiB, so a larger one continues in parts 1, 2 and so on. Nothing is cut off.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.text import join_words
 from shelfmill.operators.skew import MAX_HOT_KEYS, hot_keys, is_among
-from shelfmill.settings import HOT_KEY_ROWS
+from shelfmill.settings import HOT_KEY_ROWS, VALUE_BYTES
+from shelfmill.sources.scratch import materialize
+
+_MAX_RANGES = 200_000
+
+
+class _Packing(NamedTuple):
+    pack: Callable[[Column], Column]  # from an array of items to a value
+    splice: Callable[[Column], Column]  # from an array of values to a value
+    size: Callable[[str], Column]  # a value's bytes
+
 
-_MAX_RANGES = 100_000
+_TEXT = _Packing(join_words, lambda pieces: join_words(F.array_remove(pieces, "")), F.octet_length)
+_NUMBERS = _Packing(lambda items: items, F.flatten, lambda value: 8 * F.size(value))
 
 
-def concatenate(
-    rows: DataFrame, key: str, value: str, order: Sequence[str] = (), *, in_parts: bool = False
-) -> DataFrame:
+def concatenate(rows: DataFrame, key: str, value: str, order: Sequence[str] = ()) -> DataFrame:
     """Join each key's non-empty strings by single spaces, sorted by ``order`` and then by themselves.
 
-    Returns ``(key, part_no, row_count, item_count, value)``: ``row_count`` includes the null and empty
-    strings and ``item_count`` does not. There is one row per key, which Spark limits to 2 GiB. With
-    ``in_parts`` a hot key has several rows, to be read by ascending ``part_no``, and no limit applies.
+    Returns ``(key, part_no, row_count, item_count, value)``, where only ``row_count`` includes the null and
+    empty strings. ``rows`` is read once for its keys, and those of hot keys are read twice more.
     """
-    texts = rows.withColumn(value, F.nullif(F.col(value), F.lit("")))
-    splice = None if in_parts else lambda parts: join_words(F.array_remove(parts, ""))
-    return _gather(texts, key, value, order, join_words, splice)
+    return _gather(rows.withColumn(value, F.nullif(F.col(value), F.lit(""))), key, value, order, _TEXT)
 
 
-def collect_sorted(rows: DataFrame, key: str, value: str, *, in_parts: bool = False) -> DataFrame:
-    """Like :func:`concatenate`, but ``value`` becomes the ascending array of the key's non-null values."""
-    return _gather(rows, key, value, (), lambda items: items, None if in_parts else F.flatten)
+def collect_sorted(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Like :func:`concatenate`, but ``value`` becomes the ascending array of the key's non-null numbers."""
+    return _gather(rows, key, value, (), _NUMBERS)
 
 
-def _gather(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    order: Sequence[str],
-    pack: Callable[[Column], Column],
-    splice: Callable[[Column], Column] | None,
-) -> DataFrame:
+def _gather(rows: DataFrame, key: str, value: str, order: Sequence[str], packing: _Packing) -> DataFrame:
     def packed(some: DataFrame, part_no: Column) -> DataFrame:
         return (
             some.withColumn("part_no", part_no)
@@ -50,7 +53,7 @@ def _gather(
             .agg(
                 F.count("*").alias("row_count"),
                 F.count(value).alias("item_count"),
-                pack(_sorted_values(value, order)).alias(value),
+                packing.pack(_sorted_values(value, order)).alias(value),
             )
         )
 
@@ -66,15 +69,26 @@ def _gather(
     ranges = min(_MAX_RANGES, 2 * hot_rows // HOT_KEY_ROWS.of(rows.sparkSession))
     # The input partition breaks ties, so that copies of one value are divided as well.
     ranged = rows.where(is_hot).withColumn("_origin", F.spark_partition_id())
-    parts = packed(ranged.repartitionByRange(ranges, key, *order, value, "_origin"), F.spark_partition_id())
-    if splice:
-        parts = parts.groupBy(key).agg(
-            F.lit(0).alias("_whole"),
+    pieces = packed(ranged.repartitionByRange(ranges, key, *order, value, "_origin"), F.spark_partition_id())
+    return packed(rows.where(~is_hot), F.lit(0)).union(_spliced(materialize(pieces), key, value, packing))
+
+
+def _spliced(pieces: DataFrame, key: str, value: str, packing: _Packing) -> DataFrame:
+    """Put each key's consecutive pieces together, in as few parts as the size limit allows."""
+    pieces = pieces.withColumnRenamed("part_no", "piece_no").withColumn("piece", F.struct(key, "piece_no"))
+    sizes = pieces.select("piece", key, "piece_no", packing.size(value).alias("size"))
+    offset = F.sum("size").over(Window.partitionBy(key).orderBy("piece_no")) - F.col("size")
+    stretches = sizes.withColumn("stretch", F.floor(offset / VALUE_BYTES.of(pieces.sparkSession)))
+    part_no = F.dense_rank().over(Window.partitionBy(key).orderBy("stretch")) - 1
+    return (
+        pieces.join(stretches.select("piece", part_no.alias("part_no")), "piece")
+        .groupBy(key, "part_no")
+        .agg(
             F.sum("row_count").alias("row_count"),
             F.sum("item_count").alias("item_count"),
-            splice(_sorted_values(value, ["part_no"])).alias(value),
+            packing.splice(_sorted_values(value, ["piece_no"])).alias(value),
         )
-    return packed(rows.where(~is_hot), F.lit(0)).union(parts)
+    )
 
 
 def _sorted_values(value: str, order: Sequence[str]) -> Column:

@@ -28,6 +28,11 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("last")).select(*keys, "last.*")
 
 
+def newest_version(rows: DataFrame, key: str) -> DataFrame:
+    """All rows of each key's highest ``version``."""
+    return rows.join(rows.groupBy(key).agg(F.max("version").alias("version")), [key, "version"], "semi")
+
+
 def most_frequent(value: str, count: str) -> Column:
     """An aggregate over counted values: the non-null one with the highest count, ties to the smallest."""
     ranked = F.struct((-F.col(count)).alias("rarity"), value)

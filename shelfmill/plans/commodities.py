@@ -1,6 +1,6 @@
 """The attribute paths and the other fields of wide commodity records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.operators.concatenation import concatenate
@@ -11,9 +11,9 @@ from shelfmill.plans.records import COMMODITY_SEPARATOR, commodity_records
 _LEVELS = ("level_1", "level_2", "level_3")
 
 
-def paths_by_commodity(records: DataFrame, strict: bool = False, in_parts: bool = False) -> DataFrame:
+def paths_by_commodity(records: DataFrame, strict: bool = False) -> DataFrame:
     """``(commodity_id, part_no, row_count, paths)``: all paths of a commodity, sorted and joined by spaces."""
-    joined = concatenate(commodity_records(records, strict), "commodity_id", "path", in_parts=in_parts)
+    joined = concatenate(commodity_records(records, strict), "commodity_id", "path")
     return joined.select("commodity_id", "part_no", "row_count", F.col("path").alias("paths"))
 
 
@@ -28,6 +28,22 @@ def path_rollup(records: DataFrame) -> DataFrame:
     return totals.fillna("", _LEVELS).select("depth", *_LEVELS, "records", "commodities")
 
 
+def path_moves(records: DataFrame) -> DataFrame:
+    """How often, and for how many commodities, one path gave way to another between exports.
+
+    Records are first reduced to one per commodity and export, the path last in code point order, so a window
+    holds no more rows than there are exports.
+    """
+    exports = commodity_records(records).groupBy("commodity_id", "exported_at").agg(F.max("path").alias("new_path"))
+    in_time = Window.partitionBy("commodity_id").orderBy("exported_at")
+    return (
+        exports.withColumn("old_path", F.lag("new_path").over(in_time))
+        .where("old_path != new_path")
+        .groupBy("old_path", "new_path")
+        .agg(F.count("*").alias("moves"), F.count_distinct("commodity_id").alias("commodities"))
+    )
+
+
 def field_profile(records: DataFrame) -> DataFrame:
     """For each field position that is ever filled: how often, with how many values, and the usual one."""
     cells = spread(records).select(

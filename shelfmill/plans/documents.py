@@ -20,13 +20,13 @@ def line_phrases(lines: DataFrame, cleaning: Cleaning, segmenter: Segmenter, str
     return cleaning.phrases(named, segmenter).drop("cat_name")
 
 
-def documents(phrases: DataFrame, in_parts: bool = False) -> DataFrame:
+def documents(phrases: DataFrame) -> DataFrame:
     """``(shop_id, part_no, row_count, words)``: each shop's phrases, sorted and joined by spaces.
 
     Sorting makes a document independent of how the input was divided. A shop without words keeps its row.
-    With ``in_parts``, a very large shop has several consecutive rows, so it need not fit in one task.
+    Only a document too large for one value has more than one part.
     """
-    joined = concatenate(phrases.where("shop_id IS NOT NULL"), "shop_id", "phrase", in_parts=in_parts)
+    joined = concatenate(phrases.where("shop_id IS NOT NULL"), "shop_id", "phrase")
     return joined.select("shop_id", "part_no", "row_count", F.col("phrase").alias("words"))
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from shelfmill.functions.text import SYMBOL_RUN, find_all, matches_any, scrub_stages, spaced_words, trim_controls
 from shelfmill.operators.ranking import count_by, most_frequent
 from shelfmill.operators.skew import skew_join, spread
+from shelfmill.operators.vectors import fingerprint
 from shelfmill.plans.records import CATEGORY_FIELDS, is_accepted, parse_category_lines
+from shelfmill.sources.scratch import materialize
 
 
 def input_audit(lines: DataFrame) -> DataFrame:
@@ -32,6 +34,19 @@ def input_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The dump files that repeat an earlier arrival line for line. Name counts take each of them again."""
+    files = lines.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.count("*").alias("line_count"),
+        fingerprint("byte_offset", "exported_at", "line_text").alias("content"),
+    )
+    files = materialize(files)
+    originals = files.groupBy("content").agg(F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("original"))
+    repeats = skew_join(files, originals, ["content"]).where("file_name != original")
+    return repeats.select("file_name", "original", "line_count")
+
+
 def id_conflicts(categories: DataFrame) -> DataFrame:
     """For each ``cat_id`` with several rows, in what they differ. One distinct row means plain repeats."""
     # Few ids repeat, so a cheap count first spares the rest the four distinct counts.

@@ -1,21 +1,26 @@
-"""The two raw record layouts, parsed and checked.
-
-A category line is ``cat_id TAB parent_cat_id TAB shop_id TAB cat_name``. A commodity record has 65 or more
-fields separated by U+0001, of which the first is its id and fields 60 to 64 are its attribute path.
-"""
+"""The two raw record layouts, parsed and checked."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.functions.fields import computed_once, parse_integer, require, split_fields
+from shelfmill.functions.fields import computed_once, require, split_fields
 from shelfmill.functions.text import trim_controls
+from shelfmill.operators.delimited import parse_delimited
 
+# A category line has exactly these fields.
 CATEGORY_SEPARATOR = "\t"
-CATEGORY_FIELDS = 4
-CAT_ID, PARENT_CAT_ID, SHOP_ID, CAT_NAME = range(CATEGORY_FIELDS)
-
+CATEGORY_LAYOUT = {
+    "cat_id": (0, "bigint"),
+    "parent_cat_id": (1, "bigint"),
+    "shop_id": (2, "int"),
+    "cat_name": (3, "string"),
+}
+CATEGORY_FIELDS = len(CATEGORY_LAYOUT)
+
+# A commodity record has its id first, its attribute path in fields 60 to 64, and any number of other fields.
 COMMODITY_SEPARATOR = "\x01"
 PATH_FIELDS = range(60, 65)
+COMMODITY_LAYOUT = {"commodity_id": (0, "bigint"), **{f"field_{number}": (number, "string") for number in PATH_FIELDS}}
 
 
 def is_accepted(line: Column) -> Column:
@@ -25,15 +30,8 @@ def is_accepted(line: Column) -> Column:
 
 def parse_category_lines(lines: DataFrame) -> DataFrame:
     """Add ``field_count`` and the four typed fields of ``line_text``, each null where it is missing or bad."""
-    split = lines.withColumn("_fields", computed_once(split_fields(F.col("line_text"), CATEGORY_SEPARATOR)))
-    parsed = {
-        "field_count": F.array_size("_fields"),
-        "cat_id": parse_integer(F.get("_fields", CAT_ID), "bigint"),
-        "parent_cat_id": parse_integer(F.get("_fields", PARENT_CAT_ID), "bigint"),
-        "shop_id": parse_integer(F.get("_fields", SHOP_ID), "int"),
-        "cat_name": trim_controls(F.get("_fields", CAT_NAME)),
-    }
-    return split.withColumns(parsed).drop("_fields")
+    parsed = parse_delimited(lines, "line_text", CATEGORY_SEPARATOR, CATEGORY_LAYOUT)
+    return parsed.withColumn("cat_name", trim_controls("cat_name"))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -68,19 +66,13 @@ def category_records(lines: DataFrame) -> DataFrame:
 
 def check_commodity_records(records: DataFrame) -> DataFrame:
     """Add ``commodity_id``, ``field_60`` to ``field_64`` and ``reject_reason`` from ``record_text``."""
-    fields = computed_once(split_fields(F.col("record_text"), COMMODITY_SEPARATOR))
     reason = (
-        F.when(F.col("_fields").isNull(), "null_record")
-        .when(F.size("_fields") < PATH_FIELDS.stop, "short_record")
+        F.when(F.col("field_count").isNull(), "null_record")
+        .when(F.col("field_count") < PATH_FIELDS.stop, "short_record")
         .when(F.col("commodity_id").isNull(), "bad_id")
     )
-    return (
-        records.withColumn("_fields", fields)
-        .withColumn("commodity_id", parse_integer(F.get("_fields", 0), "bigint"))
-        .withColumns({f"field_{number}": F.get("_fields", number) for number in PATH_FIELDS})
-        .withColumn("reject_reason", reason)
-        .drop("_fields")
-    )
+    parsed = parse_delimited(records, "record_text", COMMODITY_SEPARATOR, COMMODITY_LAYOUT)
+    return parsed.withColumn("reject_reason", reason)
 
 
 def commodity_records(records: DataFrame, strict: bool = False) -> DataFrame:

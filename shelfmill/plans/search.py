@@ -13,9 +13,9 @@ from shelfmill.operators.skew import skew_join
 from shelfmill.sources.scratch import materialize, materialize_measured
 
 
-def inverted_index(counts: DataFrame, in_parts: bool = False) -> DataFrame:
-    """``(word, part_no, shops, shop_ids)``. With ``in_parts``, a very common word has several rows."""
-    return collect_sorted(counts, "word", "shop_id", in_parts=in_parts).selectExpr(
+def inverted_index(counts: DataFrame) -> DataFrame:
+    """``(word, part_no, shops, shop_ids)``. Only a list too large for one value has more than one part."""
+    return collect_sorted(counts, "word", "shop_id").selectExpr(
         "word", "part_no", "item_count AS shops", "shop_id AS shop_ids"
     )
 

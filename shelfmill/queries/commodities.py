@@ -36,3 +36,19 @@ SELECT depth, if(depth >= 1, level_1, '') AS level_1, if(depth >= 2, level_2, ''
     if(depth >= 3, level_3, '') AS level_3, count(*) AS records, count(DISTINCT commodity_id) AS commodities
 FROM (SELECT *, unnest([0, 1, 2, 3]) AS depth FROM commodities) GROUP BY ALL
 """
+
+
+def commodity_path_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attribute paths commodities leave for which others, for spotting renamed and confused paths."""
+    return commodities.path_moves(read_table(spark, data_dir, "commodity_records"))
+
+
+COMMODITY_PATH_MOVES_SQL = f"""
+WITH {sql.COMMODITIES},
+exports AS (SELECT commodity_id, exported_at, max(path) AS path FROM commodities GROUP BY ALL)
+SELECT earlier.path AS old_path, later.path AS new_path, count(*) AS moves,
+    count(DISTINCT later.commodity_id) AS commodities
+FROM exports later
+ASOF JOIN exports earlier ON later.commodity_id = earlier.commodity_id AND later.exported_at > earlier.exported_at
+GROUP BY ALL HAVING old_path <> new_path
+"""

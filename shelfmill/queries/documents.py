@@ -1,8 +1,8 @@
 """Per-shop texts."""
 
+import re
 from collections.abc import Callable
 
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.operators.segmentation import ExternalSegmenter, SegmenterFactory
@@ -25,12 +25,12 @@ WHERE shop_id IS NOT NULL GROUP BY shop_id
 
 
 def character_pair_segmenter() -> Callable[[str], list[str] | None]:
-    """An example plug-in that cuts Han text into pairs of characters.
+    """An example plug-in that cuts common Han characters into pairs and keeps other text as it is spaced.
 
     Like many older libraries, it gives up on text with characters beyond U+FFFF.
     """
-    word = regex.compile(r"(?V1)\p{Han}{1,2}|[[\p{L}\p{M}\p{N}]--\p{Han}]+")
-    return lambda text: word.findall(text) if max(text) <= "￿" else None
+    word = re.compile("[\u4e00-\u9fff]{1,2}|[^\u4e00-\u9fff]+")
+    return lambda text: word.findall(text) if max(text) <= "\uffff" else None
 
 
 def shop_documents_external_segmenter(
@@ -47,9 +47,8 @@ WITH {sql.LINES}, {sql.PATTERNS},
 texts AS MATERIALIZED (SELECT shop_id, {sql.SEPARATED_NAME} AS text FROM shop_lines),
 phrases AS (
     SELECT shop_id, regexp_matches(text, '[^\x00-\x{{FFFF}}]') AS uncut,
-        array_to_string(if(uncut,
-            regexp_extract_all(text, {sql.SPACED_WORD}),
-            regexp_extract_all(text, '\p{{Han}}{{1,2}}|' || {sql.SCRIPT_RUN})), ' ') AS phrase
+        if(uncut, text, regexp_replace(text, '[\x{{4E00}}-\x{{9FFF}}]{{1,2}}', ' \0 ', 'g')) AS spaced,
+        array_to_string(regexp_extract_all(spaced, {sql.SPACED_WORD}), ' ') AS phrase
     FROM texts
 )
 SELECT shop_id, {sql.DOCUMENT} AS words, count(*) AS line_count, count(*) FILTER (uncut) AS uncut_lines

@@ -119,7 +119,7 @@ def refresh_shop_documents(spark: SparkSession, data_dir: str, output: str | Non
     cutting = catalogue.cleaning(case_sensitive=True), catalogue.segmenter
     merging.start_documents(store, catalogue.categories, *cutting)
     merging.refresh_documents(store, catalogue.categories, catalogue.table("category_lines"), *cutting)
-    return store.read(merging.DOCUMENTS).drop("version")
+    return store.read(merging.DOCUMENTS).drop("part_no", "version")
 
 
 REFRESH_SHOP_DOCUMENTS_SQL = f"""

@@ -27,6 +27,22 @@ FROM parsed GROUP BY file_name
 """
 
 
+def resent_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump files that were sent again under another name, and so inflate the counts."""
+    return quality.resent_files(read_table(spark, data_dir, "category_lines"))
+
+
+RESENT_DUMP_FILES_SQL = """
+WITH files AS (
+    SELECT file_name, min(arrived_at) AS arrived_at, count(*) AS line_count,
+        list((byte_offset, exported_at, line_text) ORDER BY byte_offset) AS content
+    FROM category_lines GROUP BY file_name
+)
+SELECT file_name, first(file_name) OVER (PARTITION BY content ORDER BY arrived_at, file_name) AS original, line_count
+FROM files QUALIFY file_name <> original
+"""
+
+
 def category_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ids that occur more than once, and whether their rows are plain repeats or disagree."""
     return quality.id_conflicts(read_table(spark, data_dir, "shop_categories"))

@@ -23,6 +23,9 @@ class Setting:
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.shelfmill.hotKeyRows", 50_000)
 
+# A concatenated value longer than this continues in a further row.
+VALUE_BYTES = Setting("spark.shelfmill.maxValueBytes", 512 << 20)
+
 # A dictionary that takes more worker memory than this is joined instead of broadcast.
 DICTIONARY_BYTES = Setting("spark.shelfmill.broadcastDictionaryBytes", 64 << 20)
 

@@ -19,6 +19,7 @@ class FileSystem:
     """The file system that holds ``path``, with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -74,7 +75,7 @@ class FileSystem:
 
     def concatenate(self, first: str, others: Sequence[str]) -> None:
         """Move the blocks of ``others`` to the end of ``first``. No data is copied."""
-        paths = SparkSession.active().sparkContext._gateway.new_array(self._path, len(others))
+        paths = self._gateway.new_array(self._path, len(others))
         for position, other in enumerate(others):
             paths[position] = self._path(other)
         self._fs.concat(self._path(first), paths)

@@ -2,28 +2,31 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfmill.sources.filesystem import FileSystem
 
+# This process's own folder, by Spark application and shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. Whatever is written there lasts until the application ends."""
+    application, shared = key = spark.sparkContext.applicationId, _shared_folder(spark)
+    if key not in _own_folders:
+        _own_folders[key] = FileSystem(spark, shared).temporary_folder(shared, f"shelfmill-{application}")
+    return f"{_own_folders[key]}/{label}-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmill-"))
-        shared = context.getCheckpointDir()
-    return f"{_application_folder(shared, context.applicationId)}/{label}-{uuid.uuid4().hex}"
-
-
-@cache
-def _application_folder(shared: str, application: str) -> str:
-    return FileSystem(SparkSession.active(), shared).temporary_folder(shared, f"shelfmill-{application}")
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmill-"))
+    return context.getCheckpointDir()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

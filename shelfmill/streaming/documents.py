@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmill.operators.ranking import last_by
+from shelfmill.operators.ranking import newest_version
 from shelfmill.operators.segmentation import Segmenter
 from shelfmill.operators.skew import skew_join
 from shelfmill.plans.cleaning import Cleaning
@@ -14,7 +14,7 @@ from shelfmill.streaming.sink import commit_batches
 
 PHRASES = Table("phrases", "shop_id int, phrase string")
 DOCUMENTS = Table(
-    "documents", "shop_id int, words string, version bigint", lambda rows: last_by(rows, ["shop_id"], ["version"])
+    "documents", "shop_id int, part_no int, words string, version bigint", lambda rows: newest_version(rows, "shop_id")
 )
 
 

@@ -14,12 +14,12 @@ HOT_SHOP = 7
 
 WORDS = ["新款", "珍珠", "项链", "珍珠项链", "女装", "连衣裙", "茶", "绿茶", "茶具", "𠀀𠀁", "手机", "手机壳"]
 BAD_WORDS = [None, "", " 女装", "t恤", "tea", "新款", "从未用过"]
-PATTERNS = [r"&[a-z]+;", "", r"<[a-z/]+>", None, r"[★♥]+", r"-{2,}", r"^[0-9]\.", r"HOT!", r"\t#[a-z]+", r"[★♥]+", " {2,}"]
+PATTERNS = ["&[a-z]+;", "", "<[a-z/]+>", None, "[★♥]+", "-{2,}", r"^[0-9]\.", "HOT!", r"\t#[a-z]+", "[★♥]+", " {2,}"]
 FRAGMENTS = [
     *WORDS,
-    *["Tea", "tea", "Größe", "é", "ＡＢ１２", "2-3mm", "③", "の", "闺蜜", "饕餮", "々", "⺀", "Ж", "t恤"],
+    *["Tea", "tea", "Größe", "e\u0301", "ＡＢ１２", "2-3mm", "③", "の", "闺蜜", "饕餮", "々", "⺀", "Ж", "t恤"],
     *["&amp;", "&a&amp;mp;", "&AMP;", "<b>", "<&lt;b>", "★", "♥♥", "--", "HOT!", "1.", "→", "🎀", '"', "\\", "/"],
-    *[" ", "  ", "　", " ", "​", " ", "\x0b", "\x0c", "\x1f", "\x02", "\x00"],
+    *[" ", "  ", "\u3000", "\u00a0", "\u200b", "\u2028", "\x0b", "\x0c", "\x1f", "\x02", "\x00"],
 ]
 IDS = ["007", "+7", "-7", " 7", "7 ", "7.0", "", "x", "７", "2147483647", "2147483648", str(2**63 - 1), str(2**63)]
 
@@ -44,7 +44,7 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
         "commodity_records": _commodity_records(rng),
         "text_lines": [
             (f"notes-{offset % 4}", offset, text)
-            for offset, text in enumerate(["﻿a", None, "", *(" ".join(rng.sample(names, 4)) for _ in range(80))])
+            for offset, text in enumerate(["\ufeffa", None, "", *(" ".join(rng.sample(names, 4)) for _ in range(80))])
         ],
         "name_tallies": [
             *[(rng.choice([*names, None]), rng.choice([None, -3, 0, 1, 2, 9])) for _ in range(200)],
@@ -110,5 +110,6 @@ def _commodity_records(rng: random.Random) -> list[tuple]:
         fields = [commodity, *rng.choices(["", "0", "\\N"], k=59), *path, *rng.choice([[], [], [""], ["", "z"]])]
         text = rng.choice([None, "", "\x01".join(fields[:30]), *["\x01".join(fields)] * 15])
         exported = START + timedelta(days=number % 6)
-        rows.append((f"goods-{number % 6}", number % 9, exported, exported + timedelta(hours=rng.randint(1, 300)), text))
+        arrived = exported + timedelta(hours=rng.randint(1, 300))
+        rows.append((f"goods-{number % 6}", number % 9, exported, arrived, text))
     return rows + rows[:20]

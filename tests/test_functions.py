@@ -45,7 +45,7 @@ def test_text_functions_agree_with_brute_force(spark, texts):
 
 
 def test_trimming_takes_controls_but_not_wide_spaces(spark):
-    assert evaluate(spark, text.trim_controls, ["\x00a  b \x02", "　a\xa0", None]) == ["a  b", "　a\xa0", None]
+    assert evaluate(spark, text.trim_controls, ["\x00a  b \x02", "\u3000a\xa0", None]) == ["a  b", "\u3000a\xa0", None]
 
 
 def test_one_deletion_can_create_the_next_match(spark):

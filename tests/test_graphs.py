@@ -28,7 +28,7 @@ def forests() -> list[dict[int, int | None]]:
 
 @pytest.fixture
 def nodes(spark, forests):
-    rows = [(tree, node, parent, f"n{node}") for tree, parents in enumerate(forests) for node, parent in parents.items()]
+    rows = [(tree, node, parents[node], f"n{node}") for tree, parents in enumerate(forests) for node in parents]
     return frame(spark, rows, "tree int, node bigint, parent bigint, label string")
 
 

@@ -97,7 +97,7 @@ def test_leading_topics_follow_the_trades(market):
 def test_every_shop_has_a_whole_mix_of_topics(spark, planted):
     folder, trades = planted
     shares, leading = Counter(), {}
-    for shop, _, share, words in sorted(models.shop_topics(spark, folder, count=6).collect(), key=lambda row: row.share):
+    for shop, _, share, words in models.shop_topics(spark, folder, count=6).orderBy("share").collect():
         shares[shop] += share
         leading[shop] = words[0]
     assert shares == pytest.approx(dict.fromkeys([*range(150), -505, 600], 1.0))
@@ -123,8 +123,7 @@ def test_learned_words_are_mostly_in_the_real_dictionary(spark, folders):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [models.classify_shop_trade, models.cluster_shops, models.shop_topics, models.related_words, models.learn_word_segmenter],
+    "query", ["classify_shop_trade", "cluster_shops", "shop_topics", "related_words", "learn_word_segmenter"]
 )
 def test_nothing_is_learned_from_empty_tables(spark, folders, query):
-    assert query(spark, folders["empty"]).collect() == []
+    assert getattr(models, query)(spark, folders["empty"]).collect() == []

@@ -1,5 +1,7 @@
 """Incremental jobs end the same however their input is divided, ordered, repeated or interrupted."""
 
+from functools import partial
+
 import pytest
 
 from shelfmill.jobs import loading, merging
@@ -43,7 +45,7 @@ def offer(catalogue, store, monkeypatch):
 
 
 def test_loading_adds_no_line_twice_and_keeps_rejected_text(catalogue, store, offer):
-    offer(lambda lines: loading.load_category_lines(store, lines), "category_lines", loading.CATEGORY_RECORDS)
+    offer(partial(loading.load_category_lines, store), "category_lines", loading.CATEGORY_RECORDS)
     report = loading.load_report(store, loading.CATEGORY_RECORDS, loading.CATEGORY_QUARANTINE)
     assert_matches_sql(report, maintenance.LOAD_CATEGORY_RECORDS_SQL, catalogue.data_dir)
     rejected = bag(store.read(loading.CATEGORY_QUARANTINE).drop("reject_reason"))
@@ -60,12 +62,12 @@ def test_name_counts(catalogue, store, offer):
 
 
 def test_a_late_file_does_not_overwrite_a_newer_path(catalogue, store, offer):
-    offer(lambda records: merging.upsert_commodity_paths(store, records), "commodity_records", merging.CURRENT_PATHS)
+    offer(partial(merging.upsert_commodity_paths, store), "commodity_records", merging.CURRENT_PATHS)
     assert_matches_sql(store.read(merging.CURRENT_PATHS), maintenance.UPSERT_COMMODITY_PATHS_SQL, catalogue.data_dir)
 
 
 def test_a_late_file_does_not_overwrite_a_newer_category(catalogue, store, offer):
-    offer(lambda lines: merging.upsert_categories(store, lines, catalogue.categories), "category_lines", merging.CATALOGUE)
+    offer(partial(merging.upsert_categories, store, original=catalogue.categories), "category_lines", merging.CATALOGUE)
     merged = store.read(merging.CATALOGUE).drop("exported_at", "file_name", "byte_offset")
     assert_matches_sql(merged, maintenance.UPSERT_CATEGORIES_SQL, catalogue.data_dir)
     assert set(bag(store.read(loading.CATEGORY_QUARANTINE)).values()) == {1}
@@ -79,5 +81,5 @@ def test_refreshes_build_on_each_other(catalogue, store, offer):
         merging.refresh_documents(store, catalogue.categories, lines, *cutting)
 
     offer(refresh, "category_lines", merging.DOCUMENTS)
-    documents = store.read(merging.DOCUMENTS).drop("version")
+    documents = store.read(merging.DOCUMENTS).drop("part_no", "version")
     assert_matches_sql(documents, maintenance.REFRESH_SHOP_DOCUMENTS_SQL, catalogue.data_dir)

@@ -8,7 +8,7 @@ from shelfmill.operators import concatenation
 from shelfmill.operators.concatenation import collect_sorted, concatenate
 from shelfmill.operators.ranking import number_rows, top_rows
 from shelfmill.operators.skew import skew_join
-from shelfmill.settings import HOT_KEY_ROWS
+from shelfmill.settings import HOT_KEY_ROWS, VALUE_BYTES
 from tests.support import TINY_LIMITS, bag, frame
 
 
@@ -59,11 +59,13 @@ def test_concatenation_follows_the_given_order(table, rows, monkeypatch, listabl
     assert bag(concatenate(table, "key", "value", ["rank"])) == expected
 
 
-def test_the_parts_of_a_hot_key_are_small_and_consecutive(table, rows):
-    parts = concatenate(table, "key", "value", in_parts=True).collect()
+def test_a_value_beyond_the_size_limit_continues_in_further_parts(table, rows, configure):
+    configure({VALUE_BYTES.key: 200})
+    parts = concatenate(table, "key", "value").collect()
     hot = sorted((part for part in parts if part.key == 1), key=lambda part: part.part_no)
-    assert max(part.row_count for part in parts) <= 60
-    assert " ".join(part.value for part in hot).split() == sorted(v for key, _, v in rows if key == 1 and v)
+    assert max(len(part.value.encode()) for part in parts) <= 400
+    assert [part.part_no for part in hot] == list(range(len(hot)))
+    assert " ".join(part.value for part in hot) == " ".join(sorted(v for key, _, v in rows if key == 1 and v))
 
 
 def test_sorted_lists(table, rows):

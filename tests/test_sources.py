@@ -19,13 +19,13 @@ def test_lines_end_at_lf_cr_or_both_and_broken_bytes_are_replaced(spark, tmp_pat
     (tmp_path / "a 名+%.txt").write_bytes(b"\xef\xbb\xbfa\rb\n\r\nc\xe7\x8f\n\x80\xff\n\t last\x02")
     (tmp_path / "empty.txt").write_bytes(b"")
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"x\nx\n"))
-    expected = [("a 名+%.txt", line) for line in ["a", "b", "", "c�", "��", "\t last\x02"]]
+    expected = [("a 名+%.txt", line) for line in ["a", "b", "", "c\ufffd", "\ufffd\ufffd", "\t last\x02"]]
     assert bag(read_lines(spark, f"{tmp_path}/*.txt")) == Counter(expected)
     assert bag(read_lines(spark, str(tmp_path))) == Counter(expected + [("packed.txt.gz", "x")] * 2)
 
 
 def test_pattern_files_keep_order_and_padding_and_lose_repeats(spark, tmp_path):
-    (tmp_path / "one").write_bytes("﻿b\r\n\r\n a \rb\n".encode())
+    (tmp_path / "one").write_bytes("\ufeffb\r\n\r\n a \rb\n".encode())
     (tmp_path / "two").write_text("c\nb")
     assert patterns.read_pattern_files(spark, [f"{tmp_path}/one", f"{tmp_path}/two"]) == ["b", " a ", "c"]
 

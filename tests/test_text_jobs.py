@@ -6,7 +6,7 @@ import pytest
 from shelfmill import cli
 from shelfmill.jobs import exports, text_jobs
 from shelfmill.jobs.catalog_run import run_catalog_jobs
-from shelfmill.settings import HOT_KEY_ROWS
+from shelfmill.settings import HOT_KEY_ROWS, VALUE_BYTES
 from tests.support import file_lines, frame
 
 CATEGORY_LINES = [
@@ -38,7 +38,7 @@ COMMODITY_RECORDS = [
 def inputs(spark, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("inputs")
     (folder / "categories").write_bytes("".join(f"{line}\r\n" for line in CATEGORY_LINES).encode())
-    (folder / "texts").write_bytes("a  B\tc\x02\n\nb&amp;\x0bb　c\fb a&lt; a".encode())
+    (folder / "texts").write_bytes("a  B\tc\x02\n\nb&amp;\x0bb\u3000c\fb a&lt; a".encode())
     (folder / "entities").write_text("&[a-z]+;\n")
     records = [(2**40 + number, text) for number, text in enumerate(COMMODITY_RECORDS)]
     spark.sparkContext.parallelize(records, 2).saveAsSequenceFile(f"{folder}/commodities")
@@ -64,7 +64,8 @@ def test_scrubbing_comes_before_splitting_and_can_cost_a_line(spark, inputs, out
 
 
 def test_shop_documents_go_to_three_files_and_keep_shops_without_words(spark, inputs, out):
-    result = text_jobs.build_shop_documents(spark, f"{inputs}/categories", str(out), pattern_files=[f"{inputs}/entities"])
+    patterns = [f"{inputs}/entities"]
+    result = text_jobs.build_shop_documents(spark, f"{inputs}/categories", str(out), pattern_files=patterns)
     assert file_lines(out) == [["9\tTea"], ["7\tTea Tea tea"], ["8\t"]]
     assert result.counters == {"accepted": 6, "rows_written": 3}
 
@@ -75,7 +76,7 @@ def test_shop_documents_go_to_three_files_and_keep_shops_without_words(spark, in
         ([], "2 3mm 新珍珠项链"),
         (["--no-segmentation"], "2-3mm新珍珠项链"),
         (["--dictionary", "{folder}/words"], "2 3mm 新 珍珠 项链"),
-        (["--plug-in", "shelfmill.queries.documents:character_pair_segmenter"], "2 3mm 新珍 珠项 链"),
+        (["--plug-in", "shelfmill.queries.documents:character_pair_segmenter"], "2-3mm 新珍 珠项 链"),
     ],
 )
 def test_each_way_of_segmenting(spark, tmp_path, out, options, words):
@@ -86,11 +87,11 @@ def test_each_way_of_segmenting(spark, tmp_path, out, options, words):
     assert file_lines(out) == [[f"7\t{words}"]]
 
 
-def test_a_large_shop_can_continue_on_further_lines(spark, configure, tmp_path, out):
-    configure({HOT_KEY_ROWS.key: 50})
+def test_an_oversized_document_continues_on_further_lines(spark, configure, tmp_path, out):
+    configure({HOT_KEY_ROWS.key: 50, VALUE_BYTES.key: 200})
     names = [f"n{number * 7 % 300:03d}" for number in range(300)]
     (tmp_path / "in").write_text("".join(f"1\t0\t7\t{name}\n" for name in names))
-    result = text_jobs.build_shop_documents(spark, f"{tmp_path}/in", str(out), split_large=True)
+    result = text_jobs.build_shop_documents(spark, f"{tmp_path}/in", str(out))
     lines = file_lines(out)[1]
     assert len(lines) > 5 and result.counters["accepted"] == 300
     assert " ".join(line.removeprefix("7\t") for line in lines) == " ".join(sorted(names))
@@ -123,7 +124,7 @@ def test_a_strict_job_still_drops_lines_with_another_field_count(spark, tmp_path
 def test_word_counts(spark, inputs, out):
     options = {"case_sensitive": False, "pattern_files": [f"{inputs}/entities"]}
     result = text_jobs.count_words(spark, f"{inputs}/texts", str(out), **options)
-    assert sum(file_lines(out), []) == ["a\t3", "b\t2", "b\x0bb　c\t1", "c\x02\t1"]
+    assert sum(file_lines(out), []) == ["a\t3", "b\t2", "b\x0bb\u3000c\t1", "c\x02\t1"]
     assert result.counters == {"accepted": 7, "rows_written": 4}
 
 
