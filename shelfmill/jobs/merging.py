@@ -108,7 +108,7 @@ def refresh_documents(
     latest = skew_join(change.read(LATEST_RECORDS), touched, ["shop_id"], "semi")
     stored = skew_join(categories, touched, ["shop_id"], "semi")
     unchanged = skew_join(stored, latest.select(_CATEGORY_KEY), _CATEGORY_KEY, "anti")
-    names = materialize(unchanged.select("shop_id", "cat_name").union(latest.select("shop_id", "cat_name")))
+    names = unchanged.select("shop_id", "cat_name").union(latest.select("shop_id", "cat_name"))
     _put_documents(change, cleaning.phrases(names, segmenter), refreshed=True)
 
 
@@ -131,5 +131,6 @@ def _merged(catalogue: DataFrame, records: DataFrame) -> DataFrame:
 
 def _put_documents(change: Change, phrases: DataFrame, refreshed: bool) -> None:
     marks = {"refreshed": F.lit(refreshed), "version": F.lit(change.version)}
-    change.append(DOCUMENTS, documents(phrases).withColumns(marks), folded=True)
+    built = documents(materialize(phrases.select("shop_id", "phrase")))
+    change.append(DOCUMENTS, built.withColumns(marks), folded=True)
     change.commit()

@@ -19,13 +19,14 @@ from shelfmill.plans.names import name_counts
 from shelfmill.plans.words import text_word_counts
 from shelfmill.sources.filesystem import FileSystem
 from shelfmill.sources.patterns import read_pattern_files
+from shelfmill.sources.scratch import materialize
 from shelfmill.sources.sequence_files import read_sequence_files
 from shelfmill.sources.text_files import read_lines, write_pairs
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's counters, and the plan of what it wrote, which reads the input again when it is used."""
+    """A job's counters, and the plan of what it wrote, which runs again when it is used."""
 
     counters: dict[str, int]
     rows: DataFrame
@@ -72,7 +73,7 @@ def build_shop_documents(
     lines = read_lines(spark, source)
     cleaning = Cleaning(read_pattern_files(spark, pattern_files), case_sensitive)
     segmenter = (segmenter or ScriptSegmenter()) if segment else WhitespaceSegmenter()
-    rows = documents(line_phrases(lines, cleaning, segmenter, strict))
+    rows = documents(materialize(line_phrases(lines, cleaning, segmenter, strict)))
     wanted = _counters("row_count", lines, count_input)
     counters = write_pairs(rows, output, "shop_id", "words", then_by=["part_no"], shards=shards, counters=wanted)
     return JobResult(counters, rows.select("shop_id", "words"))

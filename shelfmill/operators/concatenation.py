@@ -35,7 +35,7 @@ def concatenate(rows: DataFrame, key: str, value: str, order: Sequence[str] = ()
     """Join each key's non-empty strings by single spaces, sorted by ``order`` and then by themselves.
 
     Returns ``(key, part_no, row_count, item_count, value)``, where only ``row_count`` includes the null and
-    empty strings. ``rows`` is read once for its keys, and those of hot keys are read twice more.
+    empty strings. ``rows`` is read several times, so it should be stored or cheap to compute.
     """
     return _gather(rows.withColumn(value, F.nullif(F.col(value), F.lit(""))), key, value, order, _TEXT)
 

@@ -53,7 +53,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
         raise ValueError(f"cannot salt a join of type {how!r}")
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(lookup) <= threshold:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
     # Equal keys hash alike only if both sides give them the same type.
     typed_keys = [F.col(f.name).cast(f.dataType) for f in rows.select(*keys).union(lookup.select(*keys)).schema]
     if not (hot := hot_keys(rows, typed_keys)):

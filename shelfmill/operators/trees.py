@@ -17,13 +17,16 @@ from shelfmill.operators.skew import skew_join
 from shelfmill.settings import HOT_KEY_ROWS
 from shelfmill.sources.scratch import materialize, materialize_measured
 
+_NO_SIZE = ("0L AS children", "0L AS descendants", "0L AS height")
+
 
 @dataclass(frozen=True)
 class _Pass:
     span: int
     hops: DataFrame  # (tree, node, up): the ancestor ``span`` steps above the node
     closed: DataFrame  # (tree, node, walk): the walks that this pass finished
-    stalled: bool
+    still_open: DataFrame
+    stalled: bool  # whether it finished none
 
 
 def trace_paths(nodes: DataFrame, root_parent: int = 0) -> DataFrame:
@@ -68,16 +71,18 @@ def measure_subtrees(nodes: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("low_at"),
     )
     walks = materialize(nodes.select("tree", "node", start.alias("walk")))
-    passes = [step for step, _ in _climb(walks, _extend_watching_for_loops)]
+    passes = list(_climb(walks, _extend_watching_for_loops))
     looped = _union(step.closed for step in passes).where("walk.looped")
     looped = looped.select("tree", "node", F.col("walk.low").alias("loop"), F.col("walk.low_at").alias("place"))
 
-    sizes = materialize(_push_sizes_up(passes, marked=looped.where("node = loop"), everyone=walks))
-    return sizes.where("NOT on_loop").drop("on_loop").unionByName(_measure_loops(sizes, looped, passes[0].hops))
+    facts = walks.select("tree", "node", "walk.up").unionByName(looped, allowMissingColumns=True)
+    sizes = materialize(_add_up(_push_sizes_up(passes, marked=looped.where("node = loop")), facts))
+    on_loops = _measure_loops(sizes.where("loop IS NOT NULL"))
+    return sizes.where("NOT on_loop").select(on_loops.columns).union(on_loops)
 
 
-def _climb(walks: DataFrame, extend: Callable[[int], Column]) -> Iterator[tuple[_Pass, DataFrame]]:
-    """Yield each pass with the walks it leaves open, until there are none.
+def _climb(walks: DataFrame, extend: Callable[[int], Column]) -> Iterator[_Pass]:
+    """Yield one pass after another, until no walk is open.
 
     A walk is a struct with at least ``open`` and ``up``, the parent of its last node. ``extend(span)`` joins
     the columns ``walk``, which covers ``span`` nodes, and ``above``, the walk that starts at its ``up``.
@@ -96,7 +101,7 @@ def _climb(walks: DataFrame, extend: Callable[[int], Column]) -> Iterator[tuple[
         walks = met.select("tree", "node", longer.alias("walk"))
         hops = met.where("above.open IS NOT NULL").select("tree", "node", "up")
         stalled = count["still_open"] == count["tried"]
-        yield _Pass(span, hops, walks.where("NOT walk.open"), stalled), walks.where("walk.open")
+        yield _Pass(span, hops, walks.where("NOT walk.open"), walks.where("walk.open"), stalled)
         if not count["still_open"]:
             return
         # The next pass can only land on nodes that this one landed on, so older walks are left behind.
@@ -112,12 +117,11 @@ def _climb_to_ends(nodes: DataFrame, start: Column, longer: Column) -> tuple[Dat
     """
     walks = materialize(nodes.select("tree", "node", start.alias("walk")))
     ended = [walks.where("NOT walk.open")]
-    for step, still_open in _climb(walks, lambda span: longer):
+    for step in _climb(walks, lambda span: longer):
         ended.append(step.closed)
-        endless = still_open.select("tree", "node")
         if step.stalled:
             break
-    return _union(ended), endless
+    return _union(ended), step.still_open.select("tree", "node")
 
 
 def _extend_watching_for_loops(span: int) -> Column:
@@ -134,48 +138,37 @@ def _extend_watching_for_loops(span: int) -> Column:
     )
 
 
-def _push_sizes_up(passes: Sequence[_Pass], marked: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Subtree sizes, right for every node that is not ``on_loop``.
+def _push_sizes_up(passes: Sequence[_Pass], marked: DataFrame) -> DataFrame:
+    """Shares that add up to the subtree size of every node that is not ``on_loop``.
 
     One node of each loop is ``marked``. The mark travels up with the sizes and so reaches just that loop.
     """
-
-    def as_leaves(nodes: DataFrame, on_loop: bool) -> DataFrame:
-        return nodes.selectExpr(
-            "tree", "node", "0L AS children", "0L AS descendants", "0L AS height", f"{on_loop} AS on_loop"
-        )
-
-    sizes = as_leaves(marked, on_loop=True)
+    shares = marked.selectExpr("tree", "node", *_NO_SIZE, "true AS on_loop")
     for step in reversed(passes):
         kept_and_sent = f"""stack(2,
             node, 0L, descendants, height, on_loop,
             up, 1L, descendants + 1, height + {step.span}, on_loop
         ) AS (node, children, descendants, height, on_loop)"""
-        shares = (
-            sizes.join(step.hops, ["tree", "node"], "full")
-            .fillna({"descendants": 0, "height": 0, "on_loop": False})
-            .selectExpr("tree", kept_and_sent)
-            .where("node IS NOT NULL")
-        )
-        if step.span == 1:
-            shares = shares.union(as_leaves(everyone, on_loop=False))
-        sizes = shares.groupBy("tree", "node").agg(
-            F.sum("children").alias("children"),
-            F.sum("descendants").alias("descendants"),
-            F.max("height").alias("height"),
-            F.max("on_loop").alias("on_loop"),
-        )
-    return sizes
+        shares = _add_up(shares, step.hops).selectExpr("tree", kept_and_sent).where("node IS NOT NULL")
+    return shares
+
+
+def _add_up(shares: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each node's shares summed, along with its other columns from ``facts``, in a single shuffle."""
+    both = shares.unionByName(facts.selectExpr("*", *_NO_SIZE, "false AS on_loop"), allowMissingColumns=True)
+    return both.groupBy("tree", "node").agg(
+        *(F.sum(name).alias(name) for name in ("children", "descendants")),
+        *(F.max(name).alias(name) for name in ("height", "on_loop", *facts.drop("tree", "node").columns)),
+    )
 
 
-def _measure_loops(sizes: DataFrame, looped: DataFrame, parents: DataFrame) -> DataFrame:
+def _measure_loops(members: DataFrame) -> DataFrame:
     """Sizes of the nodes on loops. Everything on a loop or hanging from it descends from each of them.
 
     ``place`` counts a node's steps to the loop's lowest node, and ``reach`` adds the tallest branch hanging
     from it. A branch at a smaller place has to go past the lowest node, which adds the loop's length. That
     makes the height a running maximum, taken within blocks of places and then across the blocks.
     """
-    members = looped.join(sizes, ["tree", "node"]).join(parents, ["tree", "node"])
     on_loop = F.col("on_loop")
     stops = (
         members.groupBy("tree", "loop", F.when(on_loop, F.col("node")).otherwise(F.col("up")).alias("node"))
@@ -186,7 +179,7 @@ def _measure_loops(sizes: DataFrame, looped: DataFrame, parents: DataFrame) -> D
             F.max(F.when(on_loop, 0).otherwise(F.col("height") + 1)).alias("branch"),
         )
         .where("place IS NOT NULL")
-        .selectExpr("*", "place + branch AS reach", f"place DIV {HOT_KEY_ROWS.of(sizes.sparkSession)} AS block")
+        .selectExpr("*", "place + branch AS reach", f"place DIV {HOT_KEY_ROWS.of(members.sparkSession)} AS block")
     )
     stops = materialize(stops)
 

@@ -7,13 +7,15 @@ from shelfmill.operators.concatenation import concatenate
 from shelfmill.operators.ranking import count_by, most_frequent
 from shelfmill.operators.skew import spread
 from shelfmill.plans.records import COMMODITY_SEPARATOR, commodity_records
+from shelfmill.sources.scratch import materialize
 
 _LEVELS = ("level_1", "level_2", "level_3")
 
 
 def paths_by_commodity(records: DataFrame, strict: bool = False) -> DataFrame:
     """``(commodity_id, part_no, row_count, paths)``: all paths of a commodity, sorted and joined by spaces."""
-    joined = concatenate(commodity_records(records, strict), "commodity_id", "path")
+    paths = materialize(commodity_records(records, strict).select("commodity_id", "path"))
+    joined = concatenate(paths, "commodity_id", "path")
     return joined.select("commodity_id", "part_no", "row_count", F.col("path").alias("paths"))
 
 

@@ -24,7 +24,7 @@ def documents(phrases: DataFrame) -> DataFrame:
     """``(shop_id, part_no, row_count, words)``: each shop's phrases, sorted and joined by spaces.
 
     Sorting makes a document independent of how the input was divided. A shop without words keeps its row.
-    Only a document too large for one value has more than one part.
+    Only a document too large for one value has more than one part. ``phrases`` should be stored.
     """
     joined = concatenate(phrases.where("shop_id IS NOT NULL"), "shop_id", "phrase")
     return joined.select("shop_id", "part_no", "row_count", F.col("phrase").alias("words"))

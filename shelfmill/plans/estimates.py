@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmill.functions.dates import utc_date
-from shelfmill.operators.ranking import top_per_group
+from shelfmill.operators.ranking import count_by, top_per_group
 from shelfmill.plans.records import accepted_lines, shop_lines
 
 # Sketches of the scanning tasks are merged in this many groups before they are merged into one.
@@ -67,24 +67,25 @@ def distinct_names_and_shops(lines: DataFrame) -> DataFrame:
     )
 
 
-def size_quantiles(categories: DataFrame, permilles: Sequence[int], accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of the bytes per name and of the rows and bytes per shop. Permille 1000 is the exact maximum.
+def size_quantiles(categories: DataFrame, permilles: Sequence[int]) -> DataFrame:
+    """Quantiles of the bytes per name and of the rows and bytes per shop. Permille 1000 is the maximum.
 
-    An estimate is a real value whose rank is off by at most ``1 / accuracy`` of all values.
+    Whole numbers that sum to ``n`` take at most ``sqrt(2n) + 1`` different values. A histogram is therefore as
+    small as a quantile sketch, merges in parallel, and has no error.
     """
     names = categories.select("shop_id", F.octet_length("cat_name").cast("bigint").alias("size")).dropna()
     shops = names.groupBy("shop_id").agg(F.count("*").alias("row_count"), F.sum("size").alias("bytes"))
     sizes = names.selectExpr("'name_bytes' AS measure", "size").union(
         shops.selectExpr("stack(2, 'shop_rows', row_count, 'shop_bytes', bytes)")
     )
-    summaries = sizes.groupBy("measure").agg(
-        F.count("*").alias("n"),
-        F.max("size").alias("largest"),
-        F.percentile_approx("size", [permille / 1000 for permille in permilles], accuracy).alias("estimates"),
-    )
-    levels = summaries.select("*", F.posexplode(F.lit(list(permilles))).alias("index", "permille"))
-    return levels.selectExpr(
-        "measure", "permille", "n", "if(permille = 1000, largest, estimates[index]) AS estimate"
+    measure = Window.partitionBy("measure")
+    positions = {"n": F.sum("cnt").over(measure), "last": F.sum("cnt").over(measure.orderBy("size"))}
+    return (
+        count_by(sizes, "measure", "size")
+        .withColumns(positions)
+        .withColumn("permille", F.explode(F.lit(list(permilles))))
+        .where("(n * permille + 999) DIV 1000 BETWEEN last - cnt + 1 AND last")
+        .selectExpr("measure", "permille", "n", "size AS estimate")
     )
 
 

@@ -67,7 +67,7 @@ def daily_leaders(lines: DataFrame, n: int) -> DataFrame:
         .agg(F.collect_list("standing").alias("leaders"))
     )
     previous = (
-        skew_join(day_before, sought, ["export_day"])
+        skew_join(day_before, materialize(sought), ["export_day"])
         .withColumn("leader", F.explode("leaders"))
         .where("standing <= leader")
         .groupBy("export_day", "leader.value")

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,24 +12,24 @@ from shelfmill.sources.filesystem import FileSystem
 
 # This process's own folder, by Spark application and shared folder.
 _own_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage. Whatever is written there lasts until the application ends."""
-    application, shared = key = spark.sparkContext.applicationId, _shared_folder(spark)
-    if key not in _own_folders:
-        _own_folders[key] = FileSystem(spark, shared).temporary_folder(shared, f"shelfmill-{application}")
-    return f"{_own_folders[key]}/{label}-{uuid.uuid4().hex}"
+    """An unused path on shared storage. What is written there lasts until the scope or application ends."""
+    return f"{_scope_folder.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return shared
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmill-"))
-    return context.getCheckpointDir()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate results on leaving it, so that a long-lived application stays tidy."""
+    place = scratch_path(spark, "scope")
+    with FileSystem(spark, place).work_folder(beside=place) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -49,3 +52,20 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *(m.alias(name) for name, m in measures.items())))
     return stored, observation.get
+
+
+def _own_folder(spark: SparkSession) -> str:
+    application, shared = key = spark.sparkContext.applicationId, _shared_folder(spark)
+    if key not in _own_folders:
+        _own_folders[key] = FileSystem(spark, shared).temporary_folder(shared, f"shelfmill-{application}")
+    return _own_folders[key]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmill-"))
+    return context.getCheckpointDir()

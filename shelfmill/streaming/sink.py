@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmill.sources.scratch import scratch_scope
 from shelfmill.sources.store import Change, Store
 
 # State that only grows belongs on disk. These apply unless the session has its own values.
@@ -32,7 +33,8 @@ def commit_batches(
             # The replay must still be computed, because that is what saves the stream's own state.
             rows.write.format("noop").mode("append").save()
             return
-        apply(change, rows)
+        with scratch_scope(store.spark):
+            apply(change, rows)
         change.batch = number
         change.commit()
 

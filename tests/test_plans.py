@@ -31,10 +31,6 @@ def test_names_are_segmented_once_and_before_any_shuffle(catalogue, analysis):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan.split("ArrowEvalPython")[1]
 
 
-def test_looking_for_hot_shops_does_not_segment(catalogue):
-    assert "Python" not in physical_plan(catalogue.phrases().select("shop_id"))
-
-
 def test_a_sample_is_cut_down_before_the_shuffle(catalogue):
     plan = physical_plan(estimates.sample_by_shop(catalogue.table("category_lines"), 3, seed=0))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)

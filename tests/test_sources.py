@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.sources import patterns
 from shelfmill.sources.filesystem import FileSystem
-from shelfmill.sources.scratch import materialize
+from shelfmill.sources.scratch import materialize, scratch_scope
 from shelfmill.sources.sequence_files import read_sequence_files, write_count_pairs
 from shelfmill.sources.text_files import read_counters, read_lines, read_pairs, write_pairs
 from tests.support import TINY_LIMITS, bag, file_lines, frame
@@ -128,3 +128,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(before)
+        assert inside.count() == 3
+    assert not any(FileSystem(spark, path).exists(path) for path in inside.inputFiles())
+    assert materialize(before).count() == 3
