@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmill import queries
 from shelfmill.jobs import text_jobs
 from shelfmill.jobs.catalog_run import run_catalog_jobs
+from shelfmill.jobs.exports import rank_tally_files
 from shelfmill.operators.segmentation import DictionarySegmenter, ExternalSegmenter
 from shelfmill.session import open_session
 
@@ -25,6 +26,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on a bad id or record instead of skipping it"},
     "--shards": {"type": int, "metavar": "N", "help": "number of output files"},
     "--many-files": {"dest": "single_file", "action": "store_false", "help": "let the ranking span files"},
+    "--single-file": {"action": "store_true", "help": "write the ranking as one file"},
 }
 _CLEANING = ["--skip", "--ignore-case"]
 _CUTTING = ["--no-segmentation", "--dictionary", "--plug-in"]
@@ -65,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("shop-documents", text_jobs.build_shop_documents, paths, [*_CLEANING, *_CUTTING, *_GROUPING])
     add("commodity-paths", text_jobs.extract_commodity_paths, paths, _GROUPING)
     add("count-words", text_jobs.count_words, paths, [*_CLEANING, "--shards"])
+    add("rank-tallies", rank_tally_files, paths, ["--single-file"])
     add("run-all", run_catalog_jobs, all_paths, [*_CLEANING, *_CUTTING, "--strict"])
     add("query", run_query, ["name", "data_dir", "output"])
     return parser

@@ -43,8 +43,10 @@ def run_catalog_jobs(
     report = []
     for name, job in jobs.items():
         folder = f"{output}/{name}"
-        counters = read_counters(spark, folder) or job(folder, count_input=True).counters
-        log.info("%s is finished: %s", name, counters)
+        if counters := read_counters(spark, folder):
+            log.info("%s was finished by an earlier run", name)
+        else:
+            counters = job(folder, count_input=True).counters
         report.append({"job": name, **counters})
     table = pa.Table.from_pylist(report).select(["job", "rows_read", "accepted", "rows_written"])
     return spark.createDataFrame(table)

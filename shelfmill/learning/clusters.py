@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.learning.factorization import embed
-from shelfmill.plans.search import with_idf
+from shelfmill.learning.features import shop_entries
 from shelfmill.sources.scratch import materialize_measured
 
+# Separating k groups takes about k directions; a few more leave room for what all shops have in common.
+_EXTRA_DIMENSIONS = 8
+
 
 def cluster_shops(counts: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """``(shop_id, word_count, cluster_no)`` by k-means on latent semantic vectors of the word counts.
 
     Most shops share too few words to be compared directly; the embedding brings related words together.
     """
-    # Whole-number weights add up the same in any order, so equal shops get exactly equal vectors.
-    weighted = with_idf(counts).selectExpr(
-        "shop_id AS id", "word AS feature", "rint((1 + ln(cnt)) * idf * 1e6) AS weight"
-    )
-    lengths = counts.groupBy("shop_id").agg(F.sum("cnt").alias("word_count"))
-    embedded = embed(weighted, dimensions=clusters + 8, seed=seed).toDF("shop_id", "vector").join(lengths, "shop_id")
+    vectors = embed(shop_entries(counts), clusters + _EXTRA_DIMENSIONS, seed=seed).toDF("shop_id", "vector")
+    embedded = vectors.join(counts.groupBy("shop_id").agg(F.sum("cnt").alias("word_count")), "shop_id")
     shops, count = materialize_measured(embedded, shops=F.count("*"))
     if count["shops"] < 2:
         return shops.select("shop_id", "word_count", F.lit(0).alias("cluster_no"))

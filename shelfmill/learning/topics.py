@@ -1,42 +1,43 @@
-"""Product topics, by non-negative factorization of the shops' TF-IDF weights."""
+"""Product topics, by non-negative factorization of the shops' word weights."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.learning.factorization import SLOTS, additive_parts
-from shelfmill.operators.ranking import count_by, top_rows
+from shelfmill.learning.factorization import additive_parts
+from shelfmill.learning.features import shop_entries
+from shelfmill.operators.ranking import top_per_group
 from shelfmill.operators.skew import skew_join
 from shelfmill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Topics:
-    leading_words: Sequence[Sequence[str]]  # by topic number, the weightiest first
     mixes: DataFrame  # (shop_id, topic_no, share) for the positive shares, which sum to 1 in each shop
+    descriptions: DataFrame  # (topic_no, leading_words), the most telling word first
 
 
 def learn_topics(counts: DataFrame, topics: int, leading: int = 10, seed: int = 0) -> Topics:
-    """Learn topics from all shops and give every shop its mix.
+    """Learn topics from all shops and words. A shop that fits no topic gets an even mix.
 
-    Topics are made of the ``SLOTS`` words that most shops use. A shop that fits no topic gets an even mix.
+    A word leads a topic if many of the topic's shops use it and few others do.
     """
-    shops = counts.select("shop_id").distinct().count()
-    ranked = top_rows(count_by(counts, "word"), [F.desc("cnt"), "word"], SLOTS)
-    vocabulary = materialize(ranked.selectExpr("word", "place - 1 AS slot", f"ln({shops} / cnt) AS idf"))
-    entries = skew_join(counts, vocabulary, ["word"], "left").selectExpr(
-        "shop_id AS id", "slot", "(1 + ln(cnt)) * idf AS weight"
+    shares = materialize(additive_parts(shop_entries(counts), topics, seed=seed).toDF("shop_id", "shares"))
+    mixes = shares.select("shop_id", F.posexplode("shares").alias("topic_no", "share")).where("share > 0")
+
+    by_topic = F.array(*(F.expr(f"sum(shares[{number}])") for number in range(topics)))
+    usage = (
+        skew_join(counts, shares, ["shop_id"])
+        .groupBy("word")
+        .agg(F.count("*").alias("shops"), by_topic.alias("by_topic"))
+        .select("word", "shops", F.posexplode("by_topic").alias("topic_no", "own_shops"))
+        .where("own_shops > 0")
     )
-    basis, amounts = additive_parts(entries, topics, seed=seed)
-
-    words = dict(vocabulary.select("slot", "word").take(SLOTS))
-    leading_words = [[words[slot] for slot in np.argsort(-part)[:leading] if part[slot] > 0] for part in basis.T]
-    mixes = (
-        amounts.selectExpr("id", "vector", "aggregate(vector, 0D, (total, amount) -> total + amount) AS total")
-        .selectExpr("id", "total", "posexplode(vector) AS (topic_no, amount)")
-        .selectExpr("id AS shop_id", "topic_no", f"if(total > 0, amount / total, 1 / {topics}) AS share")
+    telling = F.col("own_shops") * F.pow(F.col("own_shops") / F.col("shops"), 2)
+    descriptions = (
+        top_per_group(usage, ["topic_no"], [telling.desc(), "word"], leading)
+        .groupBy("topic_no")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("leading_words"))
     )
-    return Topics(leading_words, mixes.where("share > 0"))
+    return Topics(mixes, materialize(descriptions))

@@ -61,8 +61,10 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
     salts = min(_MAX_SALTS, 4 * max(hot.values()) // HOT_KEY_ROWS.of(rows.sparkSession))
     is_hot = is_among(typed_keys, hot)
-    # The partition number separates identical rows and, unlike a random salt, survives a retry unchanged.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    # A retried task must salt as before, which rules out random numbers and floating-point columns.
+    # The partition number separates identical rows.
+    exact = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string")]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")

@@ -21,9 +21,10 @@ def inverted_index(counts: DataFrame) -> DataFrame:
 
 
 def with_idf(counts: DataFrame) -> DataFrame:
-    """Add ``idf``: the logarithm of all shops with words over those with this word."""
-    shops = counts.select("shop_id").distinct().count()
-    return skew_join(counts, counts.groupBy("word").agg(F.log(shops / F.count("*")).alias("idf")), ["word"])
+    """Add ``word_shops``, the shops that use the word, and ``idf``, the logarithm of all shops over those."""
+    shops, users = counts.select("shop_id").distinct().count(), F.count("*")
+    rarities = counts.groupBy("word").agg(users.alias("word_shops"), F.log(shops / users).alias("idf"))
+    return skew_join(counts, rarities, ["word"])
 
 
 def keywords(counts: DataFrame, n: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text files as lines, and sorted ``key TAB value`` output."""
 
 import json
+import logging
 import os
 import shutil
 from collections.abc import Mapping, Sequence
@@ -14,6 +15,8 @@ from shelfmill.functions.text import on_one_line
 from shelfmill.sources.filesystem import FileSystem
 from shelfmill.sources.tables import batch_options
 
+log = logging.getLogger(__name__)
+
 _COUNTERS_FILE = "_counters.json"
 _LOWEST_31_BITS = 2**31 - 1
 
@@ -95,6 +98,7 @@ def write_pairs(
                 _assemble_shards(rows.sparkSession, files, f"{folder}/pieces", draft, shards)
         counted = {name: total or 0 for name, total in observation.get.items()}
         files.write_small_file(f"{draft}/{_COUNTERS_FILE}", json.dumps(counted))
+    log.info("wrote %s: %s", path, counted)
     return counted
 
 

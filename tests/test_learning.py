@@ -88,6 +88,12 @@ def test_clusters_follow_the_trades_and_keep_equal_shops_together(market):
     assert {row.shop_id: row.word_count for row in shops if row.shop_id > 0} == lengths
 
 
+def test_planted_trades_become_clusters(spark, planted):
+    clusters = {row.shop_id: row.cluster_no for row in models.cluster_shops(spark, planted[0]).collect()}
+    assert clusters.keys() == {*range(150), -505, 600} and clusters[600] == clusters[0]
+    assert purity(clusters, {shop: TRADES[shop % 3] for shop in range(150)}) == 1
+
+
 def test_leading_topics_follow_the_trades(market):
     counts, labels = market
     leading = learn_topics(counts, 12).mixes.groupBy("shop_id").agg(F.max_by("topic_no", "share"))
