@@ -1,4 +1,4 @@
-"""Run the core jobs and the ready-made queries from the command line."""
+"""Run the core jobs, the streams and the ready-made queries from the command line."""
 
 import argparse
 import importlib
@@ -16,6 +16,7 @@ from shelfmill.jobs.catalog_run import run_catalog_jobs
 from shelfmill.jobs.exports import rank_tally_files
 from shelfmill.operators.segmentation import DictionarySegmenter, ExternalSegmenter
 from shelfmill.session import open_session
+from shelfmill.streaming.watch import STREAMS, watch
 
 _OPTIONS = {
     "--skip": {"dest": "pattern_files", "action": "append", "metavar": "FILE", "help": "noise patterns; repeatable"},
@@ -27,6 +28,8 @@ _OPTIONS = {
     "--shards": {"type": int, "metavar": "N", "help": "number of output files"},
     "--many-files": {"dest": "single_file", "action": "store_false", "help": "let the ranking span files"},
     "--single-file": {"action": "store_true", "help": "write the ranking as one file"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch as often as '5 minutes'"},
+    "--files-per-batch": {"type": int, "metavar": "N", "help": "take in at most this many files at a time"},
 }
 _CLEANING = ["--skip", "--ignore-case"]
 _CUTTING = ["--no-segmentation", "--dictionary", "--plug-in"]
@@ -45,20 +48,25 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
-    """Write the result of a ready-made query as a Parquet table."""
-    ready_made_queries()[name](spark, data_dir).write.parquet(output)
+    """Run a ready-made query. One that has its own kind of output writes that, any other a Parquet table."""
+    query = ready_made_queries()[name]
+    if "output" in inspect.signature(query).parameters:
+        query(spark, data_dir, output=output)
+    else:
+        query(spark, data_dir).write.parquet(output)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    choices = {"name": sorted(ready_made_queries()), "stream": STREAMS}
 
     def add(name: str, job: Callable, positionals: Sequence[str], options: Sequence[str] = ()) -> None:
         summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         command.set_defaults(job=job)
         for positional in positionals:
-            command.add_argument(positional, choices=sorted(ready_made_queries()) if positional == "name" else None)
+            command.add_argument(positional, choices=choices.get(positional))
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
@@ -69,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("count-words", text_jobs.count_words, paths, [*_CLEANING, "--shards"])
     add("rank-tallies", rank_tally_files, paths, ["--single-file"])
     add("run-all", run_catalog_jobs, all_paths, [*_CLEANING, *_CUTTING, "--strict"])
+    add("watch", watch, ["stream", "inbox", "output"], ["--every", "--files-per-batch", *_CLEANING, *_CUTTING])
     add("query", run_query, ["name", "data_dir", "output"])
     return parser
 

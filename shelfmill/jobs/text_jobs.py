@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.operators.segmentation import ScriptSegmenter, Segmenter, WhitespaceSegmenter
+from shelfmill.operators.segmentation import Segmenter, chosen_segmenter
 from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.commodities import paths_by_commodity
 from shelfmill.plans.documents import documents, line_phrases
@@ -72,8 +72,7 @@ def build_shop_documents(
     FileSystem(spark, output).refuse_existing(output)
     lines = read_lines(spark, source)
     cleaning = Cleaning(read_pattern_files(spark, pattern_files), case_sensitive)
-    segmenter = (segmenter or ScriptSegmenter()) if segment else WhitespaceSegmenter()
-    rows = documents(materialize(line_phrases(lines, cleaning, segmenter, strict)))
+    rows = documents(materialize(line_phrases(lines, cleaning, chosen_segmenter(segment, segmenter), strict)))
     wanted = _counters("row_count", lines, count_input)
     counters = write_pairs(rows, output, "shop_id", "words", then_by=["part_no"], shards=shards, counters=wanted)
     return JobResult(counters, rows.select("shop_id", "words"))

@@ -46,9 +46,7 @@ def learn_dictionary(categories: DataFrame, cleaning: Cleaning, max_length: int
 
 def _substrings(runs: DataFrame, max_length: int) -> DataFrame:
     return (
-        runs.where("length(run) > 1")
-        .selectExpr("run", "explode(sequence(1, length(run) - 1)) AS start")
-        .selectExpr(f"substring(run, start, {max_length}) AS longest")
+        runs.select(F.explode(F.regexp_extract_all("run", F.lit(f"(?=(.{{2,{max_length}}}))."))).alias("longest"))
         .selectExpr("longest", "explode(sequence(2, length(longest))) AS length")
         .selectExpr("left(longest, length) AS word")
     )

@@ -17,41 +17,44 @@ from shelfmill.sources.scratch import materialize, materialize_measured
 
 MAX_TRADES = 1000
 
-# Log probabilities are kept as whole millionths, so their sums do not depend on the order of addition.
-_UNITS_PER_NAT = 1_000_000
+# Weights and evidence are whole thousandths, so that their sums do not depend on the order of addition.
+_SCALE = 1000
+
+# Repeats count less and less. Otherwise one huge shop would stand for its whole trade.
+_WEIGHT = f"bigint({_SCALE} * (1 + ln(cnt)))"
 
 
 @dataclass(frozen=True)
 class TradeModel:
     trades: Sequence[str]
     priors: Sequence[int]
-    evidence: DataFrame  # (word, likelihoods), one log likelihood per trade
+    words: DataFrame  # (word, evidence): per trade, the log of how much likelier the word is there than overall
 
     @classmethod
-    def fit(cls, counts: DataFrame, examples: DataFrame, smoothing: float = 0.1) -> "TradeModel":
-        """Learn from the word counts of the ``(shop_id, trade)`` examples."""
-        sizes = examples.groupBy("trade").count().orderBy("trade").take(MAX_TRADES + 1)
+    def fit(cls, counts: DataFrame, examples: DataFrame, smoothing: float = 0.8) -> "TradeModel":
+        """Learn from the word counts of the ``(shop_id, trade)`` examples.
+
+        ``smoothing`` is the share of a shop's words taken to come from the market as a whole, not its trade.
+        """
+        sizes = dict(examples.groupBy("trade").count().orderBy("trade").take(MAX_TRADES + 1))
         if not 0 < len(sizes) <= MAX_TRADES:
             raise ValueError(f"training needs labelled shops of 1 to {MAX_TRADES} trades")
-        trades = [trade for trade, _ in sizes]
-        columns = [f"trade_{number}" for number in range(len(trades))]
-        uses = (F.sum(F.when(F.col("trade") == t, F.col("cnt")).otherwise(0)).alias(c) for t, c in zip(trades, columns))
+        columns = {f"trade_{number}": F.col("trade") == trade for number, trade in enumerate(sizes)}
+        weight = F.expr(_WEIGHT)
+        uses = [F.sum(F.when(own, weight).otherwise(0)).alias(name) for name, own in columns.items()]
         usage, total = materialize_measured(
-            skew_join(counts, examples, ["shop_id"]).groupBy("word").agg(*uses),
-            words=F.count("*"),
-            **{column: F.sum(column) for column in columns},
-        )
-        likelihoods = (
-            f"bigint({_UNITS_PER_NAT} * ln(({column} + {smoothing}D) / {total[column] + smoothing * total['words']}D))"
-            for column in columns
+            skew_join(counts, examples, ["shop_id"]).groupBy("word").agg(F.sum(weight).alias("overall"), *uses),
+            **{name: F.sum(name) for name in ("overall", *columns)},
         )
-        evidence = usage.selectExpr("word", f"array({', '.join(likelihoods)}) AS likelihoods")
-        return cls(trades, [int(_UNITS_PER_NAT * math.log(shops)) for _, shops in sizes], evidence)
+        lifts = ((F.col(name) / total[name]) / (F.col("overall") / total["overall"]) for name in columns)
+        evidence = F.array(*(_SCALE * F.log(smoothing + (1 - smoothing) * lift) for lift in lifts))
+        priors = [int(_SCALE * _SCALE * math.log(shops)) for shops in sizes.values()]
+        return cls(list(sizes), priors, usage.select("word", evidence.cast("array<bigint>").alias("evidence")))
 
     def predict(self, counts: DataFrame) -> DataFrame:
         """``(shop_id, predicted_trade)``. A shop with only unknown words gets the most common trade."""
-        totals = (f"{prior} + coalesce(sum(cnt * likelihoods[{n}]), 0)" for n, prior in enumerate(self.priors))
-        joined = skew_join(counts, self.evidence, ["word"], "left")
+        totals = (f"{prior} + coalesce(sum(weight * evidence[{n}]), 0)" for n, prior in enumerate(self.priors))
+        joined = skew_join(counts, self.words, ["word"], "left").withColumn("weight", F.expr(_WEIGHT))
         scored = joined.groupBy("shop_id").agg(F.expr(f"array({', '.join(totals)}) AS scores"))
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         return scored.select("shop_id", F.element_at(F.lit(list(self.trades)), best).alias("predicted_trade"))

@@ -126,6 +126,11 @@ class ExternalSegmenter:
         return WhitespaceSegmenter().segment(tried, F.coalesce("_cut", text)).drop("_cut")
 
 
+def chosen_segmenter(segment: bool, segmenter: Segmenter | None) -> Segmenter:
+    """What a job's two options amount to: the given segmenter, script runs without one, white space if off."""
+    return (segmenter or ScriptSegmenter()) if segment else WhitespaceSegmenter()
+
+
 def _attempt(library: Callable[[str], Iterable[str] | None], text: str | None) -> str | None:
     try:
         words = library(text) if text else []

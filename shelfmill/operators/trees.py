@@ -6,7 +6,7 @@ the one that starts where it ends. Depth ``d`` thus takes about ``log2(d)`` join
 that are still open, and no tree is ever held by one task.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,24 +35,24 @@ def trace_paths(nodes: DataFrame, root_parent: int = 0) -> DataFrame:
     Returns ``(tree, node, top, rooted, path)``. ``rooted`` says whether the top's parent is ``root_parent``
     and ``path`` holds the labels from the top down. The three are null where the walk runs into a loop.
     """
-    start = F.struct(
-        F.coalesce(F.col("parent") != root_parent, F.lit(False)).alias("open"),
-        F.col("parent").alias("up"),
-        F.col("node").alias("top"),
-        F.array("label").alias("path"),
-    )
-    longer = F.col("above").withField("path", F.concat("above.path", "walk.path"))
-    ended, endless = _climb_to_ends(nodes, start, longer)
-    rooted = F.col("walk.up").eqNullSafe(root_parent).alias("rooted")
-    traced = ended.select("tree", "node", "walk.top", rooted, "walk.path")
-    return traced.unionByName(endless, allowMissingColumns=True)
+    walks = _start(nodes, F.col("parent") != root_parent, top=F.col("node"), path=F.array("label"))
+    parts = [walks.where("NOT walk.open")]
+    for step in _climb(walks, top=F.col("above.top"), path=F.concat("above.path", "walk.path")):
+        parts.append(step.closed)
+        # Of the open walks that can end, the one nearest its top does so in the next pass. If none did, only
+        # long loops are left, and following them further would just pile up labels.
+        if step.stalled:
+            parts.append(step.still_open)
+            break
+    ended = F.when(~F.col("walk.open") & ~F.col("walk.looped"), F.col("walk"))
+    traced = ended.withField("rooted", F.col("walk.up").eqNullSafe(root_parent))
+    return _union(parts).select("tree", "node", *(traced[name].alias(name) for name in ("top", "rooted", "path")))
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """For loop-free ``(node, parent)`` links in which roots have no row, replace each parent by the root."""
-    start = F.struct(F.lit(True).alias("open"), F.col("parent").alias("up"))
-    ended, _ = _climb_to_ends(links.withColumn("tree", F.lit(0)), start, F.col("above"))
-    return ended.select("node", F.col("walk.up").alias("parent"))
+    walks = _start(links.withColumn("tree", F.lit(0)), F.lit(True))
+    return _union(step.closed for step in _climb(walks)).select("node", F.col("walk.up").alias("parent"))
 
 
 def measure_subtrees(nodes: DataFrame) -> DataFrame:
@@ -62,16 +62,8 @@ def measure_subtrees(nodes: DataFrame) -> DataFrame:
     distinct powers of two in exactly one way, so each descendant arrives once, and pairs of ancestors and
     descendants are never listed.
     """
-    proper = F.nullif("parent", "node")
-    start = F.struct(
-        proper.isNotNull().alias("open"),
-        proper.alias("up"),
-        F.lit(False).alias("looped"),
-        F.col("node").alias("low"),
-        F.lit(0).cast("bigint").alias("low_at"),
-    )
-    walks = materialize(nodes.select("tree", "node", start.alias("walk")))
-    passes = list(_climb(walks, _extend_watching_for_loops))
+    walks = _start(nodes, F.col("parent") != F.col("node"))
+    passes = list(_climb(walks))
     looped = _union(step.closed for step in passes).where("walk.looped")
     looped = looped.select("tree", "node", F.col("walk.low").alias("loop"), F.col("walk.low_at").alias("place"))
 
@@ -81,24 +73,52 @@ def measure_subtrees(nodes: DataFrame) -> DataFrame:
     return sizes.where("NOT on_loop").select(on_loops.columns).union(on_loops)
 
 
-def _climb(walks: DataFrame, extend: Callable[[int], Column]) -> Iterator[_Pass]:
-    """Yield one pass after another, until no walk is open.
+def _start(nodes: DataFrame, follows_parent: Column, **cargo: Column) -> DataFrame:
+    """``(tree, node, walk)`` with walks of one node.
 
-    A walk is a struct with at least ``open`` and ``up``, the parent of its last node. ``extend(span)`` joins
-    the columns ``walk``, which covers ``span`` nodes, and ``above``, the walk that starts at its ``up``.
+    A walk knows whether it is still ``open`` or has ``looped``, the parent of its last node (``up``), its lowest
+    node and the steps to that (``low``, ``low_at``), and whatever ``cargo`` the caller adds.
     """
+    walk = F.struct(
+        F.coalesce(follows_parent, F.lit(False)).alias("open"),
+        F.lit(False).alias("looped"),
+        F.col("parent").alias("up"),
+        F.col("node").alias("low"),
+        F.lit(0).cast("bigint").alias("low_at"),
+        *(value.alias(name) for name, value in cargo.items()),
+    )
+    return materialize(nodes.select("tree", "node", walk.alias("walk")))
+
+
+def _extended(span: int, cargo: Mapping[str, Column]) -> Column:
+    """The ``walk`` over ``span`` nodes, continued by the walk ``above`` it if there is one.
+
+    Meeting the lowest node twice proves a loop. From then on, ``low`` is the lowest node of that loop.
+    """
+    met_twice = F.col("above.low") == F.col("walk.low")
+    looped = F.col("above.looped") | met_twice
+    adopt = ~met_twice & (F.col("above.looped") | (F.col("above.low") < F.col("walk.low")))
+    longer = F.struct(
+        (F.col("above.open") & ~looped).alias("open"),
+        looped.alias("looped"),
+        F.col("above.up").alias("up"),
+        F.when(adopt, F.col("above.low")).otherwise(F.col("walk.low")).alias("low"),
+        F.when(adopt, F.col("above.low_at") + span).otherwise(F.col("walk.low_at")).alias("low_at"),
+        *(F.when(~looped, value).alias(name) for name, value in cargo.items()),
+    )
+    return F.when(F.col("above").isNull(), F.col("walk").withField("open", F.lit(False))).otherwise(longer)
+
+
+def _climb(walks: DataFrame, **cargo: Column) -> Iterator[_Pass]:
+    """Yield one pass after another until no walk is open. ``cargo`` is computed from ``walk`` and ``above``."""
     known, span = walks, 1
     while True:
         pending = walks.where("walk.open").withColumn("up", F.col("walk.up"))
-        lookup = known.toDF("tree", "up", "above")
-        cut_short = F.col("walk").withField("open", F.lit(False))
-        longer = F.when(F.col("above").isNull(), cut_short).otherwise(extend(span))
+        joined = skew_join(pending, known.toDF("tree", "up", "above"), ["tree", "up"], "left")
         met, count = materialize_measured(
-            skew_join(pending, lookup, ["tree", "up"], "left"),
-            tried=F.count("*"),
-            still_open=F.count_if(longer["open"]),
+            joined.withColumn("walk", _extended(span, cargo)), tried=F.count("*"), still_open=F.count_if("walk.open")
         )
-        walks = met.select("tree", "node", longer.alias("walk"))
+        walks = met.select("tree", "node", "walk")
         hops = met.where("above.open IS NOT NULL").select("tree", "node", "up")
         stalled = count["still_open"] == count["tried"]
         yield _Pass(span, hops, walks.where("NOT walk.open"), walks.where("walk.open"), stalled)
@@ -109,35 +129,6 @@ def _climb(walks: DataFrame, extend: Callable[[int], Column]) -> Iterator[_Pass]
         span *= 2
 
 
-def _climb_to_ends(nodes: DataFrame, start: Column, longer: Column) -> tuple[DataFrame, DataFrame]:
-    """The walks that end, and the nodes whose walks never do.
-
-    Of the open walks that can end, the one nearest to its top ends in the next pass. So when a pass ends
-    none, the rest are endless, and their walks are never made much longer than the deepest real path.
-    """
-    walks = materialize(nodes.select("tree", "node", start.alias("walk")))
-    ended = [walks.where("NOT walk.open")]
-    for step in _climb(walks, lambda span: longer):
-        ended.append(step.closed)
-        if step.stalled:
-            break
-    return _union(ended), step.still_open.select("tree", "node")
-
-
-def _extend_watching_for_loops(span: int) -> Column:
-    """Track a walk's lowest node and the steps to it. Meeting it twice proves a loop, which it then names."""
-    met_twice = F.col("above.low") == F.col("walk.low")
-    looped = F.col("above.looped") | met_twice
-    adopt = ~met_twice & (F.col("above.looped") | (F.col("above.low") < F.col("walk.low")))
-    return F.struct(
-        (F.col("above.open") & ~looped).alias("open"),
-        F.col("above.up").alias("up"),
-        looped.alias("looped"),
-        F.when(adopt, F.col("above.low")).otherwise(F.col("walk.low")).alias("low"),
-        F.when(adopt, F.col("above.low_at") + span).otherwise(F.col("walk.low_at")).alias("low_at"),
-    )
-
-
 def _push_sizes_up(passes: Sequence[_Pass], marked: DataFrame) -> DataFrame:
     """Shares that add up to the subtree size of every node that is not ``on_loop``.
 

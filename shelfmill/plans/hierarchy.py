@@ -65,9 +65,10 @@ def name_pairs(names: DataFrame) -> DataFrame:
     rows = materialize(names.dropna(subset="shop_id").select("shop_id", "cat_id", "parent_cat_id", "clean_name"))
     family = ["shop_id", "family"]
     filed = rows.where((F.col("parent_cat_id") != ROOT_PARENT) & (F.col("parent_cat_id") != F.col("cat_id")))
-    children = filed.selectExpr("shop_id", "parent_cat_id AS family", "clean_name AS child_name").distinct()
+    children = filed.selectExpr("shop_id", "parent_cat_id AS family", "clean_name AS child_name")
+    children = materialize(children.distinct())
     parents = rows.selectExpr("shop_id", "cat_id AS family", "clean_name AS parent_name")
-    sizes = filed.groupBy("shop_id", F.col("parent_cat_id").alias("family")).agg(F.count("*").alias("size"))
+    sizes = children.groupBy(family).agg(F.count("*").alias("size"))
     parents = materialize(skew_join(parents, sizes, family).distinct())
 
     anchors = parents.groupBy("parent_name").agg(

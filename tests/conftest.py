@@ -16,6 +16,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result which depends on the session's zone is noticed.
             "spark.sql.session.timeZone": "Asia/Shanghai",

@@ -44,6 +44,12 @@ def test_paths_agree_with_walking_one_step_at_a_time(nodes, forests):
     assert {row[:2]: row[2:] for row in result} == expected
 
 
+def test_a_long_loop_among_flat_trees_is_recognised_without_walking_all_of_it(spark):
+    loop = spark.range(1, 100_001).selectExpr("1 AS tree", "id AS node", "id % 100000 + 1 AS parent", "'x' AS label")
+    nodes = loop.union(frame(spark, [(2, 1, 0, "root")], "tree int, node bigint, parent bigint, label string"))
+    assert bag(trace_paths(nodes).groupBy("rooted", "top").count()) == Counter([(None, None, 100_000), (True, 1, 1)])
+
+
 def test_subtree_sizes_agree_with_walking_one_step_at_a_time(nodes, forests, configure):
     configure({HOT_KEY_ROWS.key: 4})
     expected = Counter()

@@ -12,6 +12,7 @@ from shelfmill.learning.trades import classify_shops
 from shelfmill.plans.search import labelled_shops
 from shelfmill.queries import models
 from shelfmill.queries.catalogue import Catalogue
+from shelfmill.sources.scratch import materialize
 from tests import odd_tables
 from tests.support import bag, frame, table_rows
 
@@ -63,6 +64,15 @@ def test_trades_are_learned_from_the_training_shops_alone(market):
     assert bag(classify_shops(counts, falsified).shops.drop("trade")) == bag(result.shops.drop("trade"))
 
 
+def test_one_huge_shop_that_sells_everything_does_not_spoil_the_models(spark, market):
+    counts, labels = market
+    giant = counts.groupBy(F.lit(1).cast("bigint"), "word").sum("cnt")
+    counts = materialize(counts.union(giant))
+    assert classify_shops(counts, labels.union(frame(spark, [(1, "toys")], "id bigint, trade string"))).accuracy > 0.6
+    clusters = dict(cluster_shops(counts, 12).drop("word_count").collect())
+    assert purity(clusters, dict(labelled_shops(labels).collect())) > 0.45
+
+
 def test_every_shop_with_words_gets_a_trade(spark, planted):
     shops = {row.shop_id: row for row in models.classify_shop_trade(spark, planted[0]).collect()}
     assert shops.keys() == {*range(150), -505, 600}

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfmill import cli
 from shelfmill.jobs.loading import CATEGORY_QUARANTINE
 from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.documents import documents, line_phrases
@@ -93,6 +94,15 @@ def test_shop_documents(catalogue, store, replay):
     assert bag(store.read(DOCUMENTS).select("shop_id", "words")) == bag(expected.select("shop_id", "words"))
 
 
+def test_the_command_line_catches_up_with_an_inbox(store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "one").write_text("1\t0\t7\tTea/Pots\n")
+    (tmp_path / "inbox" / "two").write_text("1\t0\t7\tCups\nbad line\n")
+    cli.main(["watch", "shop-documents", f"{tmp_path}/inbox", store.path, "--ignore-case", "--files-per-batch", "1"])
+    assert store.snapshot().version == 2
+    assert store.read(DOCUMENTS).select("shop_id", "words").collect() == [(7, "cups tea pots")]
+
+
 def test_each_path_is_announced_once(catalogue, store, replay):
     replay(ingest.announce_paths, "commodity_records")
     expected = commodity_records(catalogue.table("commodity_records")).select("commodity_id", "path")

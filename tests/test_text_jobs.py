@@ -1,11 +1,13 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfmill import cli
 from shelfmill.jobs import exports, text_jobs
 from shelfmill.jobs.catalog_run import run_catalog_jobs
+from shelfmill.queries.search import word_shop_index
 from shelfmill.settings import HOT_KEY_ROWS, VALUE_BYTES
 from tests.support import file_lines, frame
 
@@ -156,6 +158,15 @@ def test_a_resumed_run_does_only_the_unfinished_jobs(spark, inputs, tmp_path, ou
     assert all(file_lines(out / row.job) == file_lines(tmp_path / "unbroken" / row.job) for row in report)
 
 
-def test_a_query_can_be_run_by_name(spark, folders, out):
-    cli.main(["query", "top_category_names", folders["small"], str(out)])
-    assert spark.read.parquet(str(out)).count() == 10
+def test_a_query_can_be_run_by_name(spark, folders, tmp_path):
+    cli.main(["query", "top_category_names", folders["small"], f"{tmp_path}/top"])
+    assert spark.read.parquet(f"{tmp_path}/top").count() == 10
+    cli.main(["query", "export_categories_sharded", folders["small"], f"{tmp_path}/shards"])
+    assert len(file_lines(tmp_path / "shards")) == 8
+
+
+def test_index_shards_are_sorted_and_share_no_word(spark, folders, out):
+    word_shop_index(spark, folders["odd"], str(out), shards=4)
+    shards = [pq.read_table(path)["word"].to_pylist() for path in out.glob("part-*")]
+    assert len(shards) == 4 and all(words == sorted(words) for words in shards)
+    assert len(set().union(*shards)) == sum(map(len, shards))
