@@ -25,7 +25,7 @@ _OPTIONS = {
     "--dictionary": {"metavar": "TABLE", "help": "Parquet table of the words to cut Han text into"},
     "--plug-in": {"metavar": "MODULE:FACTORY", "help": "your own segmenter, instead of a dictionary"},
     "--strict": {"action": "store_true", "help": "fail on a bad id or record instead of skipping it"},
-    "--shards": {"type": int, "metavar": "N", "help": "number of output files"},
+    "--shards": {"type": lambda n: int(n) or None, "metavar": "N", "help": "number of files; 0 lets Spark pick"},
     "--many-files": {"dest": "single_file", "action": "store_false", "help": "let the ranking span files"},
     "--single-file": {"action": "store_true", "help": "write the ranking as one file"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch as often as '5 minutes'"},

@@ -20,7 +20,8 @@ def rank_tally_files(spark: SparkSession, source: str, output: str, single_file:
     """Sum the name counts in SequenceFiles and write ``cnt TAB value`` lines in one order, rarest first."""
     FileSystem(spark, output).refuse_existing(output)
     ranking = rank_tallies(read_sequence_files(spark, source).selectExpr("key AS cat_name", "bigint(value) AS tally"))
-    write_pairs(ranking, output, "cnt", "value", then_by=["line_no"], shards=1 if single_file else None)
+    layout = {"shards": 1} if single_file else {"total_order": True}
+    write_pairs(ranking, output, "cnt", "value", then_by=["line_no"], **layout)
     return ranking
 
 

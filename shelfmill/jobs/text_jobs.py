@@ -2,7 +2,7 @@
 
 Each refuses an output path that exists, shows its output only when it is complete, and counts what it
 ``accepted`` and the ``rows_written``. With ``count_input`` it also counts the ``rows_read``, which takes one
-more scan. A value beyond ``spark.shelfmill.maxValueBytes`` continues on the next line under the same key.
+more scan. A value beyond ``spark.shelfmill.maxValueBytes`` continues on further lines under the same key.
 """
 
 from collections.abc import Sequence
@@ -46,8 +46,8 @@ def rank_names(
     lines = read_lines(spark, source)
     counts = name_counts(lines, Cleaning(read_pattern_files(spark, pattern_files), case_sensitive))
     wanted = _counters("cnt", lines, count_input)
-    shards = 1 if single_file else None
-    counters = write_pairs(counts, output, "cnt", "value", then_by=["value"], shards=shards, counters=wanted)
+    layout = {"shards": 1} if single_file else {"total_order": True}
+    counters = write_pairs(counts, output, "cnt", "value", then_by=["value"], counters=wanted, **layout)
     return JobResult(counters, counts.select("cnt", "value"))
 
 
@@ -67,7 +67,7 @@ def build_shop_documents(
     """Write ``shop_id TAB words`` for every shop in the dump files.
 
     Names are cut by ``segmenter``, by script if there is none, or at white space if ``segment`` is off.
-    ``strict`` fails the job on a bad shop id.
+    ``strict`` fails the job on a bad shop id. ``shards=None`` lets Spark pick the files, which saves a shuffle.
     """
     FileSystem(spark, output).refuse_existing(output)
     lines = read_lines(spark, source)
@@ -95,9 +95,7 @@ def extract_commodity_paths(
     records = read_sequence_files(spark, source).select(F.col("value").alias("record_text"))
     rows = paths_by_commodity(records, strict)
     wanted = _counters("row_count", records, count_input)
-    counters = write_pairs(
-        rows, output, "commodity_id", "paths", then_by=["part_no"], shards=shards, counters=wanted
-    )
+    counters = write_pairs(rows, output, "commodity_id", "paths", then_by=["part_no"], shards=shards, counters=wanted)
     return JobResult(counters, rows.select("commodity_id", "paths"))
 
 

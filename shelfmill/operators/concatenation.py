@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.text import join_words
 from shelfmill.operators.skew import MAX_HOT_KEYS, hot_keys, is_among
-from shelfmill.settings import HOT_KEY_ROWS, VALUE_BYTES
+from shelfmill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, VALUE_BYTES
 from shelfmill.sources.scratch import materialize
 
-_MAX_RANGES = 200_000
+# Pieces are sized by rows, allowing this much for each, so that they stay well below the limit on values.
+_BYTES_PER_ROW = 256
 
 
 class _Packing(NamedTuple):
@@ -62,11 +63,14 @@ def _gather(rows: DataFrame, key: str, value: str, order: Sequence[str], packing
     if not hot:
         return packed(rows, F.lit(0))
 
-    # If there are more hot keys than can be listed, every key is treated as hot.
-    listed = len(hot) < MAX_HOT_KEYS
-    is_hot = is_among([key], hot) if listed else F.lit(True)
-    hot_rows = sum(hot.values()) if listed else rows.count()
-    ranges = min(_MAX_RANGES, 2 * hot_rows // HOT_KEY_ROWS.of(rows.sparkSession))
+    spark = rows.sparkSession
+    piece_rows = max(1, VALUE_BYTES.of(spark) // _BYTES_PER_ROW)
+    if len(hot) >= MAX_HOT_KEYS and min(hot.values()) > piece_rows:
+        # Keys that did not make the list may be too large for one task as well, so all count as hot.
+        is_hot, hot_rows = F.lit(True), rows.count()
+    else:
+        is_hot, hot_rows = is_among([key], hot), sum(hot.values())
+    ranges = min(2 * hot_rows // HOT_KEY_ROWS.of(spark), max(SHUFFLE_PARTITIONS.of(spark), hot_rows // piece_rows))
     # The input partition breaks ties, so that copies of one value are divided as well.
     ranged = rows.where(is_hot).withColumn("_origin", F.spark_partition_id())
     pieces = packed(ranged.repartitionByRange(ranges, key, *order, value, "_origin"), F.spark_partition_id())

@@ -23,6 +23,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input too small to give every core a file split, ahead of costly work per row."""
+    if rows.isStreaming:
+        return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // _MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES // 2 else rows
@@ -32,7 +34,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
     """The hashes of the keys with too many rows for one task, and their estimated row counts."""
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return {key: int(count / fraction) for key, count in heaviest}
 

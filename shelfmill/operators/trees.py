@@ -160,8 +160,9 @@ def _measure_loops(members: DataFrame) -> DataFrame:
     from it. A branch at a smaller place has to go past the lowest node, which adds the loop's length. That
     makes the height a running maximum, taken within blocks of places and then across the blocks.
     """
+    # A loop node is grouped with the children that hang from it. Its own row stands for its child on the loop.
     on_loop = F.col("on_loop")
-    stops = (
+    stops = materialize(
         members.groupBy("tree", "loop", F.when(on_loop, F.col("node")).otherwise(F.col("up")).alias("node"))
         .agg(
             F.max(F.when(on_loop, F.col("place"))).alias("place"),
@@ -172,7 +173,6 @@ def _measure_loops(members: DataFrame) -> DataFrame:
         .where("place IS NOT NULL")
         .selectExpr("*", "place + branch AS reach", f"place DIV {HOT_KEY_ROWS.of(members.sparkSession)} AS block")
     )
-    stops = materialize(stops)
 
     whole = Window.partitionBy("tree", "loop")
     earlier_blocks = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -20,6 +20,8 @@ class Setting:
         return value
 
 
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.shelfmill.hotKeyRows", 50_000)
 

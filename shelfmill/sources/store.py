@@ -103,13 +103,15 @@ class Change(Snapshot):
 
     def append_either(self, rows: DataFrame, condition: Column, if_true: Table, if_false: Table) -> None:
         """Divide rows between two tables without a fold, in a single pass."""
-        route = F.when(condition, if_true.name).otherwise(if_false.name).alias("table")
-        first, second = if_true.columns, if_false.columns
-        cells = [name if name in second else F.when(condition, F.col(name)).alias(name) for name in first]
-        cells += [F.when(~condition, F.col(name)).alias(name) for name in second if name not in first]
+        route = F.when(condition, if_true.name).otherwise(if_false.name)
+        tables = (if_true, if_false)
+        cells = [
+            F.when(route.isin([t.name for t in tables if name in t.columns]), F.col(name).cast(kind)).alias(name)
+            for name, kind in (if_true.columns | if_false.columns).items()
+        ]
         folder = uuid.uuid4().hex
-        rows.select(route, *cells).write.partitionBy("table").parquet(self._data(folder))
-        for table in (if_true, if_false):
+        rows.select(route.alias("table"), *cells).write.partitionBy("table").parquet(self._data(folder))
+        for table in tables:
             if self._files.exists(self._data(f"{folder}/table={table.name}")):
                 self._attach(table, {"folder": f"{folder}/table={table.name}", "level": 0})
 

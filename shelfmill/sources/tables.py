@@ -1,6 +1,7 @@
 """The catalogue's input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     "shop_categories": "cat_id bigint, parent_cat_id bigint, shop_id bigint, cat_name string",
@@ -25,8 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def watch_table(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files, laid out like ``table``, that appear in a folder or glob."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**batch_options(files_per_batch)).parquet(inbox)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(inbox)
 
 
-def batch_options(files_per_batch: int | None) -> dict[str, int]:
-    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark silently skips a file that was last modified a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from shelfmill.functions.text import on_one_line
 from shelfmill.sources.filesystem import FileSystem
-from shelfmill.sources.tables import batch_options
+from shelfmill.sources.tables import file_stream
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`read_lines` as a stream of the files that appear in a folder or glob."""
-    return _decoded(spark.readStream.options(**batch_options(files_per_batch)).text(inbox))
+    return _decoded(file_stream(spark, files_per_batch).text(inbox))
 
 
 def _decoded(raw: DataFrame) -> DataFrame:
@@ -65,13 +65,15 @@ def write_pairs(
     *,
     then_by: Sequence[str] = (),
     shards: int | None = None,
+    total_order: bool = False,
     counters: Mapping[str, Column] | None = None,
 ) -> dict[str, int]:
     """Write one unquoted ``key TAB value`` line per row, sorted by key and then by ``then_by``.
 
-    Without ``shards``, Spark picks the number of files and the order runs through all of them. With it,
-    there are exactly that many sorted files and each key is in one. A null is written as nothing and a line
-    break as a space. ``path`` must not exist, and appears only when it is complete.
+    With ``shards``, there are exactly that many sorted files and each key is in one. Without, every partition
+    becomes a sorted file, which needs no shuffle, unless ``total_order`` asks for one order through all files.
+    A null is written as nothing and a line break as a space. ``path`` must not exist, and appears only when it
+    is complete.
 
     Returns ``rows_written`` and the aggregates in ``counters``, which are also stored with the output. They
     are taken in the writing tasks, so retried and speculative tasks cannot inflate them.
@@ -87,14 +89,14 @@ def write_pairs(
 
     with files.publish(path) as draft:
         if shards is None:
-            ranges = rows.repartitionByRange(*order).observe(observation, *measures)
-            ranges.sortWithinPartitions(*order).select(line).write.text(draft)
+            parts = rows.repartitionByRange(*order) if total_order else rows
+            parts.observe(observation, *measures).sortWithinPartitions(*order).select(line).write.text(draft)
         else:
             spliceable = files.mounted_path(path) is not None or files.can_concatenate(path)
             ranges = _shard_ranges(rows, order, shards, spliceable).observe(observation, *measures)
             with files.work_folder(beside=draft) as folder:
-                lines = ranges.sortWithinPartitions("shard", *order).select("shard", line)
-                lines.write.partitionBy("shard").text(f"{folder}/pieces")
+                lines = ranges.sortWithinPartitions("_shard", *order).select("_shard", line)
+                lines.write.partitionBy("_shard").text(f"{folder}/pieces")
                 _assemble_shards(rows.sparkSession, files, f"{folder}/pieces", draft, shards)
         counted = {name: total or 0 for name, total in observation.get.items()}
         files.write_small_file(f"{draft}/{_COUNTERS_FILE}", json.dumps(counted))
@@ -103,14 +105,14 @@ def write_pairs(
 
 
 def _shard_ranges(rows: DataFrame, order: Sequence[str], shards: int, spliceable: bool) -> DataFrame:
-    """Add each row's ``shard`` and partition the rows into consecutive pieces of the shards."""
+    """Add each row's ``_shard`` and partition the rows into consecutive pieces of the shards."""
     key = F.col(order[0])
     number = key if isinstance(rows.schema[order[0]].dataType, IntegralType) else F.xxhash64(key)
-    placed = rows.withColumn("shard", (number.bitwiseAND(_LOWEST_31_BITS) % shards).cast("int"))
+    placed = rows.withColumn("_shard", (number.bitwiseAND(_LOWEST_31_BITS) % shards).cast("int"))
     if not spliceable:
-        return placed.repartitionById(shards, "shard")
+        return placed.repartitionById(shards, "_shard")
     # The input partition breaks ties, so that even the rows of one key are sorted by many tasks.
-    return placed.withColumn("_origin", F.spark_partition_id()).repartitionByRange("shard", *order, "_origin")
+    return placed.withColumn("_origin", F.spark_partition_id()).repartitionByRange("_shard", *order, "_origin")
 
 
 def _assemble_shards(spark: SparkSession, files: FileSystem, source: str, output: str, shards: int) -> None:
@@ -118,7 +120,7 @@ def _assemble_shards(spark: SparkSession, files: FileSystem, source: str, output
     files.make_folder(output)
     copies = []
     for shard in range(shards):
-        folder, target = f"{source}/shard={shard}", f"{output}/part-{shard:05d}"
+        folder, target = f"{source}/_shard={shard}", f"{output}/part-{shard:05d}"
         pieces = sorted(files.entries(folder), key=lambda piece: int(piece.name.split("-")[1]))
         paths = [f"{folder}/{piece.name}" for piece in pieces]
         if not pieces:

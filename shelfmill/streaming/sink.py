@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmill.sources.filesystem import FileSystem
 from shelfmill.sources.scratch import scratch_scope
 from shelfmill.sources.store import Change, Store
 
@@ -26,6 +27,9 @@ def commit_batches(
     stream's checkpoint lies inside the store, which keeps the two together. Without ``every``, an interval
     such as ``"5 minutes"``, the query takes in what has arrived and ends.
     """
+    checkpoint = f"{store.path}/checkpoint"
+    if store.snapshot().batch >= 0 and not FileSystem(store.spark, checkpoint).exists(checkpoint):
+        raise FileNotFoundError(f"without {checkpoint}, there is no telling which files the store has taken in")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         change = store.begin()
@@ -45,7 +49,7 @@ def commit_batches(
     try:
         for key in borrowed:
             conf.set(key, _STATE_DEFAULTS[key])
-        return writer.start(checkpointLocation=f"{store.path}/checkpoint")
+        return writer.start(checkpointLocation=checkpoint)
     finally:
         for key in borrowed:
             conf.unset(key)

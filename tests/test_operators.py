@@ -49,9 +49,7 @@ def test_a_salted_join_spreads_even_identical_rows(spark, configure):
     assert sum(sizes) == 3200 and max(sizes) <= 800
 
 
-@pytest.mark.parametrize("listable_keys", [1000, 1])
-def test_concatenation_follows_the_given_order(table, rows, monkeypatch, listable_keys):
-    monkeypatch.setattr(concatenation, "MAX_HOT_KEYS", listable_keys)
+def test_concatenation_follows_the_given_order(table, rows):
     expected = Counter()
     for key, row_count in Counter(row[0] for row in rows).items():
         values = [value for _, value in sorted((rank or 0, value) for k, rank, value in rows if k == key and value)]
@@ -59,13 +57,18 @@ def test_concatenation_follows_the_given_order(table, rows, monkeypatch, listabl
     assert bag(concatenate(table, "key", "value", ["rank"])) == expected
 
 
-def test_a_value_beyond_the_size_limit_continues_in_further_parts(table, rows, configure):
+@pytest.mark.parametrize("listable_keys", [1000, 1])
+def test_a_value_beyond_the_size_limit_continues_in_further_parts(table, rows, configure, monkeypatch, listable_keys):
+    monkeypatch.setattr(concatenation, "MAX_HOT_KEYS", listable_keys)
     configure({VALUE_BYTES.key: 200})
     parts = concatenate(table, "key", "value").collect()
-    hot = sorted((part for part in parts if part.key == 1), key=lambda part: part.part_no)
     assert max(len(part.value.encode()) for part in parts) <= 400
-    assert [part.part_no for part in hot] == list(range(len(hot)))
-    assert " ".join(part.value for part in hot) == " ".join(sorted(v for key, _, v in rows if key == 1 and v))
+    for key, row_count in Counter(row[0] for row in rows).items():
+        own = sorted((part for part in parts if part.key == key), key=lambda part: part.part_no)
+        values = sorted(value for other, _, value in rows if other == key and value)
+        assert [part.part_no for part in own] == list(range(len(own)))
+        assert " ".join(part.value for part in own) == " ".join(values)
+        assert sum(part.row_count for part in own) == row_count and sum(part.item_count for part in own) == len(values)
 
 
 def test_sorted_lists(table, rows):

@@ -2,13 +2,14 @@ import gzip
 import random
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmill.sources import patterns
 from shelfmill.sources.filesystem import FileSystem
-from shelfmill.sources.scratch import materialize, scratch_scope
+from shelfmill.sources.scratch import materialize, scratch_path, scratch_scope
 from shelfmill.sources.sequence_files import read_sequence_files, write_count_pairs
 from shelfmill.sources.text_files import read_counters, read_lines, read_pairs, write_pairs
 from tests.support import TINY_LIMITS, bag, file_lines, frame
@@ -50,15 +51,23 @@ def pairs(spark, configure):
     return rows, frame(spark, rows, "key bigint, value string")
 
 
-@pytest.mark.parametrize("shards", [None, 1])
-def test_the_order_runs_through_all_files(pairs, tmp_path, shards):
+def test_by_default_each_partition_becomes_a_sorted_file(pairs, tmp_path):
+    rows, table = pairs
+    assert write_pairs(table.repartition(4), f"{tmp_path}/out", "key", "value") == {"rows_written": len(rows)}
+    keys = [[int(line.split("\t")[0]) for line in lines] for lines in file_lines(tmp_path / "out")]
+    assert len(keys) == 4 and all(part == sorted(part) for part in keys)
+    assert sorted(sum(keys, [])) == sorted(key for key, _ in rows)
+
+
+@pytest.mark.parametrize("layout", [{"total_order": True}, {"shards": 1}], ids=str)
+def test_the_order_runs_through_all_files(pairs, tmp_path, layout):
     rows, table = pairs
     counters = write_pairs(
-        table, f"{tmp_path}/out", "key", "value", then_by=["value"], shards=shards, counters={"sum": F.sum("key")}
+        table, f"{tmp_path}/out", "key", "value", then_by=["value"], counters={"sum": F.sum("key")}, **layout
     )
     files = file_lines(tmp_path / "out")
     assert sum(files, []) == [f"{key}\t{value}" for key, value in sorted(rows)]
-    assert (len(files) == 1) == (shards == 1)
+    assert (len(files) == 1) == ("shards" in layout)
     assert counters == {"sum": sum(key for key, _ in rows), "rows_written": len(rows)}
     assert read_counters(table.sparkSession, f"{tmp_path}/out") == counters
 
@@ -130,6 +139,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
 def test_a_scope_removes_its_own_intermediate_results_only(spark):
     before = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -1,5 +1,7 @@
 """Streams end like their batch counterparts, whatever the batches, the order and the stops."""
 
+import os
+import time
 from collections import Counter
 from datetime import timedelta
 
@@ -76,6 +78,23 @@ def test_word_counts_are_readable_while_text_files_keep_arriving(spark, store, t
         query.stop()
 
 
+def test_a_file_written_long_before_it_arrives_is_taken_in(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for word, age in [("fresh", timedelta()), ("stale", timedelta(days=400))]:
+        (tmp_path / "inbox" / word).write_text(word)
+        os.utime(tmp_path / "inbox" / word, (0, time.time() - age.total_seconds()))
+        counts.keep_word_counts(watch_lines(spark, f"{tmp_path}/inbox"), store).awaitTermination()
+    assert dict(store.read(counts.WORD_COUNTS).collect()) == {"fresh": 1, "stale": 1}
+
+
+def test_a_store_that_lost_its_checkpoint_is_refused(spark, store, tmp_path):
+    change = store.begin()
+    change.batch = 4
+    change.commit()
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        counts.keep_word_counts(watch_lines(spark, str(tmp_path)), store).stop()
+
+
 def test_late_lines_count_for_their_export_day(catalogue, store, replay):
     replay(counts.monitor_input, "category_lines")
     lines = table_rows(catalogue.data_dir, "category_lines")

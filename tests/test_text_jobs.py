@@ -101,7 +101,7 @@ def test_an_oversized_document_continues_on_further_lines(spark, configure, tmp_
 
 def test_commodity_paths(spark, inputs, out):
     result = text_jobs.extract_commodity_paths(spark, f"{inputs}/commodities", str(out))
-    assert sum(file_lines(out), []) == ["2\t//e", "3\ta/b/cd", "5000000000\ta/b/cde p/q/rst"]
+    assert sorted(sum(file_lines(out), [])) == ["2\t//e", "3\ta/b/cd", "5000000000\ta/b/cde p/q/rst"]
     assert result.counters == {"accepted": 4, "rows_written": 3}
 
 
@@ -126,7 +126,7 @@ def test_a_strict_job_still_drops_lines_with_another_field_count(spark, tmp_path
 def test_word_counts(spark, inputs, out):
     options = {"case_sensitive": False, "pattern_files": [f"{inputs}/entities"]}
     result = text_jobs.count_words(spark, f"{inputs}/texts", str(out), **options)
-    assert sum(file_lines(out), []) == ["a\t3", "b\t2", "b\x0bb\u3000c\t1", "c\x02\t1"]
+    assert sorted(sum(file_lines(out), [])) == ["a\t3", "b\t2", "b\x0bb\u3000c\t1", "c\x02\t1"]
     assert result.counters == {"accepted": 7, "rows_written": 4}
 
 
