@@ -107,7 +107,7 @@ def refresh_documents(
     touched = change.append(LATEST_RECORDS, category_records(lines)).select("shop_id").distinct()
     latest = skew_join(change.read(LATEST_RECORDS), touched, ["shop_id"], "semi")
     stored = skew_join(categories, touched, ["shop_id"], "semi")
-    unchanged = skew_join(stored, latest.select(_CATEGORY_KEY), _CATEGORY_KEY, "anti")
+    unchanged = skew_join(stored, latest.select(_CATEGORY_KEY), _CATEGORY_KEY, "anti", keys_from=categories)
     names = unchanged.select("shop_id", "cat_name").union(latest.select("shop_id", "cat_name"))
     _put_documents(change, cleaning.phrases(names, segmenter), refreshed=True)
 

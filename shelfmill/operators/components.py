@@ -19,8 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         roots = find_roots(remaining.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
         merged, passes = roots if merged is None else merged.union(roots), passes + 1
-        contracted = _relabel(_relabel(remaining, roots, "a"), roots, "b")
-        remaining, count = materialize_measured(_distinct_edges(contracted), edges=F.count("*"))
+        remaining, count = materialize_measured(_contracted(remaining, roots), edges=F.count("*"))
         if not count["edges"]:
             break
     members = (merged if passes == 1 else find_roots(merged)).toDF("id", "component")
@@ -31,6 +30,9 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _relabel(edges: DataFrame, roots: DataFrame, end: str) -> DataFrame:
-    joined = skew_join(edges, roots.toDF(end, "root"), [end], "left")
-    return joined.withColumn(end, F.coalesce("root", end)).drop("root")
+def _contracted(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    moved = edges
+    for end in ("a", "b"):
+        moved = skew_join(moved, roots.toDF(end, "root"), [end], "left", keys_from=edges)
+        moved = moved.withColumn(end, F.coalesce("root", end)).drop("root")
+    return _distinct_edges(moved)

@@ -65,13 +65,14 @@ class _PrefixIndex:
         self.copies = copies.selectExpr("a", "id AS b")
 
         shared = skew_join(entries.where("rarity IS NOT NULL"), leaders.drop("print"), ["id"])
+        self._entries = None
+        if count["long"]:
+            self._entries = shared = materialize(shared.withColumn("weight", F.lit(1)))
         self._packed = materialize(_pack(shared.where("NOT long")))
         self._postings = self._packed.selectExpr(
             "id", "size", "false AS long", "posexplode(slice(features, 1, prefix)) AS (position, bucket)"
         )
-        self._entries = None
         if count["long"]:
-            self._entries = materialize(shared.withColumn("weight", F.lit(1)))
             long_postings = _approximate_prefixes(self._entries.where("long"), threshold)
             self._postings = materialize(self._postings.unionByName(long_postings, allowMissingColumns=True))
 

@@ -44,12 +44,15 @@ def is_among(keys: Sequence[Column | str], hashes: Iterable[int]) -> Column:
     return F.xxhash64(*keys).isin(list(hashes))
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, keys_from: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join in which any key may dominate ``rows``.
 
     A lookup under the session's broadcast threshold needs no shuffle. Beyond it, the rows of each hot key
     are salted over many tasks and only that key's lookup rows are copied to them. Finding the hot keys takes
-    a pass over the key columns of ``rows``, so these should be stored or cheap to compute.
+    a pass over the key columns. If ``rows`` is costly to compute, give the stored table it stems from as
+    ``keys_from``; that affects only which keys are salted, never the result.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"cannot salt a join of type {how!r}")
@@ -58,7 +61,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
         return rows.join(F.broadcast(lookup), list(keys), how)
     # Equal keys hash alike only if both sides give them the same type.
     typed_keys = [F.col(f.name).cast(f.dataType) for f in rows.select(*keys).union(lookup.select(*keys)).schema]
-    if not (hot := hot_keys(rows, typed_keys)):
+    if not (hot := hot_keys(rows if keys_from is None else keys_from, typed_keys)):
         return rows.join(lookup, list(keys), how)
 
     salts = min(_MAX_SALTS, 4 * max(hot.values()) // HOT_KEY_ROWS.of(rows.sparkSession))

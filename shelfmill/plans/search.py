@@ -43,8 +43,8 @@ def most_relevant_shops(counts: DataFrame, n: int, k1: float = 1.2, b: float = 0
     rarities = counts.groupBy("word").agg(F.log(1 + (total["shops"] - users + 0.5) / (users + 0.5)).alias("idf"))
     damping = k1 * (1 - b + b * F.col("length") / total["mean"])
     score = F.col("idf") * (k1 + 1) * F.col("cnt") / (F.col("cnt") + damping)
-    scored = skew_join(skew_join(counts, lengths, ["shop_id"]), rarities, ["word"]).withColumn("score", score)
-    best = top_per_group(scored, ["word"], [_highest("score", 9), "shop_id"], n)
+    joined = skew_join(skew_join(counts, lengths, ["shop_id"]), rarities, ["word"], keys_from=counts)
+    best = top_per_group(joined.withColumn("score", score), ["word"], [_highest("score", 9), "shop_id"], n)
     return best.select("word", "place", "shop_id", "score")
 
 
@@ -67,7 +67,7 @@ def trade_keywords(counts: DataFrame, labels: DataFrame, n: int) -> DataFrame:
     uses = skew_join(counts, shops, ["shop_id"]).groupBy("trade", "word").agg(F.count("*").alias("shops"))
     uses = materialize(uses)
     cells = skew_join(uses, shops.groupBy("trade").agg(F.count("*").alias("in_trade")), ["trade"])
-    cells = skew_join(cells, uses.groupBy("word").agg(F.sum("shops").alias("with_word")), ["word"])
+    cells = skew_join(cells, uses.groupBy("word").agg(F.sum("shops").alias("with_word")), ["word"], keys_from=uses)
 
     # The excess over chance decides by its sign, so it is taken in decimals that cannot overflow.
     exact = {name: F.col(name).cast("decimal(18)") for name in ("shops", "in_trade", "with_word")}

@@ -84,7 +84,7 @@ def collocations(categories: DataFrame, cleaning: Cleaning, segmenter: Segmenter
     common = pairs.where(F.col("cnt") >= min_count)
     for side in ("left", "right"):
         margin = pairs.groupBy(f"{side}_word").agg(F.sum("cnt").cast("double").alias(f"{side}_total"))
-        common = skew_join(common, margin, [f"{side}_word"])
+        common = skew_join(common, margin, [f"{side}_word"], keys_from=pairs)
     pmi = F.log(F.col("cnt") * float(total["pairs"] or 0) / (F.col("left_total") * F.col("right_total")))
     return common.select("left_word", "right_word", "cnt", pmi.alias("pmi"))
 

@@ -1,7 +1,7 @@
 from datetime import date, datetime, timezone
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ def evaluate(spark, build, values, kind="string"):
     return [result for (result,) in rows.select(build(F.col("value"))).collect()]
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "\t", "\n", "#tag"])).map("".join), min_size=30))
 def test_text_functions_agree_with_brute_force(spark, texts):
     patterns = list(filter(None, PATTERNS))
