@@ -14,6 +14,8 @@ from shelfmill.sources.filesystem import FileSystem
 _own_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. What is written there lasts until the scope or application ends."""
@@ -34,7 +36,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table to a path that must not exist yet, and return it as read from there."""
-    rows.write.parquet(path)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -54,6 +57,17 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a finished write's shuffle files at once, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def _own_folder(spark: SparkSession) -> str:
     application, shared = key = spark.sparkContext.applicationId, _shared_folder(spark)
     if key not in _own_folders:
