@@ -70,7 +70,9 @@ class BottomK:
         return F.coalesce(F.get(sketch, self.size - 1), F.lit(_LARGEST_HASH))
 
     def _seen_by_both(self, hashes: Column, a: Column, b: Column) -> Column:
-        return F.size(F.filter(hashes, lambda value: value <= F.least(self._horizon(a), self._horizon(b))))
+        horizon = F.least(self._horizon(a), self._horizon(b))
+        beyond = F.array_position(F.sort_array(F.array_append(hashes, horizon), asc=False), horizon) - 1
+        return F.size(hashes) - beyond
 
     def _sketches(self, texts: list[bytes]) -> pa.Array:
         words = Words(texts)
