@@ -35,7 +35,8 @@ class Forest:
 
 def assign_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``group``: the smallest node that a chain of ``(a, b)`` links leads to."""
-    thinned = links.distinct().mapInArrow(_spanning_links, "a bigint, b bigint")
+    # Sorting makes a retried task emit the same links, which the tasks that read its first attempt rely on.
+    thinned = links.distinct().sortWithinPartitions(*links.columns).mapInArrow(_spanning_links, "a bigint, b bigint")
     grouped = skew_join(nodes, connected_components(thinned).toDF("node", "group"), ["node"], "left")
     return materialize(grouped.withColumn("group", F.coalesce("group", "node")))
 
