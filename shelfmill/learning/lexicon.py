@@ -4,6 +4,8 @@ A string is taken for a word if it recurs, stands free of its neighbours, is not
 something attached, and is really chosen when the text is cut with the other candidates.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from shelfmill.operators.segmentation import DictionarySegmenter, ScriptSegmente
 from shelfmill.operators.skew import skew_join
 from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.words import occurrences
-from shelfmill.sources.scratch import materialize
+from shelfmill.sources.scratch import materialize, materialize_measured
 
 # A string is a fragment if one neighbouring character goes with more than this share of its occurrences.
 MAX_NEIGHBOUR_SHARE = 0.75
@@ -24,8 +26,10 @@ MAX_PART_RATIO = 4
 # It must be cut as a word in this share of its occurrences; otherwise it mostly straddles other words.
 MIN_USE_SHARE = 0.3
 
+_FIRST_PASS_LENGTH = 6
+
 
-def learn_dictionary(categories: DataFrame, cleaning: Cleaning, max_length: int = 8, min_count: int = 2) -> DataFrame:
+def learn_dictionary(categories: DataFrame, cleaning: Cleaning, min_count: int = 2) -> DataFrame:
     """``(word, occurrences, uses)``, ready for a :class:`DictionarySegmenter`.
 
     Both counts are over distinct Han runs, so a name that many shops copy does not become a word by that.
@@ -33,10 +37,7 @@ def learn_dictionary(categories: DataFrame, cleaning: Cleaning, max_length: int
     """
     phrases = cleaning.phrases(categories.select("cat_name").distinct(), ScriptSegmenter())
     runs = materialize(phrases.select(F.explode(find_all("phrase", HAN_RUN)).alias("run")).distinct())
-    # One character more than the longest word is counted, to see that word's neighbours.
-    recurring = materialize(count_by(_substrings(runs, max_length + 1), "word").where(F.col("cnt") >= min_count))
-    free = materialize(_without_fragments(recurring).where(F.length("word") <= max_length))
-    candidates = materialize(_without_compounds(free))
+    candidates = materialize(_without_compounds(_free_strings(runs, min_count)))
 
     trial = occurrences(DictionarySegmenter(candidates).segment(runs, F.col("run")))
     uses = count_by(trial, "word").toDF("word", "uses")
@@ -44,19 +45,51 @@ def learn_dictionary(categories: DataFrame, cleaning: Cleaning, max_length: int
     return chosen.where(F.col("uses") >= F.greatest(F.lit(min_count), F.col("occurrences") * MIN_USE_SHARE))
 
 
-def _substrings(runs: DataFrame, max_length: int) -> DataFrame:
-    return (
-        runs.select(F.explode(F.regexp_extract_all("run", F.lit(f"(?=(.{{2,{max_length}}}))."))).alias("longest"))
-        .selectExpr("longest", "explode(sequence(2, length(longest))) AS length")
-        .selectExpr("left(longest, length) AS word")
-    )
-
+def _free_strings(runs: DataFrame, min_count: int) -> DataFrame:
+    """``(word, cnt)`` for the strings of any length that recur in several runs and are not fragments.
 
-def _without_fragments(strings: DataFrame) -> DataFrame:
-    shortened = "explode(array(substring(word, 2), left(word, length(word) - 1))) AS word"
-    neighbours = strings.selectExpr(shortened, "cnt").groupBy("word").agg(F.max("cnt").alias("with_neighbour"))
-    bound = F.coalesce("with_neighbour", F.lit(0)) > F.col("cnt") * MAX_NEIGHBOUR_SHARE
-    return strings.join(neighbours, "word", "left").where(~bound).select("word", "cnt")
+    Each pass looks at strings up to twice as long as the last, but only at the places where the longest of those
+    still recurred after different characters. Anything longer at another place is unique or a fragment.
+    """
+    places = runs.where("length(run) > 1").selectExpr("run", "explode(sequence(1, length(run) - 1)) AS start")
+    found, shortest, longest = [], 2, _FIRST_PASS_LENGTH
+    while True:
+        grows = (F.length("word") == longest) & (F.col("same_before") < F.col("cnt"))
+        recurring = _neighbourhoods(places, shortest, longest).where(F.col("cnt") >= min_count)
+        strings, count = materialize_measured(recurring, growing=F.count_if(grows))
+        found.append(strings.where(F.greatest("same_before", "same_after") <= F.col("cnt") * MAX_NEIGHBOUR_SHARE))
+        if not count["growing"]:
+            return reduce(DataFrame.union, found).select("word", "cnt")
+        stems = places.withColumn("word", F.expr(f"substring(run, start, {longest})"))
+        places = materialize(skew_join(stems, strings.where(grows).select("word"), ["word"], "semi").drop("word"))
+        shortest, longest = longest + 1, 2 * longest
+
+
+def _neighbourhoods(places: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Each string's ``cnt``, and how often its most usual neighbouring character stands before it and after it."""
+    sightings = (
+        places.selectExpr(
+            "xxhash64(run) AS run_id",
+            "if(start = 1, '', substring(run, start - 1, 1)) AS before",
+            f"substring(run, start, {longest + 1}) AS ahead",
+        )
+        .where(f"length(ahead) >= {shortest}")
+        .selectExpr("*", f"explode(sequence({shortest}, least(length(ahead), {longest}))) AS length")
+        .selectExpr(
+            "run_id",
+            "left(ahead, length) AS word",
+            "stack(2, true, before, false, substring(ahead, length + 1, 1)) AS (in_front, neighbour)",
+        )
+        .groupBy("word", "in_front", "neighbour")
+        .agg(F.count("*").alias("cnt"), F.min("run_id").alias("one_run"), F.max("run_id").alias("other_run"))
+    )
+    strings = sightings.groupBy("word").agg(
+        F.expr("sum(if(in_front, cnt, 0)) AS cnt"),
+        F.expr("max(if(in_front AND neighbour != '', cnt, 0)) AS same_before"),
+        F.expr("max(if(NOT in_front AND neighbour != '', cnt, 0)) AS same_after"),
+        F.expr("min(one_run) < max(other_run) AS shared"),
+    )
+    return strings.where("shared").drop("shared")
 
 
 def _without_compounds(strings: DataFrame) -> DataFrame:

@@ -3,12 +3,17 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmill.learning.clusters import cluster_shops
+from shelfmill.learning.factorization import embed
+from shelfmill.learning.lexicon import learn_dictionary
 from shelfmill.learning.topics import learn_topics
 from shelfmill.learning.trades import classify_shops
+from shelfmill.learning.word_neighbours import related_words
+from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.search import labelled_shops
 from shelfmill.queries import models
 from shelfmill.queries.catalogue import Catalogue
@@ -81,6 +86,11 @@ def test_every_shop_with_words_gets_a_trade(spark, planted):
     assert [shops[shop].split for shop in (0, 1, 2, 3, 100)] == ["test", "unlabelled", "train", "train", "unlabelled"]
 
 
+def test_the_accuracy_is_reported(spark, planted, capsys):
+    report = models.classify_shop_trade(spark, planted[0]).schema["predicted_trade"].metadata
+    assert report == {"test_shops": 20, "accuracy": 1.0} and "on 20 test shops: 1.0" in capsys.readouterr().err
+
+
 def test_training_without_labels_is_an_error(spark, market):
     with pytest.raises(ValueError, match="labelled shops"):
         classify_shops(market[0], frame(spark, [], "shop_id bigint, trade string"))
@@ -104,6 +114,13 @@ def test_planted_trades_become_clusters(spark, planted):
     assert purity(clusters, {shop: TRADES[shop % 3] for shop in range(150)}) == 1
 
 
+def test_shops_without_a_common_word_stay_unrelated_in_a_large_vocabulary(spark):
+    """Twelve made-up trades of two shops each have 10,000 words of their own."""
+    entries = spark.range(240_000).selectExpr("id % 24 AS shop", "id DIV 2 AS feature", "1D AS weight")
+    vectors = np.array([vector for _, vector in sorted(embed(entries.withColumnRenamed("shop", "id"), 12).collect())])
+    assert vectors @ vectors.T == pytest.approx(np.kron(np.eye(12), np.ones((2, 2))), abs=0.001)
+
+
 def test_leading_topics_follow_the_trades(market):
     counts, labels = market
     leading = learn_topics(counts, 12).mixes.groupBy("shop_id").agg(F.max_by("topic_no", "share"))
@@ -123,8 +140,25 @@ def test_every_shop_has_a_whole_mix_of_topics(spark, planted):
 def test_related_words_come_from_the_same_trade(spark, planted):
     folder, trades = planted
     related = models.related_words(spark, folder).collect()
-    assert sorted(row[:2] for row in related) == [(word, place) for word in sorted(trades) for place in range(1, 6)]
-    assert all(row.word != row.related_word and trades[row.word] == trades[row.related_word] for row in related)
+    with_context = sorted([*trades, "unheard", "of"])
+    assert sorted(row[:2] for row in related) == [(word, place) for word in with_context for place in range(1, 6)]
+    assert all(row.word != row.related_word for row in related)
+    assert all(trades[row.word] == trades[row.related_word] for row in related if row.word in trades)
+
+
+def test_a_word_seen_once_has_neighbours_too(spark):
+    phrases = [f"{a} {b}" for kind in ("abcdef", "uvwxyz") for a in kind for b in kind if a < b] + ["rare a"]
+    related = related_words(frame(spark, zip([*phrases, "alone"]), "phrase string"), 2).collect()
+    assert Counter(row.word for row in related) == dict.fromkeys([*"abcdefuvwxyz", "rare"], 2)
+    assert all(row.related_word in "bcdef" for row in related if row.word == "rare")
+
+
+def test_words_of_any_length_are_learned(spark):
+    characters = iter(chr(0x4E00 + offset) for offset in range(400))
+    words = {"".join(next(characters) for _ in range(length)) for length in (2, 6, 7, 12, 40)}
+    names = [next(characters) + word + next(characters) for word in words for _ in range(4)]
+    learned = learn_dictionary(frame(spark, zip(names), "cat_name string"), Cleaning())
+    assert bag(learned) == Counter((word, 4, 4) for word in words)
 
 
 def test_the_planted_dictionary_is_recovered(spark, planted):
