@@ -26,17 +26,20 @@ def map_texts(
     returns: str,
     *others: Column | str,
     slice_bytes: int = SLICE_BYTES,
+    once: bool = False,
 ) -> Column:
     """A column made by ``compute`` from a few whole texts as bytes, and from the same rows of ``others``.
 
-    A null text is passed as an empty one.
+    A null text is passed as an empty one. Spark repeats a Python function within every further one that takes its
+    result; ``once`` forbids that, at the price of keeping later filters from moving ahead of it.
     """
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         slices = text_slices(columns[0], slice_bytes)
         return pa.concat_arrays([compute(texts, *(column[rows] for column in columns[1:])) for rows, texts in slices])
 
-    return F.arrow_udf(in_slices, returns)(text_bytes(text), *others)
+    function = F.arrow_udf(in_slices, returns)
+    return (function.asNondeterministic() if once else function)(text_bytes(text), *others)
 
 
 def text_bytes(text: Column | str) -> Column:

@@ -29,8 +29,8 @@ MAX_RANK_FILE_BYTES = 32 << 20
 
 _SLICE_BYTES = 4 << 20
 _SLICE_IDS = 1 << 20
-_REMEMBERED_PIECES = 1 << 19
-_REMEMBERED_PIECE_BYTES = 64
+_REMEMBERED_PIECES = 1 << 20
+_REMEMBERED_PIECE_BYTES = 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -115,16 +115,22 @@ class Tokenizer:
 
         The names of special tokens are ordinary text, and bytes that are not UTF-8 count as U+FFFD.
         """
-        vocabulary = self._vocabulary
-        return map_texts(text, lambda texts: vocabulary.value.encode(texts), "array<int>", slice_bytes=_SLICE_BYTES)
+        return map_texts(text, self.encode_batch, "array<int>", slice_bytes=_SLICE_BYTES, once=True)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for; null if it is null or holds a null or unknown id."""
-        vocabulary = self._vocabulary
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            slices = even_slices(lists.value_lengths().fill_null(0).to_numpy(), _SLICE_IDS)
-            return pa.concat_arrays([vocabulary.value.decode(lists[rows]) for rows in slices])
+            return self.decode_batch(lists)
 
         return decoded(ids)
+
+    def encode_batch(self, texts: list[bytes]) -> pa.Array:
+        """:meth:`encode` for code that runs in a task already."""
+        return self._vocabulary.value.encode(texts)
+
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """:meth:`decode` for code that runs in a task already."""
+        slices = even_slices(lists.value_lengths().fill_null(0).to_numpy(), _SLICE_IDS)
+        return pa.concat_arrays([self._vocabulary.value.decode(lists[rows]) for rows in slices])

@@ -97,17 +97,18 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = open_tokenizer(spark, tokenizer_dir)
 
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids], pa.string())
-
-    encoded = read_documents(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(ids: pa.Array) -> pa.Array:
+        packed, decoded = (own.values.to_numpy().astype("<u4") for own in ids), tokenizer.decode_batch(ids)
+        columns = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(own).hexdigest() for own in packed],
+            "decoded_sha256": [hashlib.sha256(own.as_buffer()).hexdigest() for own in decoded],
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    digested = read_documents(spark, data_dir).select("doc_id", digests(tokenizer.encode("text")).alias("digests"))
+    return digested.select("doc_id", "digests.*")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 35) -> DataFrame:
