@@ -39,7 +39,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("file_name").agg(
         F.min("arrived_at").alias("arrived_at"),
         F.count("*").alias("line_count"),
-        fingerprint("byte_offset", "exported_at", "line_text").alias("content"),
+        fingerprint("byte_offset", "line_text").alias("content"),
     )
     files = materialize(files)
     originals = files.groupBy("content").agg(F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("original"))

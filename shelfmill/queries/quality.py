@@ -35,7 +35,7 @@ def resent_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
 RESENT_DUMP_FILES_SQL = """
 WITH files AS (
     SELECT file_name, min(arrived_at) AS arrived_at, count(*) AS line_count,
-        list((byte_offset, exported_at, line_text) ORDER BY byte_offset) AS content
+        list((byte_offset, line_text) ORDER BY byte_offset) AS content
     FROM category_lines GROUP BY file_name
 )
 SELECT file_name, first(file_name) OVER (PARTITION BY content ORDER BY arrived_at, file_name) AS original, line_count
