@@ -96,7 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "plug_in" in options:
         options["segmenter"] = ExternalSegmenter(pkgutil.resolve_name(options.pop("plug_in")))
     result = options.pop("job")(spark, **options)
-    if isinstance(result, text_jobs.JobResult):
-        print(json.dumps(result.counters))
+    if isinstance(result, dict):
+        print(json.dumps(result))
     elif result is not None:
         result.show(truncate=False)

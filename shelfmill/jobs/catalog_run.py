@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.jobs import text_jobs
-from shelfmill.operators.segmentation import Segmenter
-from shelfmill.sources.text_files import read_counters
+from shelfmill.operators.segmentation import Segmenter, chosen_segmenter
+from shelfmill.sources.patterns import read_pattern_files
+from shelfmill.sources.text_files import read_counters, read_note
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,9 @@ def run_catalog_jobs(
 ) -> DataFrame:
     """Write each job's output to ``output/<job>`` and report ``(job, rows_read, accepted, rows_written)``.
 
-    A job's folder appears in one step together with its counters, so it is its own record of completion.
-    Calling this again with the same ``output`` runs only the jobs that have no folder yet.
+    A job's folder appears in one step together with its counters and options, so it is its own record of
+    completion. Calling this again with the same ``output`` runs only the jobs that have no folder yet. It is refused
+    if a finished job had other options, since the outputs would then not belong together.
     """
     cleaning = {"case_sensitive": case_sensitive, "pattern_files": pattern_files}
     cutting = {"segment": segment, "segmenter": segmenter, "strict": strict}
@@ -40,13 +42,19 @@ def run_catalog_jobs(
         "commodity_paths": partial(text_jobs.extract_commodity_paths, spark, commodities, strict=strict),
         "word_counts": partial(text_jobs.count_words, spark, texts, **cleaning),
     }
-    report = []
-    for name, job in jobs.items():
-        folder = f"{output}/{name}"
-        if counters := read_counters(spark, folder):
-            log.info("%s was finished by an earlier run", name)
-        else:
-            counters = job(folder, count_input=True).counters
-        report.append({"job": name, **counters})
+    options = {
+        "case_sensitive": case_sensitive,
+        "patterns": list(read_pattern_files(spark, pattern_files)),
+        "segmenter": str(chosen_segmenter(segment, segmenter)),
+        "strict": strict,
+    }
+    finished = {name: counters for name in jobs if (counters := read_counters(spark, f"{output}/{name}"))}
+    for name in finished:
+        if (earlier := read_note(spark, f"{output}/{name}")) != options:
+            raise ValueError(f"{output}/{name} was written with other options: {earlier}, not {options}")
+        log.info("%s was finished by an earlier run", name)
+    report = [
+        {"job": name, **(finished.get(name) or job(f"{output}/{name}", note=options))} for name, job in jobs.items()
+    ]
     table = pa.Table.from_pylist(report).select(["job", "rows_read", "accepted", "rows_written"])
     return spark.createDataFrame(table)

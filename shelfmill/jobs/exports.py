@@ -1,5 +1,7 @@
 """Handing results to other systems. Each export refuses a path that exists and returns what it wrote."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from shelfmill.plans.names import rank_tallies, stored_name_counts
 from shelfmill.sources.filesystem import FileSystem
 from shelfmill.sources.scratch import materialize, write_table
 from shelfmill.sources.sequence_files import read_sequence_files, write_count_pairs
-from shelfmill.sources.text_files import read_pairs, write_pairs
+from shelfmill.sources.text_files import read_pairs, text_output, write_pairs
 
 
 def export_name_counts(categories: DataFrame, output: str) -> DataFrame:
@@ -18,11 +20,11 @@ def export_name_counts(categories: DataFrame, output: str) -> DataFrame:
 
 def rank_tally_files(spark: SparkSession, source: str, output: str, single_file: bool = False) -> DataFrame:
     """Sum the name counts in SequenceFiles and write ``cnt TAB value`` lines in one order, rarest first."""
-    FileSystem(spark, output).refuse_existing(output)
-    ranking = rank_tallies(read_sequence_files(spark, source).selectExpr("key AS cat_name", "bigint(value) AS tally"))
-    layout = {"shards": 1} if single_file else {"total_order": True}
-    write_pairs(ranking, output, "cnt", "value", then_by=["line_no"], **layout)
-    return ranking
+    with text_output(spark, output) as sink:
+        tallies = read_sequence_files(spark, source).selectExpr("key AS cat_name", "bigint(value) AS tally")
+        ranking = rank_tallies(tallies)
+        sink.write_ranges(ranking, "cnt", "value", "line_no", single_file)
+    return ranking.select("line_no", "cnt", "value")
 
 
 def export_category_shards(categories: DataFrame, output: str, shards: int) -> DataFrame:
@@ -32,10 +34,12 @@ def export_category_shards(categories: DataFrame, output: str, shards: int) -> D
     return read_pairs(categories.sparkSession, output).selectExpr("shard", "bigint(key) AS shop_id", "value")
 
 
-def export_sorted_table(rows: DataFrame, output: str, key: str, shards: int | None = None) -> DataFrame:
+def export_sorted_table(
+    rows: DataFrame, output: str, key: str, shards: int | None = None, then_by: Sequence[str] = ()
+) -> DataFrame:
     """Write a Parquet table whose files are each sorted by ``key`` and share no key."""
     sharded = rows.repartition(key) if shards is None else rows.repartition(shards, key)
-    return write_table(sharded.sortWithinPartitions(key), output)
+    return write_table(sharded.sortWithinPartitions(key, *then_by), output)
 
 
 def export_lines(lines: DataFrame, output: str) -> DataFrame:

@@ -14,15 +14,13 @@ from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.documents import documents
 from shelfmill.plans.names import name_counts
 from shelfmill.plans.records import category_records, check_category_lines, commodity_records
-from shelfmill.sources.scratch import materialize
+from shelfmill.sources.scratch import materialize, scratch_scope
 from shelfmill.sources.store import Change, Store, Table
 
 _CATEGORY_KEY = ["shop_id", "cat_id"]
 _EXPORT_ORDER = ["exported_at", "file_name", "byte_offset"]
-_EXPORTED_CATEGORY = (
-    "cat_id bigint, parent_cat_id bigint, shop_id bigint, cat_name string, "
-    "exported_at timestamp, file_name string, byte_offset bigint"
-)
+_CATEGORY = "cat_id bigint, parent_cat_id bigint, shop_id bigint, cat_name string"
+_EXPORTED_CATEGORY = f"{_CATEGORY}, exported_at timestamp, file_name string, byte_offset bigint"
 
 
 def _sum_counts(rows: DataFrame) -> DataFrame:
@@ -35,11 +33,11 @@ CURRENT_PATHS = Table(
     "commodity_id bigint, path string, exported_at timestamp",
     lambda rows: last_by(rows, ["commodity_id"], ["exported_at", "path"]),
 )
-CATALOGUE = Table("catalogue", f"{_EXPORTED_CATEGORY}, outcome string")
+ORIGINAL = Table("original", _CATEGORY)
 LATEST_RECORDS = Table("latest_records", _EXPORTED_CATEGORY, lambda rows: last_by(rows, _CATEGORY_KEY, _EXPORT_ORDER))
 DOCUMENTS = Table(
     "documents",
-    "shop_id bigint, part_no int, words string, refreshed boolean, version bigint",
+    "shop_id bigint, part_no int, parts int, words string, refreshed boolean, version bigint",
     lambda rows: newest_version(rows, "shop_id"),
 )
 
@@ -69,26 +67,33 @@ def upsert_commodity_paths(store: Store, records: DataFrame) -> None:
 
 
 def upsert_categories(store: Store, lines: DataFrame, original: DataFrame) -> None:
-    """Apply dumps to ``CATALOGUE``, which starts as ``original``. Rejected lines go to quarantine.
+    """Apply dumps to the catalogue, which starts as ``original``. Rejected lines go to quarantine.
 
-    A category's latest record replaces all its rows. ``outcome`` compares a row with the original catalogue,
-    and the record's origin stays with it so that a late file cannot undo a newer one.
+    The original is stored once. After that a merge writes only the winners of its own dumps, each with its origin so
+    that a late file cannot undo a newer one, and :func:`read_catalogue` lays them over the original.
     """
     change = store.begin()
     new = claim_new_files(change, lines)
-    if CATALOGUE in change:
-        if new is None:
-            return
-        catalogue = change.read(CATALOGUE)
-    else:
-        catalogue = original.withColumns({**dict.fromkeys(_EXPORT_ORDER, F.lit(None)), "outcome": F.lit("kept")})
+    if ORIGINAL not in change:
+        change.append(ORIGINAL, original)
+    elif new is None:
+        return
     if new is not None:
         change.append(CATEGORY_QUARANTINE, check_category_lines(new).where("reject_reason IS NOT NULL"))
-        catalogue = _merged(CATALOGUE.conform(catalogue), LATEST_RECORDS.conform(category_records(new)))
-    change.replace(CATALOGUE, catalogue)
+        change.append(LATEST_RECORDS, category_records(new))
     change.commit()
 
 
+def read_catalogue(store: Store) -> DataFrame:
+    """The merged catalogue. A category's latest record replaces all its original rows, as ``outcome`` tells."""
+    snapshot = store.snapshot()
+    original, latest = snapshot.read(ORIGINAL), ORIGINAL.conform(snapshot.read(LATEST_RECORDS))
+    kept = skew_join(original, latest.select(_CATEGORY_KEY), _CATEGORY_KEY, "anti").withColumn("outcome", F.lit("kept"))
+    known = original.select(_CATEGORY_KEY).distinct().withColumn("outcome", F.lit("updated"))
+    changed = latest.join(known, _CATEGORY_KEY, "left").fillna({"outcome": "inserted"})
+    return kept.unionByName(changed).select(*ORIGINAL.columns, "outcome")
+
+
 def start_documents(store: Store, categories: DataFrame, cleaning: Cleaning, segmenter: Segmenter) -> None:
     """Fill ``DOCUMENTS`` from the stored catalogue, unless it has been filled."""
     change = store.begin()
@@ -112,25 +117,9 @@ def refresh_documents(
     _put_documents(change, cleaning.phrases(names, segmenter), refreshed=True)
 
 
-def _merged(catalogue: DataFrame, records: DataFrame) -> DataFrame:
-    """The catalogue after the records.
-
-    Its rows compete with the records in one aggregation, which also notes whether a category is original.
-    """
-    contenders = catalogue.unionByName(records.withColumn("outcome", F.lit("inserted")))
-    dumped = F.when(F.col("exported_at").isNotNull(), F.struct(*_EXPORT_ORDER, "parent_cat_id", "cat_name"))
-    winners = materialize(
-        contenders.groupBy(_CATEGORY_KEY)
-        .agg(F.max(dumped).alias("latest"), F.expr("any(outcome != 'inserted')").alias("original"))
-        .where("latest IS NOT NULL")
-        .selectExpr(*_CATEGORY_KEY, "latest.*", "if(original, 'updated', 'inserted') AS outcome")
-    )
-    kept = skew_join(catalogue.where("outcome = 'kept'"), winners.select(_CATEGORY_KEY), _CATEGORY_KEY, "anti")
-    return kept.unionByName(winners)
-
-
 def _put_documents(change: Change, phrases: DataFrame, refreshed: bool) -> None:
     marks = {"refreshed": F.lit(refreshed), "version": F.lit(change.version)}
-    built = documents(materialize(phrases.select("shop_id", "phrase")))
-    change.append(DOCUMENTS, built.withColumns(marks), folded=True)
+    with scratch_scope(phrases.sparkSession):
+        built = documents(materialize(phrases.select("shop_id", "phrase")))
+        change.append(DOCUMENTS, built.withColumns(marks), folded=True)
     change.commit()

@@ -1,35 +1,30 @@
 """The four core jobs, from input files to sorted text output.
 
-Each refuses an output path that exists, shows its output only when it is complete, and counts what it
-``accepted`` and the ``rows_written``. With ``count_input`` it also counts the ``rows_read``, which takes one
-more scan. A value beyond ``spark.shelfmill.maxValueBytes`` continues on further lines under the same key.
+Each refuses an output path that exists, shows its output only when it is complete, and leaves no intermediate
+data behind. It reads its input once, writes one line per key however large, and returns its counters: the
+``rows_read``, what it ``accepted`` and the ``rows_written``. They are stored with the output, as is a ``note``.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.operators.segmentation import Segmenter, chosen_segmenter
 from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.commodities import paths_by_commodity
 from shelfmill.plans.documents import documents, line_phrases
-from shelfmill.plans.names import name_counts
-from shelfmill.plans.words import text_word_counts
+from shelfmill.plans.names import tally_lines
+from shelfmill.plans.records import record_paths
+from shelfmill.plans.words import tally_words
 from shelfmill.sources.filesystem import FileSystem
 from shelfmill.sources.patterns import read_pattern_files
-from shelfmill.sources.scratch import materialize
+from shelfmill.sources.scratch import materialize_measured, scratch_scope, write_table
 from shelfmill.sources.sequence_files import read_sequence_files
-from shelfmill.sources.text_files import read_lines, write_pairs
+from shelfmill.sources.text_files import read_lines, text_output
 
-
-@dataclass(frozen=True)
-class JobResult:
-    """A job's counters, and the plan of what it wrote, which runs again when it is used."""
-
-    counters: dict[str, int]
-    rows: DataFrame
+log = logging.getLogger(__name__)
 
 
 def rank_names(
@@ -40,15 +35,17 @@ def rank_names(
     case_sensitive: bool = True,
     pattern_files: Sequence[str] = (),
     single_file: bool = True,
-    count_input: bool = False,
-) -> JobResult:
+    note: Mapping | None = None,
+) -> dict[str, int]:
     """Write ``cnt TAB value`` for every category name in the dump files, rarest first."""
-    lines = read_lines(spark, source)
-    counts = name_counts(lines, Cleaning(read_pattern_files(spark, pattern_files), case_sensitive))
-    wanted = _counters("cnt", lines, count_input)
+    cleaning = Cleaning(read_pattern_files(spark, pattern_files), case_sensitive)
+    named = F.col("value").isNotNull()
+    counters = {"rows_read": F.sum("cnt"), "accepted": F.sum(F.when(named, F.col("cnt")))}
     layout = {"shards": 1} if single_file else {"total_order": True}
-    counters = write_pairs(counts, output, "cnt", "value", then_by=["value"], counters=wanted, **layout)
-    return JobResult(counters, counts.select("cnt", "value"))
+    with text_output(spark, output, note) as sink:
+        counts = tally_lines(read_lines(spark, source), cleaning)
+        sink.write_pairs(counts, "cnt", "value", then_by=["value"], only=named, counters=counters, **layout)
+    return sink.counters
 
 
 def build_shop_documents(
@@ -62,20 +59,23 @@ def build_shop_documents(
     segmenter: Segmenter | None = None,
     strict: bool = False,
     shards: int | None = 3,
-    count_input: bool = False,
-) -> JobResult:
+    note: Mapping | None = None,
+) -> dict[str, int]:
     """Write ``shop_id TAB words`` for every shop in the dump files.
 
-    Names are cut by ``segmenter``, by script if there is none, or at white space if ``segment`` is off.
-    ``strict`` fails the job on a bad shop id. ``shards=None`` lets Spark pick the files, which saves a shuffle.
+    Names are cut by ``segmenter``, by script if there is none, or at white space if ``segment`` is off. Those it
+    fails on stay whole and are counted as ``uncut``. ``strict`` fails the job on a bad shop id. ``shards=None`` lets
+    Spark pick the files, which saves a shuffle.
     """
-    FileSystem(spark, output).refuse_existing(output)
-    lines = read_lines(spark, source)
     cleaning = Cleaning(read_pattern_files(spark, pattern_files), case_sensitive)
-    rows = documents(materialize(line_phrases(lines, cleaning, chosen_segmenter(segment, segmenter), strict)))
-    wanted = _counters("row_count", lines, count_input)
-    counters = write_pairs(rows, output, "shop_id", "words", then_by=["part_no"], shards=shards, counters=wanted)
-    return JobResult(counters, rows.select("shop_id", "words"))
+    with text_output(spark, output, note) as sink, scratch_scope(spark):
+        phrases = line_phrases(read_lines(spark, source), cleaning, chosen_segmenter(segment, segmenter), strict)
+        stored, counted = _stored(phrases, "shop_id", uncut=F.count("failed_text"))
+        sink.add(counted)
+        sink.write_pieces(documents(stored), "shop_id", "words", shards)
+    if counted["uncut"]:
+        log.warning("the segmenter failed on %(uncut)d of %(accepted)d names", counted)
+    return sink.counters
 
 
 def extract_commodity_paths(
@@ -85,18 +85,24 @@ def extract_commodity_paths(
     *,
     strict: bool = False,
     shards: int | None = None,
-    count_input: bool = False,
-) -> JobResult:
+    table: str | None = None,
+    note: Mapping | None = None,
+) -> dict[str, int]:
     """Write ``commodity_id TAB paths`` for every commodity in SequenceFiles of wide records.
 
-    ``strict`` fails the job on a bad id or a short record.
+    ``strict`` fails the job on a bad id or a short record. A text file cannot keep a line break within a path; give
+    a ``table`` to have the unchanged pieces written there as Parquet too.
     """
-    FileSystem(spark, output).refuse_existing(output)
-    records = read_sequence_files(spark, source).select(F.col("value").alias("record_text"))
-    rows = paths_by_commodity(records, strict)
-    wanted = _counters("row_count", records, count_input)
-    counters = write_pairs(rows, output, "commodity_id", "paths", then_by=["part_no"], shards=shards, counters=wanted)
-    return JobResult(counters, rows.select("commodity_id", "paths"))
+    with text_output(spark, output, note) as sink, scratch_scope(spark):
+        records = read_sequence_files(spark, source).select(F.col("value").alias("record_text"))
+        stored, counted = _stored(record_paths(records, strict), "commodity_id")
+        sink.add(counted)
+        if table is None:
+            sink.write_pieces(paths_by_commodity(stored), "commodity_id", "paths", shards)
+        else:
+            with FileSystem(spark, table).publish(table) as draft:
+                sink.write_pieces(write_table(paths_by_commodity(stored), draft), "commodity_id", "paths", shards)
+    return sink.counters
 
 
 def count_words(
@@ -107,15 +113,18 @@ def count_words(
     case_sensitive: bool = True,
     pattern_files: Sequence[str] = (),
     shards: int | None = None,
-    count_input: bool = False,
-) -> JobResult:
+    note: Mapping | None = None,
+) -> dict[str, int]:
     """Write ``word TAB cnt`` for every white-space-separated word in text files. It accepts words, not lines."""
-    lines = read_lines(spark, source)
-    counts = text_word_counts(lines, Cleaning(read_pattern_files(spark, pattern_files), case_sensitive))
-    wanted = _counters("cnt", lines, count_input)
-    return JobResult(write_pairs(counts, output, "word", "cnt", shards=shards, counters=wanted), counts)
+    cleaning = Cleaning(read_pattern_files(spark, pattern_files), case_sensitive)
+    is_word = F.col("word").isNotNull()
+    counters = {"rows_read": F.sum(F.when(~is_word, F.col("cnt"))), "accepted": F.sum(F.when(is_word, F.col("cnt")))}
+    with text_output(spark, output, note) as sink:
+        counts = tally_words(read_lines(spark, source), cleaning)
+        sink.write_pairs(counts, "word", "cnt", shards=shards, only=is_word, counters=counters)
+    return sink.counters
 
 
-def _counters(accepted: str, source: DataFrame, count_input: bool) -> dict[str, Column]:
-    read = {"rows_read": F.lit(source.count())} if count_input else {}
-    return {**read, "accepted": F.sum(accepted)}
+def _stored(rows: DataFrame, key: str, **more) -> tuple[DataFrame, dict[str, int]]:
+    """Store parsed rows, of which the rejected ones have a null ``key``, and count them on the way."""
+    return materialize_measured(rows, rows_read=F.count("*"), accepted=F.count(key), **more)

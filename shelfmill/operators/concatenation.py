@@ -1,10 +1,9 @@
-"""Ordered concatenation of each key's values.
+"""Ordered concatenation of each key's values, in pieces of bounded size.
 
-Ordinary keys take one aggregation. The values of a hot key are range-partitioned, so that many tasks each sort
-and pack a consecutive piece, and only the finished pieces are put end to end.
-
-The result has one row per key, with ``part_no`` 0, as long as the value fits ``spark.shelfmill.maxValueBytes``.
-Spark cannot hold a value of 2 GiB, so a larger one continues in parts 1, 2 and so on. Nothing is cut off.
+*Pieces* are rows ``(key, part_no, parts, ...)``. An ordinary key takes one aggregation and is one piece. The values
+of a key beyond ``spark.shelfmill.pieceBytes`` are range-partitioned, so that many tasks each sort and pack a few
+consecutive pieces. Files and stored tables are written from the pieces, so no task ever holds such a key's value.
+Only :func:`join_pieces` does, for callers that need it in one row.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,31 +11,38 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfmill.functions.text import join_words
-from shelfmill.operators.skew import MAX_HOT_KEYS, hot_keys, is_among
-from shelfmill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, VALUE_BYTES
+from shelfmill.operators.skew import MAX_HOT_KEYS, heavy_keys, is_among
+from shelfmill.settings import PIECE_BYTES, SHUFFLE_PARTITIONS, VALUE_BYTES
 from shelfmill.sources.scratch import materialize
 
-# Pieces are sized by rows, allowing this much for each, so that they stay well below the limit on values.
-_BYTES_PER_ROW = 256
+# A task sorts a range of about this many pieces, unless that leaves shuffle partitions unused.
+_PIECES_PER_RANGE = 16
 
 
 class _Packing(NamedTuple):
     pack: Callable[[Column], Column]  # from an array of items to a value
     splice: Callable[[Column], Column]  # from an array of values to a value
-    size: Callable[[str], Column]  # a value's bytes
+    item_bytes: Callable[[str], Column]
+    value_bytes: Callable[[str], Column]
+
+
+def _text_bytes(text: str) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)) + 1
 
 
-_TEXT = _Packing(join_words, lambda pieces: join_words(F.array_remove(pieces, "")), F.octet_length)
-_NUMBERS = _Packing(lambda items: items, F.flatten, lambda value: 8 * F.size(value))
+_TEXT = _Packing(join_words, join_words, _text_bytes, _text_bytes)
+_NUMBERS = _Packing(lambda items: items, F.flatten, lambda item: F.lit(8), lambda value: 8 * F.size(value))
 
 
 def concatenate(rows: DataFrame, key: str, value: str, order: Sequence[str] = ()) -> DataFrame:
     """Join each key's non-empty strings by single spaces, sorted by ``order`` and then by themselves.
 
-    Returns ``(key, part_no, row_count, item_count, value)``, where only ``row_count`` includes the null and
-    empty strings. ``rows`` is read several times, so it should be stored or cheap to compute.
+    Returns pieces ``(key, part_no, parts, row_count, item_count, value)``, where only ``row_count`` includes the
+    null and empty strings. A key's pieces are themselves to be joined by spaces, and only a sole one can be empty.
+    ``rows`` is read several times, so it should be stored or cheap to compute.
     """
     return _gather(rows.withColumn(value, F.nullif(F.col(value), F.lit(""))), key, value, order, _TEXT)
 
@@ -46,53 +52,79 @@ def collect_sorted(rows: DataFrame, key: str, value: str) -> DataFrame:
     return _gather(rows, key, value, (), _NUMBERS)
 
 
-def _gather(rows: DataFrame, key: str, value: str, order: Sequence[str], packing: _Packing) -> DataFrame:
-    def packed(some: DataFrame, part_no: Column) -> DataFrame:
-        return (
-            some.withColumn("part_no", part_no)
-            .groupBy(key, "part_no")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count(value).alias("item_count"),
-                packing.pack(_sorted_values(value, order)).alias(value),
-            )
+def join_pieces(pieces: DataFrame, key: str, value: str, counts: Sequence[str] = ()) -> DataFrame:
+    """One row per key, with its whole ``value`` and its ``counts`` summed. Other columns must agree among its pieces.
+
+    A value beyond ``spark.shelfmill.maxValueBytes`` is never cut or split. It is an error that names the key.
+    """
+    packing = _TEXT if isinstance(pieces.schema[value].dataType, StringType) else _NUMBERS
+    single, split = pieces.where("parts = 1").drop("part_no", "parts"), pieces.where("parts > 1")
+    largest = split.groupBy(key).agg(F.sum(packing.value_bytes(value)).alias("size")).orderBy(F.desc("size")).first()
+    if largest is None:
+        return single
+    if largest["size"] > VALUE_BYTES.of(pieces.sparkSession):
+        folders = sorted({path.rpartition("/")[0] for path in split.inputFiles()})
+        raise ValueError(
+            f"the {value} of {key} {largest[key]!r} take {largest['size']} bytes, more than {VALUE_BYTES.key} allows"
+            f" in one row; use its pieces in the order of part_no instead, which come from {', '.join(folders)}"
         )
+    joined = split.groupBy(*single.drop(value, *counts).columns).agg(
+        packing.splice(_sorted_values(value, ["part_no"])).alias(value), *(F.sum(name).alias(name) for name in counts)
+    )
+    return single.unionByName(joined)
+
 
-    rows = rows.select(key, *order, value)
-    hot = hot_keys(rows, [key])
+def _gather(rows: DataFrame, key: str, value: str, order: Sequence[str], packing: _Packing) -> DataFrame:
+    contents = [
+        F.count("*").alias("row_count"),
+        F.count(value).alias("item_count"),
+        packing.pack(_sorted_values(value, order)).alias(value),
+    ]
+
+    def unsplit(some: DataFrame) -> DataFrame:
+        packed = some.groupBy(key).agg(*contents)
+        return packed.selectExpr(key, "0 AS part_no", "1 AS parts", "row_count", "item_count", value)
+
+    rows, size = rows.select(key, *order, value), packing.item_bytes(value)
+    limit = PIECE_BYTES.of(rows.sparkSession)
+    hot = heavy_keys(rows, [key], size, limit)
     if not hot:
-        return packed(rows, F.lit(0))
+        return unsplit(rows)
 
-    spark = rows.sparkSession
-    piece_rows = max(1, VALUE_BYTES.of(spark) // _BYTES_PER_ROW)
-    if len(hot) >= MAX_HOT_KEYS and min(hot.values()) > piece_rows:
-        # Keys that did not make the list may be too large for one task as well, so all count as hot.
-        is_hot, hot_rows = F.lit(True), rows.count()
+    if len(hot) >= MAX_HOT_KEYS:
+        # Keys that did not make the list may be too large for one piece as well, so all count as hot.
+        is_hot, hot_bytes = F.lit(True), rows.agg(F.sum(size)).first()[0]
     else:
-        is_hot, hot_rows = is_among([key], hot), sum(hot.values())
-    ranges = min(2 * hot_rows // HOT_KEY_ROWS.of(spark), max(SHUFFLE_PARTITIONS.of(spark), hot_rows // piece_rows))
+        is_hot, hot_bytes = is_among([key], hot), sum(hot.values())
+    wanted = hot_bytes // limit + 1
+    ranges = min(wanted, max(SHUFFLE_PARTITIONS.of(rows.sparkSession), wanted // _PIECES_PER_RANGE))
     # The input partition breaks ties, so that copies of one value are divided as well.
-    ranged = rows.where(is_hot).withColumn("_origin", F.spark_partition_id())
-    pieces = packed(ranged.repartitionByRange(ranges, key, *order, value, "_origin"), F.spark_partition_id())
-    return packed(rows.where(~is_hot), F.lit(0)).union(_spliced(materialize(pieces), key, value, packing))
-
-
-def _spliced(pieces: DataFrame, key: str, value: str, packing: _Packing) -> DataFrame:
-    """Put each key's consecutive pieces together, in as few parts as the size limit allows."""
-    pieces = pieces.withColumnRenamed("part_no", "piece_no").withColumn("piece", F.struct(key, "piece_no"))
-    sizes = pieces.select("piece", key, "piece_no", packing.size(value).alias("size"))
-    offset = F.sum("size").over(Window.partitionBy(key).orderBy("piece_no")) - F.col("size")
-    stretches = sizes.withColumn("stretch", F.floor(offset / VALUE_BYTES.of(pieces.sparkSession)))
-    part_no = F.dense_rank().over(Window.partitionBy(key).orderBy("stretch")) - 1
-    return (
-        pieces.join(stretches.select("piece", part_no.alias("part_no")), "piece")
-        .groupBy(key, "part_no")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("item_count").alias("item_count"),
-            packing.splice(_sorted_values(value, ["piece_no"])).alias(value),
-        )
+    ranged = (
+        rows.where(is_hot)
+        .withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(ranges, key, *order, value, "_origin")
+        .withColumn("_range", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(key, "_range").orderBy(*order, value).rowsBetween(Window.unboundedPreceding, 0)
+    chunked = ranged.withColumn("_chunk", F.floor((F.sum(size).over(earlier) - size) / limit))
+    pieces = _numbered(materialize(chunked.groupBy(key, "_range", "_chunk").agg(*contents)), key, value)
+    return unsplit(rows.where(~is_hot)).union(materialize(pieces))
+
+
+def _numbered(chunks: DataFrame, key: str, value: str) -> DataFrame:
+    """Number each key's chunks by their counts alone. One without items only adds its rows to a neighbour."""
+    chunks = chunks.withColumn("_place", F.struct(key, "_range", "_chunk"))
+    own, filled = Window.partitionBy(key), F.count_if(F.col("item_count") > 0)
+    numbers = {
+        "part_no": F.greatest(filled.over(own.orderBy("_range", "_chunk")) - 1, F.lit(0)).cast("int"),
+        "parts": F.greatest(filled.over(own), F.lit(1)).cast("int"),
+    }
+    layout = chunks.withColumns(numbers).groupBy(key, *numbers).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("item_count").alias("item_count"),
+        F.max_by("_place", "item_count").alias("_place"),
     )
+    return layout.join(chunks.select("_place", value), "_place").drop("_place")
 
 
 def _sorted_values(value: str, order: Sequence[str]) -> Column:

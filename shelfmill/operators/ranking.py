@@ -56,10 +56,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in a total order. Ranges are sorted in parallel and only their sizes meet."""
+    return number_ranges(rows, order, name).drop("range_no", "range_part")
+
+
+def number_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """:func:`number_rows`, with ``range_no`` and ``range_part``. These ascend too, and one task holds each part."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[range_no]
-    return placed.withColumn(name, start + F.col(name).bitwiseAND(2**_POSITION_BITS - 1))
+    number = start + F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
+    return placed.withColumns({name: number, "range_no": range_no, "range_part": F.col("_metadata.file_block_start")})

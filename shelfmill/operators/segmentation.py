@@ -29,6 +29,9 @@ class Segmenter(Protocol):
     def segment(self, rows: DataFrame, text: Column) -> DataFrame:
         """``rows`` with the ``phrase`` of ``text``."""
 
+    def __str__(self) -> str:
+        """What it cuts by, worded alike in every run that cuts alike."""
+
 
 class WhitespaceSegmenter:
     """Segmentation switched off: words are what white space separates."""
@@ -36,6 +39,9 @@ class WhitespaceSegmenter:
     def segment(self, rows: DataFrame, text: Column) -> DataFrame:
         return rows.withColumn("phrase", join_words(spaced_words(text)))
 
+    def __str__(self) -> str:
+        return "white space"
+
 
 class ScriptSegmenter:
     """Words are runs of Han characters and runs of other letters, marks and numbers."""
@@ -43,6 +49,9 @@ class ScriptSegmenter:
     def segment(self, rows: DataFrame, text: Column) -> DataFrame:
         return rows.withColumn("phrase", join_words(script_runs(text)))
 
+    def __str__(self) -> str:
+        return "script runs"
+
 
 class DictionarySegmenter:
     """Like :class:`ScriptSegmenter`, with Han runs cut by forward maximum matching against a ``word`` table.
@@ -78,6 +87,10 @@ class DictionarySegmenter:
         equipped = skew_join(texts, self._entries_within(texts), ["_text"], "left")
         return equipped.select(*rows.columns, cut_with_own_entries("_marked", "_entries").alias("phrase"))
 
+    def __str__(self) -> str:
+        digest = self._entries.distinct().agg(F.hex(F.bit_xor(F.xxhash64("word")))).first()[0]
+        return f"dictionary {digest}"
+
     def leftovers(self) -> Segmenter:
         """A segmenter whose words are the stretches of Han text that no entry of this one covers."""
         other = copy(self)
@@ -104,7 +117,7 @@ class ExternalSegmenter:
 
     ``factory`` is called once per task and returns a function from a non-empty text to its words; if that has
     a ``close`` method, it is called when the task ends. A factory that raises fails the job. A text for which
-    the function raises or returns None is only split at white space, and marked in a column ``uncut``.
+    the function raises or returns None is only split at white space, and repeated in ``failed_text``.
     """
 
     factory: SegmenterFactory
@@ -122,8 +135,12 @@ class ExternalSegmenter:
                 if hasattr(library, "close"):
                     library.close()
 
-        tried = rows.withColumn("_cut", cut_texts(text)).withColumn("uncut", F.col("_cut").isNull())
-        return WhitespaceSegmenter().segment(tried, F.coalesce("_cut", text)).drop("_cut")
+        tried = rows.withColumn("_cut", cut_texts(text)).withColumn("failed_text", F.when(F.isnull("_cut"), text))
+        return WhitespaceSegmenter().segment(tried, F.coalesce("_cut", "failed_text")).drop("_cut")
+
+    def __str__(self) -> str:
+        named = self.factory if hasattr(self.factory, "__qualname__") else type(self.factory)
+        return f"plug-in {named.__module__}:{named.__qualname__}"
 
 
 def chosen_segmenter(segment: bool, segmenter: Segmenter | None) -> Segmenter:

@@ -39,6 +39,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
     return {key: int(count / fraction) for key, count in heaviest}
 
 
+def heavy_keys(rows: DataFrame, keys: Sequence[Column | str], size: Column, limit: int) -> dict[int, int]:
+    """Like :func:`hot_keys`, for keys whose rows' ``size`` adds up to more than ``limit``. Rows are drawn by size."""
+    step = max(1, limit // _SAMPLED_ROWS_PER_HOT_KEY)
+    drawn = rows.where(F.rand(0) * step < size)
+    sizes = drawn.groupBy(F.xxhash64(*keys)).agg(F.sum(F.greatest(size, F.lit(step))).alias("size"))
+    return dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HOT_KEYS))
+
+
 def is_among(keys: Sequence[Column | str], hashes: Iterable[int]) -> Column:
     """Whether a row's key is one of those that :func:`hot_keys` returned."""
     return F.xxhash64(*keys).isin(list(hashes))

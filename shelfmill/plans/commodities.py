@@ -5,18 +5,30 @@ from pyspark.sql import functions as F
 
 from shelfmill.operators.concatenation import concatenate
 from shelfmill.operators.ranking import count_by, most_frequent
-from shelfmill.operators.skew import spread
-from shelfmill.plans.records import COMMODITY_SEPARATOR, commodity_records
+from shelfmill.operators.skew import skew_join, spread
+from shelfmill.plans.records import COMMODITY_SEPARATOR, FILING_LAYOUT, commodity_records
 from shelfmill.sources.scratch import materialize
 
 _LEVELS = ("level_1", "level_2", "level_3")
 
 
-def paths_by_commodity(records: DataFrame, strict: bool = False) -> DataFrame:
-    """``(commodity_id, part_no, row_count, paths)``: all paths of a commodity, sorted and joined by spaces."""
-    paths = materialize(commodity_records(records, strict).select("commodity_id", "path"))
-    joined = concatenate(paths, "commodity_id", "path")
-    return joined.select("commodity_id", "part_no", "row_count", F.col("path").alias("paths"))
+def paths_by_commodity(paths: DataFrame) -> DataFrame:
+    """Pieces ``(commodity_id, part_no, parts, paths)``: the stored ``paths`` of a commodity, sorted and joined."""
+    joined = concatenate(paths.where("commodity_id IS NOT NULL"), "commodity_id", "path")
+    return joined.selectExpr("commodity_id", "part_no", "parts", "path AS paths")
+
+
+def usual_paths(names: DataFrame, records: DataFrame) -> DataFrame:
+    """For each ``clean_name``, the commodities filed under it and the path that most of them have."""
+    category = list(FILING_LAYOUT)
+    filings = commodity_records(records, FILING_LAYOUT).select(*category, "commodity_id", "path").dropna().distinct()
+    named = materialize(names.select(*category, "clean_name").distinct())
+    filed = materialize(skew_join(materialize(filings), named, category).drop(*category).distinct())
+    totals = filed.groupBy("clean_name").agg(F.count_distinct("commodity_id").alias("commodities"))
+    leaders = count_by(filed, "clean_name", "path").groupBy("clean_name").agg(
+        most_frequent("path", "cnt").alias("usual_path"), F.max("cnt").alias("path_commodities")
+    )
+    return totals.join(leaders, "clean_name")
 
 
 def path_rollup(records: DataFrame) -> DataFrame:

@@ -6,40 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.text import trim_controls
-from shelfmill.operators.concatenation import concatenate
+from shelfmill.operators.concatenation import concatenate, join_pieces
 from shelfmill.operators.ranking import count_by
 from shelfmill.operators.segmentation import ExternalSegmenter, Segmenter
 from shelfmill.plans.cleaning import Cleaning
-from shelfmill.plans.records import shop_lines
+from shelfmill.plans.records import shop_names
 from shelfmill.sources.scratch import materialize
 
 
 def line_phrases(lines: DataFrame, cleaning: Cleaning, segmenter: Segmenter, strict: bool = False) -> DataFrame:
-    """``(shop_id, phrase)`` for every dumped line that names a shop."""
-    named = shop_lines(lines, strict).select("shop_id", "cat_name")
-    return cleaning.phrases(named, segmenter).drop("cat_name")
+    """``(shop_id, phrase, failed_text)`` for every dumped line. The shop is null where the line is dropped."""
+    named = shop_names(lines, strict).withColumn("failed_text", F.lit(None).cast("string"))
+    return cleaning.phrases(named, segmenter).select("shop_id", "phrase", "failed_text")
 
 
 def documents(phrases: DataFrame) -> DataFrame:
-    """``(shop_id, part_no, row_count, words)``: each shop's phrases, sorted and joined by spaces.
+    """Pieces ``(shop_id, part_no, parts, row_count, words)``: each shop's phrases, sorted and joined by spaces.
 
     Sorting makes a document independent of how the input was divided. A shop without words keeps its row.
-    Only a document too large for one value has more than one part. ``phrases`` should be stored.
+    ``phrases`` should be stored.
     """
     joined = concatenate(phrases.where("shop_id IS NOT NULL"), "shop_id", "phrase")
-    return joined.select("shop_id", "part_no", "row_count", F.col("phrase").alias("words"))
+    return joined.selectExpr("shop_id", "part_no", "parts", "row_count", "phrase AS words")
+
+
+def whole_documents(pieces: DataFrame) -> DataFrame:
+    """One row per shop, with all its ``words``."""
+    return join_pieces(pieces.drop("row_count"), "shop_id", "words")
 
 
 def external_documents(lines: DataFrame, cleaning: Cleaning, segmenter: ExternalSegmenter) -> DataFrame:
     """``(shop_id, words, line_count, uncut_lines)``: documents, and how often the user's segmenter failed."""
     phrases = materialize(line_phrases(lines, cleaning, segmenter))
-    failures = count_by(phrases.where("uncut"), "shop_id")
-    joined = documents(phrases).join(failures, "shop_id", "left")
+    failures = count_by(phrases.where("failed_text IS NOT NULL"), "shop_id")
+    joined = join_pieces(documents(phrases), "shop_id", "words", ["row_count"]).join(failures, "shop_id", "left")
     return joined.selectExpr("shop_id", "words", "row_count AS line_count", "coalesce(cnt, 0) AS uncut_lines")
 
 
 def category_lists(categories: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``(shop_id, name_count, names)``: each shop's trimmed names in the given order of columns."""
+    """Pieces ``(shop_id, part_no, parts, name_count, names)``: each shop's trimmed names in the given order."""
     named = categories.where("shop_id IS NOT NULL").withColumn("names", trim_controls("cat_name"))
     lists = concatenate(named, "shop_id", "names", order)
-    return lists.select("shop_id", F.col("item_count").alias("name_count"), "names")
+    return lists.selectExpr("shop_id", "part_no", "parts", "item_count AS name_count", "names")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.dates import utc_date
 from shelfmill.functions.text import trim_controls
-from shelfmill.operators.ranking import count_by, last_by, number_rows, top_per_group, top_rows
+from shelfmill.operators.ranking import count_by, last_by, number_ranges, top_per_group, top_rows
 from shelfmill.operators.skew import skew_join
 from shelfmill.plans.cleaning import NO_CLEANING, Cleaning
-from shelfmill.plans.records import accepted_lines, category_records
+from shelfmill.plans.records import CATEGORY_FIELDS, accepted_lines, category_records, parse_category_lines
 from shelfmill.sources.scratch import materialize
 
 
@@ -17,6 +17,12 @@ def name_counts(lines: DataFrame, cleaning: Cleaning = NO_CLEANING) -> DataFrame
     return count_by(accepted_lines(cleaning.lines(lines)), F.col("cat_name").alias("value"))
 
 
+def tally_lines(lines: DataFrame, cleaning: Cleaning) -> DataFrame:
+    """:func:`name_counts`, with the dropped lines counted under a null ``value``."""
+    name = F.when(F.col("field_count") == CATEGORY_FIELDS, F.col("cat_name"))
+    return count_by(parse_category_lines(cleaning.lines(lines)), name.alias("value"))
+
+
 def stored_name_counts(categories: DataFrame) -> DataFrame:
     """``(value, cnt)``: the number of catalogue rows with each trimmed name."""
     return count_by(categories.where("cat_name IS NOT NULL"), trim_controls("cat_name").alias("value"))
@@ -30,7 +36,7 @@ def top_names(counts: DataFrame, n: int) -> DataFrame:
 def rank_tallies(tallies: DataFrame) -> DataFrame:
     """Sum ``(cat_name, tally)`` pairs and give every name its ``line_no`` in the ranking, rarest first."""
     sums = tallies.dropna().groupBy(F.col("cat_name").alias("value")).agg(F.sum("tally").alias("cnt"))
-    return number_rows(sums, ["cnt", "value"], "line_no").select("line_no", "cnt", "value")
+    return number_ranges(sums, ["cnt", "value"], "line_no")
 
 
 def frequency_coverage(counts: DataFrame) -> DataFrame:

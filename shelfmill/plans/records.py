@@ -1,5 +1,7 @@
 """The two raw record layouts, parsed and checked."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ COMMODITY_SEPARATOR = "\x01"
 PATH_FIELDS = range(60, 65)
 COMMODITY_LAYOUT = {"commodity_id": (0, "bigint"), **{f"field_{number}": (number, "string") for number in PATH_FIELDS}}
 
+# Where a commodity record names the category that it is filed under.
+FILING_LAYOUT = {"shop_id": (1, "bigint"), "cat_id": (2, "bigint")}
+
 
 def is_accepted(line: Column) -> Column:
     """Whether a category line has exactly four fields, which is all that the name counts ask of it."""
@@ -39,12 +44,21 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return parse_category_lines(lines).where(F.col("field_count") == CATEGORY_FIELDS)
 
 
-def shop_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """The accepted lines with a good shop id. With ``strict``, a bad one fails the job."""
-    accepted, good = F.col("field_count") == CATEGORY_FIELDS, F.col("shop_id").isNotNull()
+def shop_lines(lines: DataFrame) -> DataFrame:
+    """The accepted lines with a good shop id."""
+    return accepted_lines(lines).where("shop_id IS NOT NULL")
+
+
+def shop_names(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """``(shop_id, cat_name)`` for every line, both null unless it is one of the :func:`shop_lines`.
+
+    With ``strict``, an accepted line with a bad shop id fails the job.
+    """
+    good = F.col("shop_id").isNotNull()
     if strict:
-        good = F.when(accepted, require(good, "bad shop id", F.col("line_text"))).otherwise(False)
-    return parse_category_lines(lines).where(accepted & good)
+        good = require(good, "bad shop id", F.col("line_text"))
+    kept = F.when(F.col("field_count") == CATEGORY_FIELDS, good)
+    return parse_category_lines(lines).select(*_only_if(kept, "shop_id", "cat_name"))
 
 
 def check_category_lines(lines: DataFrame) -> DataFrame:
@@ -64,27 +78,39 @@ def category_records(lines: DataFrame) -> DataFrame:
     return check_category_lines(lines).where("reject_reason IS NULL")
 
 
-def check_commodity_records(records: DataFrame) -> DataFrame:
+def check_commodity_records(records: DataFrame, more_fields: Mapping[str, tuple[int, str]] | None = None) -> DataFrame:
     """Add ``commodity_id``, ``field_60`` to ``field_64`` and ``reject_reason`` from ``record_text``."""
     reason = (
         F.when(F.col("field_count").isNull(), "null_record")
         .when(F.col("field_count") < PATH_FIELDS.stop, "short_record")
         .when(F.col("commodity_id").isNull(), "bad_id")
     )
-    parsed = parse_delimited(records, "record_text", COMMODITY_SEPARATOR, COMMODITY_LAYOUT)
+    parsed = parse_delimited(records, "record_text", COMMODITY_SEPARATOR, {**COMMODITY_LAYOUT, **(more_fields or {})})
     return parsed.withColumn("reject_reason", reason)
 
 
-def commodity_records(records: DataFrame, strict: bool = False) -> DataFrame:
-    """The good records with their three levels and their ``path``. With ``strict``, a bad one fails the job."""
+def commodity_records(records: DataFrame, more_fields: Mapping[str, tuple[int, str]] | None = None) -> DataFrame:
+    """The good records with their three levels, their ``path``, and any other fields by position and type."""
+    return _with_path(check_commodity_records(records, more_fields).where("reject_reason IS NULL"))
+
+
+def record_paths(records: DataFrame, strict: bool = False) -> DataFrame:
+    """``(commodity_id, path)`` for every record, both null for a bad one. With ``strict``, that fails the job."""
     good = F.col("reject_reason").isNull()
     if strict:
         first_field = F.substring_index("record_text", COMMODITY_SEPARATOR, 1)
         good = require(good, "bad commodity record", F.concat_ws(" at id ", "reject_reason", first_field))
+    return _with_path(check_commodity_records(records)).select(*_only_if(good, "commodity_id", "path"))
+
+
+def _with_path(checked: DataFrame) -> DataFrame:
     levels = {
         "level_1": F.col("field_60"),
         "level_2": F.col("field_61"),
         "level_3": F.concat("field_62", "field_63", "field_64"),
     }
-    checked = check_commodity_records(records).where(good)
     return checked.withColumns(levels).withColumn("path", F.concat_ws("/", *levels))
+
+
+def _only_if(condition: Column, *names: str) -> list[Column]:
+    return [F.when(condition, F.col(name)).alias(name) for name in names]

@@ -14,9 +14,9 @@ from shelfmill.sources.scratch import materialize, materialize_measured
 
 
 def inverted_index(counts: DataFrame) -> DataFrame:
-    """``(word, part_no, shops, shop_ids)``. Only a list too large for one value has more than one part."""
+    """Pieces ``(word, part_no, parts, shops, shop_ids)`` of each word's ascending list of shops."""
     return collect_sorted(counts, "word", "shop_id").selectExpr(
-        "word", "part_no", "item_count AS shops", "shop_id AS shop_ids"
+        "word", "part_no", "parts", "item_count AS shops", "shop_id AS shop_ids"
     )
 
 

@@ -18,6 +18,12 @@ def text_word_counts(lines: DataFrame, cleaning: Cleaning = NO_CLEANING) -> Data
     return count_by(cleaning.lines(lines).select(F.explode(spaced_words("line_text")).alias("word")), "word")
 
 
+def tally_words(lines: DataFrame, cleaning: Cleaning) -> DataFrame:
+    """:func:`text_word_counts`, with the lines counted under a null ``word``."""
+    words = F.array_append(spaced_words("line_text"), F.lit(None).cast("string"))
+    return count_by(cleaning.lines(lines).select(F.explode_outer(words).alias("word")), "word")
+
+
 def segmented_names(categories: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Add the ``words`` and the ``phrase`` of each uncleaned ``cat_name``. A null name has null words."""
     phrases = segmenter.segment(spread(categories), F.col("cat_name"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.plans import commodities
 from shelfmill.queries import sql
+from shelfmill.queries.catalogue import Catalogue
 from shelfmill.sources.tables import read_table
 
 
@@ -52,3 +53,23 @@ FROM exports later
 ASOF JOIN exports earlier ON later.commodity_id = earlier.commodity_id AND later.exported_at > earlier.exported_at
 GROUP BY ALL HAVING old_path <> new_path
 """
+
+
+def category_name_path_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribute path that each category name usually stands for, by the commodities filed under it."""
+    catalogue = Catalogue(spark, data_dir)
+    return commodities.usual_paths(catalogue.clean_names(), catalogue.table("commodity_records"))
+
+
+CATEGORY_NAME_PATH_MAPPING_SQL = f"""
+WITH {sql.CLEAN_NAMES}, {sql.COMMODITIES},
+filed AS (
+    SELECT DISTINCT clean_name, commodity_id, path FROM commodities
+    JOIN names ON shop_id = {sql.integer("f[2]", "BIGINT")} AND cat_id = {sql.integer("f[3]", "BIGINT")}
+),
+totals AS (SELECT clean_name, count(DISTINCT commodity_id) AS total FROM filed GROUP BY ALL),
+by_path AS (SELECT clean_name, path, count(*) AS cnt FROM filed GROUP BY ALL)
+SELECT clean_name, total AS commodities, path AS usual_path, cnt AS path_commodities
+FROM totals JOIN by_path USING (clean_name)
+QUALIFY row_number() OVER (PARTITION BY clean_name ORDER BY cnt DESC, path) = 1
+"""

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmill.operators.concatenation import join_pieces
 from shelfmill.operators.segmentation import ExternalSegmenter, SegmenterFactory
 from shelfmill.plans import documents
 from shelfmill.queries import sql
@@ -14,7 +15,8 @@ from shelfmill.sources.tables import read_table
 
 def shop_category_lists(spark: SparkSession, data_dir: str, order: tuple[str, ...] = ("cat_id",)) -> DataFrame:
     """Each shop's category names on one line, in the order of the given columns."""
-    return documents.category_lists(read_table(spark, data_dir, "shop_categories"), order)
+    pieces = documents.category_lists(read_table(spark, data_dir, "shop_categories"), order)
+    return join_pieces(pieces, "shop_id", "names", ["name_count"])
 
 
 SHOP_CATEGORY_LISTS_SQL = f"""

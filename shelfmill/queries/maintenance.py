@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.jobs import loading, merging
 from shelfmill.jobs.backlog import deliveries
+from shelfmill.plans.documents import whole_documents
 from shelfmill.queries import sql
 from shelfmill.queries.catalogue import Catalogue
 from shelfmill.sources.scratch import scratch_path
@@ -95,7 +96,7 @@ def upsert_categories(spark: SparkSession, data_dir: str, output: str | None = N
     """Apply the dumped categories to the stored catalogue, the latest export winning."""
     store, catalogue = _store(spark, output), Catalogue(spark, data_dir)
     merging.upsert_categories(store, catalogue.table("category_lines"), catalogue.categories)
-    return store.read(merging.CATALOGUE).select(*catalogue.categories.columns, "outcome")
+    return merging.read_catalogue(store)
 
 
 _MERGED_CATALOGUE = f"""{sql.LINES},
@@ -119,7 +120,7 @@ def refresh_shop_documents(spark: SparkSession, data_dir: str, output: str | Non
     cutting = catalogue.cleaning(case_sensitive=True), catalogue.segmenter
     merging.start_documents(store, catalogue.categories, *cutting)
     merging.refresh_documents(store, catalogue.categories, catalogue.table("category_lines"), *cutting)
-    return store.read(merging.DOCUMENTS).drop("part_no", "version")
+    return whole_documents(store.read(merging.DOCUMENTS).drop("version"))
 
 
 REFRESH_SHOP_DOCUMENTS_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.jobs.exports import export_sorted_table
+from shelfmill.operators.concatenation import join_pieces
 from shelfmill.plans import search
 from shelfmill.queries import sql
 from shelfmill.queries.catalogue import Catalogue
@@ -31,9 +32,13 @@ FROM scored QUALIFY place <= 10
 def word_shop_index(
     spark: SparkSession, data_dir: str, output: str | None = None, shards: int | None = None
 ) -> DataFrame:
-    """Write the index from each word to the shops that use it, in shards sorted by word."""
-    index = search.inverted_index(Catalogue(spark, data_dir).word_counts()).drop("part_no")
-    return export_sorted_table(index, output or scratch_path(spark, "index"), "word", shards)
+    """Write the index from each word to the shops that use it, in shards sorted by word.
+
+    The shards hold a long list as consecutive pieces. The result has each word's whole list.
+    """
+    index = search.inverted_index(Catalogue(spark, data_dir).word_counts())
+    written = export_sorted_table(index, output or scratch_path(spark, "index"), "word", shards, then_by=["part_no"])
+    return join_pieces(written, "word", "shop_ids", ["shops"])
 
 
 WORD_SHOP_INDEX_SQL = f"""

@@ -25,8 +25,11 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.shelfmill.hotKeyRows", 50_000)
 
-# A concatenated value longer than this continues in a further row.
-VALUE_BYTES = Setting("spark.shelfmill.maxValueBytes", 512 << 20)
+# A key's concatenated values are kept in pieces of about this size.
+PIECE_BYTES = Setting("spark.shelfmill.pieceBytes", 4 << 20)
+
+# Asking for a longer value than this in one row is an error. Spark's own limit is just under 2 GiB.
+VALUE_BYTES = Setting("spark.shelfmill.maxValueBytes", 2_000_000_000)
 
 # A dictionary that takes more worker memory than this is joined instead of broadcast.
 DICTIONARY_BYTES = Setting("spark.shelfmill.broadcastDictionaryBytes", 64 << 20)

@@ -2,12 +2,13 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _MAX_SMALL_FILE_BYTES = 16 << 20
+_COPY_BUFFER_BYTES = 1 << 20
 
 
 class Entry(NamedTuple):
@@ -65,19 +66,30 @@ class FileSystem:
         if self.exists(path):
             raise FileExistsError(f"{path} already exists")
 
-    def mounted_path(self, path: str) -> str | None:
-        """The operating system's name for ``path``, if it lies on a local or mounted disk."""
-        uri = self._fs.makeQualified(self._path(path)).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def can_concatenate(self, path: str) -> bool:
         return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
 
+    def splice(self, pieces: Sequence[str], target: str) -> None:
+        """Make the new file ``target`` of the pieces, which it may use up, in their order.
+
+        Where the file system can move blocks, no data is copied. Elsewhere the bytes stream through a small buffer.
+        """
+        if len(pieces) == 1 or pieces and self.can_concatenate(target):
+            if pieces[1:]:
+                self.concatenate(pieces[0], pieces[1:])
+            self.rename(pieces[0], target)
+            return
+        with closing(self._fs.create(self._path(target), False, _COPY_BUFFER_BYTES)) as sink:
+            for piece in pieces:
+                with closing(self._fs.open(self._path(piece), _COPY_BUFFER_BYTES)) as source:
+                    source.transferTo(sink)
+
     def concatenate(self, first: str, others: Sequence[str]) -> None:
-        """Move the blocks of ``others`` to the end of ``first``. No data is copied."""
+        """Move the blocks of ``others`` to the end of ``first``. HDFS wants them all in one folder for that."""
         paths = self._gateway.new_array(self._path, len(others))
         for position, other in enumerate(others):
-            paths[position] = self._path(other)
+            self.rename(other, f"{first}-{position}")
+            paths[position] = self._path(f"{first}-{position}")
         self._fs.concat(self._path(first), paths)
 
     def temporary_folder(self, parent: str, label: str) -> str:

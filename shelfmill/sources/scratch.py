@@ -81,5 +81,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmill-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"

@@ -7,10 +7,16 @@ from shelfmill.functions.fields import require
 from shelfmill.sources.filesystem import FileSystem
 
 _TEXT = "org.apache.hadoop.io.Text"
-_INT = "org.apache.hadoop.io.IntWritable"
 _INPUT_FORMAT = "org.apache.hadoop.mapred.SequenceFileAsTextInputFormat"
 _OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 
+# Spark's encoder and Hadoop's class for each column type.
+_WRITABLES = {
+    "string": ("STRING", _TEXT),
+    "int": ("INT", "org.apache.hadoop.io.IntWritable"),
+    "bigint": ("LONG", "org.apache.hadoop.io.LongWritable"),
+}
+
 
 def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
     """``(key, value)`` for every pair in a file, folder or glob, both as text whatever their stored types.
@@ -36,5 +42,19 @@ def write_count_pairs(rows: DataFrame, path: str, key: str, count: str) -> None:
     """Write text keys with 32-bit integer values to a new folder. A count that does not fit fails the job."""
     fits = F.col(count).between(-(2**31), 2**31 - 1) & F.col(key).isNotNull()
     pairs = rows.where(require(fits, "not a text key with a 32-bit count", F.concat_ws(" ", key, count)))
-    with FileSystem(rows.sparkSession, path).publish(path) as draft:
-        pairs.select(key, count).rdd.map(tuple).saveAsNewAPIHadoopFile(draft, _OUTPUT_FORMAT, _TEXT, _INT)
+    write_sequence_files(pairs.select(key, F.col(count).cast("int")), path)
+
+
+def write_sequence_files(pairs: DataFrame, path: str) -> None:
+    """Write two columns without nulls, each of strings or integers, to a new folder. The rows stay in the JVM."""
+    jvm = pairs.sparkSession._jvm
+    load_class = getattr(jvm, "java.lang.Class").forName
+    encoders = getattr(jvm, "org.apache.spark.sql.Encoders")
+    kinds, writables = zip(*(_WRITABLES[kind] for _, kind in pairs.dtypes))
+    typed = getattr(pairs._jdf, "as")(encoders.tuple(*(getattr(encoders, kind)() for kind in kinds)))
+    converter = getattr(jvm, "org.apache.spark.api.python.JavaToWritableConverter")()
+    convert = getattr(jvm, "org.apache.spark.api.python.PythonHadoopUtil").convertRDD
+    with FileSystem(pairs.sparkSession, path).publish(path) as draft:
+        records = convert(typed.rdd(), converter, converter).toJavaRDD()
+        saver = getattr(jvm, "org.apache.spark.api.java.JavaPairRDD").fromJavaRDD(records)
+        saver.saveAsNewAPIHadoopFile(draft, *map(load_class, (*writables, _OUTPUT_FORMAT)))

@@ -97,10 +97,6 @@ class Change(Snapshot):
         self._attach(table, part)
         return self._scan(table, [part])
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows``, which must be folded already, the table's whole content."""
-        self._parts[table.name] = [self._write(table.conform(rows), level=0)]
-
     def append_either(self, rows: DataFrame, condition: Column, if_true: Table, if_false: Table) -> None:
         """Divide rows between two tables without a fold, in a single pass."""
         route = F.when(condition, if_true.name).otherwise(if_false.name)

@@ -2,10 +2,9 @@
 
 import json
 import logging
-import os
-import shutil
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from shelfmill.sources.tables import file_stream
 log = logging.getLogger(__name__)
 
 _COUNTERS_FILE = "_counters.json"
+_NOTE_FILE = "_note.json"
 _LOWEST_31_BITS = 2**31 - 1
 
 
@@ -57,88 +57,156 @@ def read_counters(spark: SparkSession, path: str) -> dict[str, int] | None:
     return json.loads(files.read_small_file(record)) if files.exists(record) else None
 
 
-def write_pairs(
-    rows: DataFrame,
-    path: str,
-    key: str,
-    value: str,
-    *,
-    then_by: Sequence[str] = (),
-    shards: int | None = None,
-    total_order: bool = False,
-    counters: Mapping[str, Column] | None = None,
-) -> dict[str, int]:
-    """Write one unquoted ``key TAB value`` line per row, sorted by key and then by ``then_by``.
-
-    With ``shards``, there are exactly that many sorted files and each key is in one. Without, every partition
-    becomes a sorted file, which needs no shuffle, unless ``total_order`` asks for one order through all files.
-    A null is written as nothing and a line break as a space. ``path`` must not exist, and appears only when it
-    is complete.
-
-    Returns ``rows_written`` and the aggregates in ``counters``, which are also stored with the output. They
-    are taken in the writing tasks, so retried and speculative tasks cannot inflate them.
-    """
-    if shards is not None and shards < 1:
-        raise ValueError(f"there must be at least one shard, not {shards}")
-    files = FileSystem(rows.sparkSession, path)
-    order = [key, *then_by]
-    cells = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (key, value))
-    line = on_one_line(F.concat_ws("\t", *cells)).alias("value")
-    observation = Observation()
-    measures = [m.alias(name) for name, m in {**(counters or {}), "rows_written": F.count("*")}.items()]
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What was noted with the output at ``path``, if anything."""
+    files, record = FileSystem(spark, path), f"{path}/{_NOTE_FILE}"
+    return json.loads(files.read_small_file(record)) if files.exists(record) else None
+
+
+def write_pairs(rows: DataFrame, path: str, key: str, value: str, **layout) -> dict[str, int]:
+    """:meth:`TextOutput.write_pairs` to a new folder. Returns the counters."""
+    with text_output(rows.sparkSession, path) as sink:
+        sink.write_pairs(rows, key, value, **layout)
+    return sink.counters
 
+
+@contextmanager
+def text_output(spark: SparkSession, path: str, note: Mapping | None = None) -> Iterator["TextOutput"]:
+    """A folder to write once. ``path`` must not exist, and appears with its counters only when the block succeeds."""
+    files = FileSystem(spark, path)
     with files.publish(path) as draft:
+        sink = TextOutput(files, draft)
+        yield sink
+        files.write_small_file(f"{draft}/{_COUNTERS_FILE}", json.dumps(sink.counters))
+        if note is not None:
+            files.write_small_file(f"{draft}/{_NOTE_FILE}", json.dumps(note))
+    log.info("wrote %s: %s", path, sink.counters)
+
+
+class TextOutput:
+    """Sorted files of unquoted ``key TAB value`` lines. A null is written as nothing and a line break as a space.
+
+    Many tasks sort and write consecutive *runs* of a file, on any file system, and the runs are then spliced.
+    Counters are taken in the writing tasks, so retried and speculative tasks cannot inflate them.
+    """
+
+    def __init__(self, files: FileSystem, folder: str):
+        self._files, self._folder = files, folder
+        self._runs: dict[int, list[tuple[int, int, str]]] = defaultdict(list)
+        self.counters: dict[str, int] = {}
+
+    def add(self, counters: Mapping[str, int | None]) -> None:
+        for name, amount in counters.items():
+            self.counters[name] = self.counters.get(name, 0) + (amount or 0)
+
+    def write_pairs(
+        self,
+        rows: DataFrame,
+        key: str,
+        value: str,
+        *,
+        then_by: Sequence[str] = (),
+        shards: int | None = None,
+        total_order: bool = False,
+        only: Column | None = None,
+        counters: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Write a line per row, sorted by key and then by ``then_by``, and count the ``rows_written``.
+
+        With ``shards``, there are exactly that many sorted files and each key is in one. Without, every partition
+        becomes a sorted file, which needs no shuffle, unless ``total_order`` asks for one order through all files.
+        Rows that fail the condition ``only`` are not written, but the aggregates in ``counters`` see them.
+        """
+        order, only = [key, *then_by], F.lit(True) if only is None else only
+        measures = {**(counters or {}), "rows_written": F.count_if(only)}
         if shards is None:
-            parts = rows.repartitionByRange(*order) if total_order else rows
-            parts.observe(observation, *measures).sortWithinPartitions(*order).select(line).write.text(draft)
+            with self._counting(rows.repartitionByRange(*order) if total_order else rows, measures) as counted:
+                counted.where(only).sortWithinPartitions(*order).select(_line(key, value)).write.text(self._folder)
         else:
-            spliceable = files.mounted_path(path) is not None or files.can_concatenate(path)
-            ranges = _shard_ranges(rows, order, shards, spliceable).observe(observation, *measures)
-            with files.work_folder(beside=draft) as folder:
-                lines = ranges.sortWithinPartitions("_shard", *order).select("_shard", line)
-                lines.write.partitionBy("_shard").text(f"{folder}/pieces")
-                _assemble_shards(rows.sparkSession, files, f"{folder}/pieces", draft, shards)
-        counted = {name: total or 0 for name, total in observation.get.items()}
-        files.write_small_file(f"{draft}/{_COUNTERS_FILE}", json.dumps(counted))
-    log.info("wrote %s: %s", path, counted)
-    return counted
-
-
-def _shard_ranges(rows: DataFrame, order: Sequence[str], shards: int, spliceable: bool) -> DataFrame:
-    """Add each row's ``_shard`` and partition the rows into consecutive pieces of the shards."""
-    key = F.col(order[0])
-    number = key if isinstance(rows.schema[order[0]].dataType, IntegralType) else F.xxhash64(key)
-    placed = rows.withColumn("_shard", (number.bitwiseAND(_LOWEST_31_BITS) % shards).cast("int"))
-    if not spliceable:
-        return placed.repartitionById(shards, "_shard")
-    # The input partition breaks ties, so that even the rows of one key are sorted by many tasks.
-    return placed.withColumn("_origin", F.spark_partition_id()).repartitionByRange("_shard", *order, "_origin")
+            placed = rows.withColumns({"_shard": _shard(rows, key, shards), "_run": F.lit(0)})
+            with self._counting(_in_ranges(placed, order), measures) as counted:
+                self._write_runs(counted.where(only), order, _line(key, value))
+            self._splice({shard: [shard] for shard in range(shards)})
+
+    def write_pieces(self, pieces: DataFrame, key: str, value: str, shards: int | None = None) -> None:
+        """Like :meth:`write_pairs` for the pieces of a concatenation: one line per key, never held in one place.
+
+        All but the last of a key's pieces are written with a space after them instead of a line end, in runs that
+        lie between the runs of the other rows. Without ``shards``, the keys in several pieces share one more file.
+        """
+        split = pieces.where("parts > 1")
+        shard = _shard(pieces, key, 1 if shards is None else shards)
+        # Each of these keys fills several pieces, so there are fewer of them than files to splice.
+        breaks = sorted(split.where("part_no = 0").select(key).toArrow()[key].to_pylist())
+        if shards is None or not breaks:
+            self.write_pairs(pieces.where("parts = 1"), key, value, shards=shards)
+        if not breaks:
+            return
+        placed = (split if shards is None else pieces).withColumn("_shard", shard)
+        run, is_last = 2 * _how_many_up_to(breaks, F.col(key)), F.expr("part_no = parts - 1")
+        text = F.when(F.col("part_no") == 0, _line(key, value)).otherwise(on_one_line(F.col(value)))
+        ends = _in_ranges(placed.where(is_last).withColumn("_run", run), [key])
+        with self._counting(ends, {"rows_written": F.count("*")}) as counted:
+            self._write_runs(counted, [key], text)
+        beginnings = _in_ranges(placed.where(~is_last).withColumn("_run", run - 1), [key, "part_no"])
+        self._write_runs(beginnings, [key, "part_no"], text, after_each=" ")
+        first = len(self._files.entries(self._folder))
+        self._splice({first + shard: [shard] for shard in range(shards or 1)})
+
+    def write_ranges(self, numbered: DataFrame, key: str, value: str, number: str, single_file: bool) -> None:
+        """Write what ``number_ranges`` has sorted, in the order of ``number``, without shuffling it again."""
+        placed = numbered.withColumnsRenamed({"range_no": "_shard", "range_part": "_run"})
+        with self._counting(placed, {"rows_written": F.count("*")}) as counted:
+            self._write_runs(counted, [number], _line(key, value))
+        ranges = sorted(self._runs)
+        self._splice(dict(enumerate([ranges] if single_file or not ranges else ([own] for own in ranges))))
+
+    @contextmanager
+    def _counting(self, rows: DataFrame, measures: Mapping[str, Column]) -> Iterator[DataFrame]:
+        observation = Observation()
+        yield rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        self.add(observation.get)
+
+    def _write_runs(self, rows: DataFrame, order: Sequence[str], text: Column, after_each: str = "\n") -> None:
+        """Write a file per task, ``_shard`` and ``_run``. A run continues from one task to the next."""
+        folder = f"{self._folder}-runs-{ord(after_each)}"
+        lines = rows.sortWithinPartitions("_shard", "_run", *order).select("_shard", "_run", text)
+        lines.toDF("shard", "run", "value").write.partitionBy("shard", "run").text(folder, lineSep=after_each)
+        for shard, _ in self._files.entries(folder):
+            for run, _ in self._files.entries(f"{folder}/{shard}"):
+                for name, _ in self._files.entries(f"{folder}/{shard}/{run}"):
+                    place = int(run.removeprefix("run=")), int(name.split("-")[1])
+                    self._runs[int(shard.removeprefix("shard="))].append((*place, f"{folder}/{shard}/{run}/{name}"))
+
+    def _splice(self, contents: Mapping[int, Sequence[int]]) -> None:
+        """Make each numbered file of the runs of its shards."""
+        if not self._files.exists(f"{self._folder}/_SUCCESS"):
+            self._files.write_small_file(f"{self._folder}/_SUCCESS", "")
+        for number, shards in contents.items():
+            runs = [path for shard in shards for *_, path in sorted(self._runs[shard])]
+            self._files.splice(runs, f"{self._folder}/part-{number:05d}")
+
+
+def _line(key: str, value: str) -> Column:
+    return on_one_line(F.concat_ws("\t", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (key, value))))
+
+
+def _shard(rows: DataFrame, key: str, shards: int) -> Column:
+    if shards < 1:
+        raise ValueError(f"there must be at least one shard, not {shards}")
+    number = F.col(key) if isinstance(rows.schema[key].dataType, IntegralType) else F.xxhash64(key)
+    return (number.bitwiseAND(_LOWEST_31_BITS) % shards).cast("int")
 
 
-def _assemble_shards(spark: SparkSession, files: FileSystem, source: str, output: str, shards: int) -> None:
-    """Splice each shard's pieces into one file: by moving blocks, or by parallel writes at fixed offsets."""
-    files.make_folder(output)
-    copies = []
-    for shard in range(shards):
-        folder, target = f"{source}/_shard={shard}", f"{output}/part-{shard:05d}"
-        pieces = sorted(files.entries(folder), key=lambda piece: int(piece.name.split("-")[1]))
-        paths = [f"{folder}/{piece.name}" for piece in pieces]
-        if not pieces:
-            files.write_small_file(target, "")
-        elif len(pieces) == 1:
-            files.rename(paths[0], target)
-        elif mounted := files.mounted_path(target):
-            offsets = accumulate((piece.size for piece in pieces), initial=0)
-            copies += [(files.mounted_path(path), mounted, offset) for path, offset in zip(paths, offsets)]
-        else:
-            files.concatenate(paths[0], paths[1:])
-            files.rename(paths[0], target)
-    if copies:
-        spark.sparkContext.parallelize(copies, len(copies)).foreach(lambda copy: _copy_into(*copy))
-    files.write_small_file(f"{output}/_SUCCESS", "")
+def _in_ranges(placed: DataFrame, order: Sequence[str]) -> DataFrame:
+    # The input partition breaks ties, so that even the rows of one key are sorted by many tasks.
+    return placed.withColumn("_origin", F.spark_partition_id()).repartitionByRange("_shard", *order, "_origin")
 
 
-def _copy_into(piece: str, target: str, offset: int) -> None:
-    with open(piece, "rb") as source, open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as sink:
-        sink.seek(offset)
-        shutil.copyfileobj(source, sink)
+def _how_many_up_to(ascending: Sequence, value: Column) -> Column:
+    """A binary search: how many of the given values are at most ``value``."""
+    steps = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
+    values = F.lit(list(ascending))
+    return F.aggregate(
+        F.lit(steps), F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) <= value, n + step).otherwise(n)
+    )

@@ -1,35 +1,65 @@
-"""Shop documents that grow as category lines arrive."""
+"""Shop documents that grow as category lines arrive.
 
-from pyspark.sql import DataFrame
+A batch only appends its own phrases, so it costs the same however much came before. The documents are put together
+when they are read.
+"""
+
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmill.operators.ranking import newest_version
+from shelfmill.operators.ranking import count_by, sum_by
 from shelfmill.operators.segmentation import Segmenter
-from shelfmill.operators.skew import skew_join
 from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.documents import documents, line_phrases
+from shelfmill.sources.scratch import materialize_measured
 from shelfmill.sources.store import Change, Store, Table
 from shelfmill.streaming.sink import commit_batches
 
+log = logging.getLogger(__name__)
+
 PHRASES = Table("phrases", "shop_id int, phrase string")
-DOCUMENTS = Table(
-    "documents", "shop_id int, part_no int, words string, version bigint", lambda rows: newest_version(rows, "shop_id")
+FAILURES = Table(
+    "failures", "failed_text string, shop_id int, cnt bigint", lambda rows: sum_by(rows, "failed_text", "shop_id")
 )
 
 
 def keep_documents(
     lines: DataFrame, store: Store, cleaning: Cleaning, segmenter: Segmenter, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DOCUMENTS`` of a stream of category lines.
+    """Keep the ``PHRASES`` of a stream of category lines, and the ``FAILURES`` of the segmenter.
 
-    A line is segmented once, into ``PHRASES``, and a batch rebuilds the documents of just the shops it
-    touches. The phrases are a table rather than stream state, where a large shop would burden one task.
+    A name that it fails on adds no words. The phrases are a table rather than stream state, where a large shop
+    would burden one task.
     """
 
     def extend(change: Change, batch: DataFrame) -> None:
-        touched = change.append(PHRASES, line_phrases(batch, cleaning, segmenter)).select("shop_id").distinct()
-        rebuilt = documents(skew_join(change.read(PHRASES), touched, ["shop_id"], "semi"))
-        change.append(DOCUMENTS, rebuilt.withColumn("version", F.lit(change.version)), folded=True)
+        kept = line_phrases(batch, cleaning, segmenter).where("shop_id IS NOT NULL")
+        phrases, counted = materialize_measured(kept, accepted=F.count("*"), uncut=F.count("failed_text"))
+        words = phrases.withColumn("phrase", F.expr("if(failed_text IS NULL, phrase, '')"))
+        change.append(PHRASES, words.sortWithinPartitions("shop_id", "phrase"))
+        if counted["uncut"]:
+            log.warning("the segmenter failed on %(uncut)d of %(accepted)d names", counted)
+            change.append(FAILURES, count_by(phrases.dropna(), "failed_text", "shop_id"), folded=True)
 
     return commit_batches(lines.select("line_text"), store, extend, every)
+
+
+def read_documents(store: Store, shops: Column | str = "true") -> DataFrame:
+    """The pieces of the documents so far. A condition on ``shop_id`` is applied in the scan."""
+    return documents(store.read(PHRASES).where(shops))
+
+
+def read_failures(store: Store) -> DataFrame:
+    """``(failed_text, uncut_lines, shops)`` for every text that the segmenter has failed on so far."""
+    totals = F.sum("cnt").alias("uncut_lines"), F.count("*").alias("shops")
+    return store.read(FAILURES).groupBy("failed_text").agg(*totals)
+
+
+def read_counters(store: Store) -> dict[str, int]:
+    """The lines ``accepted`` so far, and those of them left ``uncut``."""
+    snapshot = store.snapshot()
+    uncut = snapshot.read(FAILURES).agg(F.sum("cnt")).first()[0]
+    return {"accepted": snapshot.read(PHRASES).count(), "uncut": uncut or 0}

@@ -108,6 +108,7 @@ def _commodity_records(rng: random.Random) -> list[tuple]:
         commodity = rng.choice(IDS) if rng.random() < 0.2 else str(rng.choice([1] * 10 + list(range(20))))
         path = rng.choices(["", "a", "B", "茶", "a/b", "a b", "\x02", "x\ny"], k=5)
         fields = [commodity, *rng.choices(["", "0", "\\N"], k=59), *path, *rng.choice([[], [], [""], ["", "z"]])]
+        fields[1:3] = [str(HOT_SHOP), "+010", "11", "x"][number % 4], str(number % 7)
         text = rng.choice([None, "", "\x01".join(fields[:30]), *["\x01".join(fields)] * 15])
         exported = START + timedelta(days=number % 6)
         arrived = exported + timedelta(hours=rng.randint(1, 300))

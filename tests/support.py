@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.settings import DICTIONARY_BYTES, HOT_KEY_ROWS, TILE_ROWS, VECTOR_FEATURES
+from shelfmill.settings import DICTIONARY_BYTES, HOT_KEY_ROWS, PIECE_BYTES, TILE_ROWS, VECTOR_FEATURES
+from shelfmill.sources.store import Store
 from shelfmill.sources.tables import SCHEMAS
 
 # With these, a few hundred rows take every path that is meant for very large data.
 TINY_LIMITS = {
     HOT_KEY_ROWS.key: 8,
+    PIECE_BYTES.key: 100,
     DICTIONARY_BYTES.key: 1,
     TILE_ROWS.key: 3,
     VECTOR_FEATURES.key: 9,
@@ -54,6 +56,11 @@ def file_lines(folder: Path) -> list[list[str]]:
     return [path.read_bytes().decode().split("\n")[:-1] for path in sorted(folder.glob("part-*"))]
 
 
+def rows_stored(store: Store) -> int:
+    """The rows in all files that were ever written to a store."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(store.path, "data").rglob("*.parquet"))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:

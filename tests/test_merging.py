@@ -3,13 +3,15 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmill.jobs import loading, merging
 from shelfmill.jobs.backlog import deliveries
+from shelfmill.plans.documents import whole_documents
 from shelfmill.queries import maintenance
 from shelfmill.queries.catalogue import Catalogue
 from shelfmill.sources.store import Change
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, rows_stored
 
 
 class Stop(Exception):
@@ -67,12 +69,22 @@ def test_a_late_file_does_not_overwrite_a_newer_path(catalogue, store, offer):
 
 
 def test_a_late_file_does_not_overwrite_a_newer_category(catalogue, store, offer):
-    offer(partial(merging.upsert_categories, store, original=catalogue.categories), "category_lines", merging.CATALOGUE)
-    merged = store.read(merging.CATALOGUE).drop("exported_at", "file_name", "byte_offset")
-    assert_matches_sql(merged, maintenance.UPSERT_CATEGORIES_SQL, catalogue.data_dir)
+    upsert = partial(merging.upsert_categories, store, original=catalogue.categories)
+    offer(upsert, "category_lines", merging.LATEST_RECORDS)
+    assert_matches_sql(merging.read_catalogue(store), maintenance.UPSERT_CATEGORIES_SQL, catalogue.data_dir)
     assert set(bag(store.read(loading.CATEGORY_QUARANTINE)).values()) == {1}
 
 
+def test_a_one_line_dump_neither_reads_nor_rewrites_the_catalogue(catalogue, store):
+    lines = catalogue.table("category_lines")
+    merging.upsert_categories(store, lines, catalogue.categories)
+    before = rows_stored(store)
+    news = lines.limit(1).withColumns({"file_name": F.lit("news"), "line_text": F.lit("77\t0\t77\tnew")})
+    merging.upsert_categories(store, news, catalogue.categories.where("raise_error('read again') IS NULL"))
+    assert rows_stored(store) - before == len(["the record", "its file's name"])
+    assert merging.read_catalogue(store).where("shop_id = 77").collect() == [(77, 0, 77, "new", "inserted")]
+
+
 def test_refreshes_build_on_each_other(catalogue, store, offer):
     cutting = catalogue.cleaning(case_sensitive=True), catalogue.segmenter
 
@@ -81,5 +93,5 @@ def test_refreshes_build_on_each_other(catalogue, store, offer):
         merging.refresh_documents(store, catalogue.categories, lines, *cutting)
 
     offer(refresh, "category_lines", merging.DOCUMENTS)
-    documents = store.read(merging.DOCUMENTS).drop("part_no", "version")
+    documents = whole_documents(store.read(merging.DOCUMENTS).drop("version"))
     assert_matches_sql(documents, maintenance.REFRESH_SHOP_DOCUMENTS_SQL, catalogue.data_dir)

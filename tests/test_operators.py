@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmill.operators import concatenation
-from shelfmill.operators.concatenation import collect_sorted, concatenate
+from shelfmill.operators.concatenation import collect_sorted, concatenate, join_pieces
 from shelfmill.operators.ranking import number_rows, top_rows
 from shelfmill.operators.skew import skew_join
-from shelfmill.settings import HOT_KEY_ROWS, VALUE_BYTES
+from shelfmill.settings import HOT_KEY_ROWS, PIECE_BYTES, VALUE_BYTES
 from tests.support import TINY_LIMITS, bag, frame
 
 
@@ -53,26 +53,45 @@ def test_concatenation_follows_the_given_order(table, rows):
     expected = Counter()
     for key, row_count in Counter(row[0] for row in rows).items():
         values = [value for _, value in sorted((rank or 0, value) for k, rank, value in rows if k == key and value)]
-        expected[key, 0, row_count, len(values), " ".join(values)] += 1
-    assert bag(concatenate(table, "key", "value", ["rank"])) == expected
+        expected[key, row_count, len(values), " ".join(values)] += 1
+    pieces = concatenate(table, "key", "value", ["rank"])
+    assert bag(join_pieces(pieces, "key", "value", ["row_count", "item_count"])) == expected
 
 
 @pytest.mark.parametrize("listable_keys", [1000, 1])
-def test_a_value_beyond_the_size_limit_continues_in_further_parts(table, rows, configure, monkeypatch, listable_keys):
+def test_a_large_value_comes_in_small_numbered_pieces(table, rows, monkeypatch, listable_keys):
     monkeypatch.setattr(concatenation, "MAX_HOT_KEYS", listable_keys)
-    configure({VALUE_BYTES.key: 200})
     parts = concatenate(table, "key", "value").collect()
-    assert max(len(part.value.encode()) for part in parts) <= 400
+    assert max(len(part.value.encode()) for part in parts) <= 105
     for key, row_count in Counter(row[0] for row in rows).items():
         own = sorted((part for part in parts if part.key == key), key=lambda part: part.part_no)
         values = sorted(value for other, _, value in rows if other == key and value)
-        assert [part.part_no for part in own] == list(range(len(own)))
+        assert [(part.part_no, part.parts) for part in own] == [(number, len(own)) for number in range(len(own))]
         assert " ".join(part.value for part in own) == " ".join(values)
         assert sum(part.row_count for part in own) == row_count and sum(part.item_count for part in own) == len(values)
 
 
+def test_a_few_long_values_are_split_too_and_many_empty_ones_are_not(spark, configure):
+    configure({HOT_KEY_ROWS.key: 50_000})
+    rows = [(1, letter * 150) for letter in "abc"] + [(1, None), (2, "")] * 400
+    pieces = concatenate(frame(spark, rows, "key int, value string"), "key", "value")
+    assert sorted(pieces.selectExpr("key", "part_no", "row_count", "length(value)").collect()) == [
+        (1, 0, 401, 150),
+        (1, 1, 1, 150),
+        (1, 2, 1, 150),
+        (2, 0, 400, 0),
+    ]
+
+
+def test_a_value_too_large_for_one_row_is_an_error_that_names_its_key(table, configure):
+    configure({VALUE_BYTES.key: 500})
+    with pytest.raises(ValueError, match="value of key 1 take .* which come from file:"):
+        join_pieces(concatenate(table, "key", "value"), "key", "value", ["row_count", "item_count"])
+
+
 def test_sorted_lists(table, rows):
-    lists = {row.key: row.rank for row in collect_sorted(table, "key", "rank").collect()}
+    pieces = collect_sorted(table, "key", "rank").drop("row_count", "item_count")
+    lists = dict(join_pieces(pieces, "key", "rank").collect())
     assert lists == {key: sorted(rank for k, rank, _ in rows if k == key and rank) for key, _, _ in rows}
 
 

@@ -1,15 +1,19 @@
 """Every query that has a SQL statement returns what the statement does."""
 
+import inspect
+from datetime import datetime
+
 import pytest
 
-from shelfmill.queries import commodities, documents, exports, hierarchy, maintenance, names, quality, search, words
-from tests.support import TINY_LIMITS, assert_matches_sql
+from shelfmill.cli import ready_made_queries
+from shelfmill.plans.quality import resent_files
+from shelfmill.sources.tables import SCHEMAS
+from tests.support import TINY_LIMITS, assert_matches_sql, frame
 
 STATED = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (commodities, documents, exports, hierarchy, maintenance, names, quality, search, words)
-    for name, query in vars(module).items()
-    if hasattr(module, f"{name.upper()}_SQL")
+    pytest.param(query, statement, id=name)
+    for name, query in ready_made_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
 
 
@@ -23,3 +27,9 @@ def test_query_matches_its_statement(spark, folders, query, statement, data):
 def test_paths_for_large_data_give_the_same_result(spark, folders, configure, query, statement):
     configure(TINY_LIMITS)
     assert_matches_sql(query(spark, folders["odd"]), statement, folders["odd"])
+
+
+def test_a_file_exported_again_later_counts_as_resent(spark):
+    days = {"first": datetime(2024, 3, 4), "again": datetime(2024, 3, 5), "other": datetime(2024, 3, 6)}
+    lines = [(name, 0, day, day, "b" if name == "other" else "a") for name, day in days.items()]
+    assert resent_files(frame(spark, lines, SCHEMAS["category_lines"])).collect() == [("again", "first", 1)]

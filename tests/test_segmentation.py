@@ -58,11 +58,11 @@ def test_an_external_segmenter_is_opened_once_and_its_failures_are_kept(spark, t
     diary.touch()
     texts = frame(spark, zip(["a b", "raises  here", "gives up", "", None]), "text string").coalesce(1)
     assert [tuple(row) for row in ExternalSegmenter(Letters).segment(texts, F.col("text")).collect()] == [
-        ("a b", False, "a b"),
-        ("raises  here", True, "raises here"),
-        ("gives up", True, "gives up"),
-        ("", False, ""),
-        (None, False, ""),
+        ("a b", None, "a b"),
+        ("raises  here", "raises  here", "raises here"),
+        ("gives up", "gives up", "gives up"),
+        ("", None, ""),
+        (None, None, ""),
     ]
     assert diary.read_text() == "open close"
 

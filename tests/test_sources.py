@@ -72,19 +72,26 @@ def test_the_order_runs_through_all_files(pairs, tmp_path, layout):
     assert read_counters(table.sparkSession, f"{tmp_path}/out") == counters
 
 
-@pytest.mark.parametrize("file_system", ["mounted", "concatenating", "neither"])
-def test_shards_are_sorted_and_complete_on_any_file_system(spark, pairs, tmp_path, monkeypatch, file_system):
+@pytest.mark.parametrize("moves_blocks", [True, False])
+def test_shards_are_sorted_by_several_tasks_on_any_file_system(spark, pairs, tmp_path, monkeypatch, moves_blocks):
+    splice, runs_per_file = FileSystem.splice, []
+
     def concatenate(self, first, others):
         target, *rest = (Path(path.removeprefix("file:")) for path in (first, *others))
         target.write_bytes(b"".join(path.read_bytes() for path in (target, *rest)))
         target.with_name(f".{target.name}.crc").unlink()
 
-    if file_system != "mounted":
-        monkeypatch.setattr(FileSystem, "mounted_path", lambda self, path: None)
-        monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, path: file_system == "concatenating")
+    def counting_splice(self, pieces, target):
+        runs_per_file.append(len(pieces))
+        splice(self, pieces, target)
+
+    monkeypatch.setattr(FileSystem, "splice", counting_splice)
+    if moves_blocks:
+        monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, path: True)
         monkeypatch.setattr(FileSystem, "concatenate", concatenate)
     rows, table = pairs
     write_pairs(table, f"{tmp_path}/out", "key", "value", shards=5)
+    assert max(runs_per_file) > 2
 
     keys = [[int(line.split("\t")[0]) for line in lines] for lines in file_lines(tmp_path / "out")]
     assert len(keys) == 5 and [] in keys
@@ -113,7 +120,8 @@ def test_an_existing_output_is_left_alone(spark, tmp_path, write):
     assert [path.name for path in tmp_path.iterdir()] == ["precious"]
 
 
-def test_count_pairs_come_back_unchanged_and_suit_hadoop_readers(spark, tmp_path):
+def test_count_pairs_come_back_unchanged_and_suit_hadoop_readers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda rows: pytest.fail("rows went through Python")))
     rows = [('a long "名"\n\x00🎀', 2**31 - 1), ("", -1), ("b", 0)]
     write_count_pairs(frame(spark, rows, "k string, v bigint").coalesce(1), f"{tmp_path}/out", "k", "v")
     assert bag(read_sequence_files(spark, f"{tmp_path}/out")) == Counter((key, str(count)) for key, count in rows)
@@ -133,10 +141,16 @@ def test_compressed_sequence_files_with_long_keys_are_read(spark, tmp_path):
     assert bag(read_sequence_files(spark, f"{tmp_path}/in")) == Counter([(str(2**40), "a\x01b"), (str(2**41), "")])
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in path for path in files)
+def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
+    conf = {"spark.checkpoint.dir": str(tmp_path)}
+    session = SimpleNamespace(sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc, conf=conf)
+    assert scratch_path(session, "rows").startswith(f"{tmp_path}/")
+
+
+def test_intermediate_results_leave_the_session_as_it_was(spark):
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    assert materialize(spark.range(3).distinct()).count() == 3
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

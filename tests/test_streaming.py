@@ -11,17 +11,18 @@ from pyspark.errors import StreamingQueryException
 
 from shelfmill import cli
 from shelfmill.jobs.loading import CATEGORY_QUARANTINE
+from shelfmill.operators.segmentation import ExternalSegmenter
 from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.documents import documents, line_phrases
-from shelfmill.plans.records import check_category_lines, commodity_records
+from shelfmill.plans.records import check_category_lines, commodity_records, shop_lines
 from shelfmill.queries.catalogue import Catalogue
 from shelfmill.sources.store import Change
 from shelfmill.sources.tables import watch_table
 from shelfmill.sources.text_files import watch_lines
 from shelfmill.streaming import counts, ingest
-from shelfmill.streaming.documents import DOCUMENTS, keep_documents
+from shelfmill.streaming.documents import keep_documents, read_counters, read_documents, read_failures
 from tests import brute_force
-from tests.support import bag, table_rows, tuples
+from tests.support import bag, rows_stored, table_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -110,16 +111,27 @@ def test_shop_documents(catalogue, store, replay):
     cutting = catalogue.cleaning(case_sensitive=True), catalogue.segmenter
     replay(keep_documents, "category_lines", *cutting)
     expected = documents(line_phrases(catalogue.table("category_lines"), *cutting))
-    assert bag(store.read(DOCUMENTS).select("shop_id", "words")) == bag(expected.select("shop_id", "words"))
+    assert bag(read_documents(store)) == bag(expected)
 
 
-def test_the_command_line_catches_up_with_an_inbox(store, tmp_path):
+def test_failures_of_the_segmenter_are_reported_once_and_add_no_words(catalogue, store, replay):
+    replay(keep_documents, "category_lines", Cleaning(), ExternalSegmenter(lambda: lambda text: 1 / 0))
+    kept = shop_lines(catalogue.table("category_lines")).collect()
+    uses = Counter(row.cat_name for row in kept if row.cat_name)
+    expected = [(name, uses[name], len({row.shop_id for row in kept if row.cat_name == name})) for name in uses]
+    assert bag(read_failures(store)) == Counter(expected)
+    assert read_counters(store) == {"accepted": len(kept), "uncut": uses.total()}
+    assert dict(read_documents(store).select("shop_id", "words").collect()) == {row.shop_id: "" for row in kept}
+
+
+def test_the_command_line_catches_up_with_an_inbox_without_reading_earlier_batches(store, tmp_path, monkeypatch):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "one").write_text("1\t0\t7\tTea/Pots\n")
     (tmp_path / "inbox" / "two").write_text("1\t0\t7\tCups\nbad line\n")
+    monkeypatch.setattr(Change, "read", lambda change, table: 1 / 0)
     cli.main(["watch", "shop-documents", f"{tmp_path}/inbox", store.path, "--ignore-case", "--files-per-batch", "1"])
-    assert store.snapshot().version == 2
-    assert store.read(DOCUMENTS).select("shop_id", "words").collect() == [(7, "cups tea pots")]
+    assert store.snapshot().version == 2 and rows_stored(store) == 2
+    assert read_documents(store).select("shop_id", "words").collect() == [(7, "cups tea pots")]
 
 
 def test_each_path_is_announced_once(catalogue, store, replay):

@@ -7,9 +7,11 @@ import pytest
 from shelfmill import cli
 from shelfmill.jobs import exports, text_jobs
 from shelfmill.jobs.catalog_run import run_catalog_jobs
+from shelfmill.operators.segmentation import ExternalSegmenter
 from shelfmill.queries.search import word_shop_index
-from shelfmill.settings import HOT_KEY_ROWS, VALUE_BYTES
-from tests.support import file_lines, frame
+from shelfmill.settings import VALUE_BYTES
+from shelfmill.sources.scratch import scratch_path
+from tests.support import TINY_LIMITS, file_lines, frame
 
 CATEGORY_LINES = [
     "1\t0\t7\tTea\x02",
@@ -53,23 +55,23 @@ def out(tmp_path) -> Path:
 
 
 def test_names_are_ranked_rarest_first_in_one_file(spark, inputs, out):
-    result = text_jobs.rank_names(spark, f"{inputs}/categories", str(out))
+    counters = text_jobs.rank_names(spark, f"{inputs}/categories", str(out))
     assert file_lines(out) == [["1\t", "1\t&amp;", "1\t&amp;Tea", "1\ttea", "3\tTea"]]
-    assert result.counters == {"accepted": 7, "rows_written": 5}
+    assert counters == {"rows_read": 10, "accepted": 7, "rows_written": 5}
     assert [path.name for path in out.parent.iterdir()] == ["out"]
 
 
 def test_scrubbing_comes_before_splitting_and_can_cost_a_line(spark, inputs, out, capsys):
     cli.main(["rank-names", f"{inputs}/categories", str(out), "--ignore-case", "--skip", f"{inputs}/entities"])
     assert file_lines(out) == [["1\t", "5\ttea"]]
-    assert json.loads(capsys.readouterr().out) == {"accepted": 6, "rows_written": 2}
+    assert json.loads(capsys.readouterr().out) == {"rows_read": 10, "accepted": 6, "rows_written": 2}
 
 
 def test_shop_documents_go_to_three_files_and_keep_shops_without_words(spark, inputs, out):
     patterns = [f"{inputs}/entities"]
-    result = text_jobs.build_shop_documents(spark, f"{inputs}/categories", str(out), pattern_files=patterns)
+    counters = text_jobs.build_shop_documents(spark, f"{inputs}/categories", str(out), pattern_files=patterns)
     assert file_lines(out) == [["9\tTea"], ["7\tTea Tea tea"], ["8\t"]]
-    assert result.counters == {"accepted": 6, "rows_written": 3}
+    assert counters == {"rows_read": 10, "accepted": 6, "uncut": 0, "rows_written": 3}
 
 
 @pytest.mark.parametrize(
@@ -89,20 +91,37 @@ def test_each_way_of_segmenting(spark, tmp_path, out, options, words):
     assert file_lines(out) == [[f"7\t{words}"]]
 
 
-def test_an_oversized_document_continues_on_further_lines(spark, configure, tmp_path, out):
-    configure({HOT_KEY_ROWS.key: 50, VALUE_BYTES.key: 200})
-    names = [f"n{number * 7 % 300:03d}" for number in range(300)]
-    (tmp_path / "in").write_text("".join(f"1\t0\t7\t{name}\n" for name in names))
-    result = text_jobs.build_shop_documents(spark, f"{tmp_path}/in", str(out))
-    lines = file_lines(out)[1]
-    assert len(lines) > 5 and result.counters["accepted"] == 300
-    assert " ".join(line.removeprefix("7\t") for line in lines) == " ".join(sorted(names))
+@pytest.mark.parametrize("shards", [3, None])
+def test_a_document_in_many_pieces_is_still_one_line(spark, configure, tmp_path, out, shards):
+    configure({**TINY_LIMITS, VALUE_BYTES.key: 200})
+    sizes = {1: 2, 4: 300, 7: 200, 10: 1, 11: 3, 13: 90, 16: 1, 18: 120}
+    names = {shop: [f"n{number * 7 % size:03d}" for number in range(size)] for shop, size in sizes.items()}
+    (tmp_path / "in").write_text("".join(f"1\t0\t{shop}\t{name}\n" for shop in names for name in names[shop]))
+    counters = text_jobs.build_shop_documents(spark, f"{tmp_path}/in", str(out), shards=shards)
+    assert counters["accepted"] == sum(sizes.values()) and counters["rows_written"] == len(sizes)
+    files = [[(int(line.split("\t")[0]), line) for line in lines] for lines in file_lines(out)]
+    assert sorted(sum(files, [])) == [(shop, f"{shop}\t{' '.join(sorted(own))}") for shop, own in names.items()]
+    assert all(lines == sorted(lines) for lines in files) and len(files) == (shards or len(files))
+
+
+def test_names_that_the_segmenter_fails_on_are_counted(spark, inputs, out, caplog):
+    broken = ExternalSegmenter(lambda: lambda text: 1 / 0)
+    counters = text_jobs.build_shop_documents(spark, f"{inputs}/categories", str(out), segmenter=broken)
+    assert counters["uncut"] == 5 and "failed on 5 of 6 names" in caplog.text
+
+
+def test_a_job_leaves_no_intermediate_tables(spark, inputs, out):
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file://")).parent
+    before = set(scratch.iterdir())
+    text_jobs.build_shop_documents(spark, f"{inputs}/categories", str(out / "documents"))
+    text_jobs.extract_commodity_paths(spark, f"{inputs}/commodities", str(out / "paths"))
+    assert set(scratch.iterdir()) == before
 
 
 def test_commodity_paths(spark, inputs, out):
-    result = text_jobs.extract_commodity_paths(spark, f"{inputs}/commodities", str(out))
+    counters = text_jobs.extract_commodity_paths(spark, f"{inputs}/commodities", str(out))
     assert sorted(sum(file_lines(out), [])) == ["2\t//e", "3\ta/b/cd", "5000000000\ta/b/cde p/q/rst"]
-    assert result.counters == {"accepted": 4, "rows_written": 3}
+    assert counters == {"rows_read": 6, "accepted": 4, "rows_written": 3}
 
 
 @pytest.mark.parametrize(
@@ -120,14 +139,14 @@ def test_strict_jobs_fail_on_bad_input_and_leave_nothing(spark, inputs, out, job
 
 def test_a_strict_job_still_drops_lines_with_another_field_count(spark, tmp_path, out):
     (tmp_path / "in").write_text("1\t0\t7\ta\n1\t0\tx\n\n1\t0\tx\ta\tb\n")
-    assert text_jobs.build_shop_documents(spark, f"{tmp_path}/in", str(out), strict=True).counters["accepted"] == 1
+    assert text_jobs.build_shop_documents(spark, f"{tmp_path}/in", str(out), strict=True)["accepted"] == 1
 
 
 def test_word_counts(spark, inputs, out):
     options = {"case_sensitive": False, "pattern_files": [f"{inputs}/entities"]}
-    result = text_jobs.count_words(spark, f"{inputs}/texts", str(out), **options)
+    counters = text_jobs.count_words(spark, f"{inputs}/texts", str(out), **options)
     assert sorted(sum(file_lines(out), [])) == ["a\t3", "b\t2", "b\x0bb\u3000c\t1", "c\x02\t1"]
-    assert result.counters == {"accepted": 7, "rows_written": 4}
+    assert counters == {"rows_read": 3, "accepted": 7, "rows_written": 4}
 
 
 def test_exported_counts_of_several_runs_are_summed_into_one_ranking(spark, tmp_path, out):
@@ -138,14 +157,25 @@ def test_exported_counts_of_several_runs_are_summed_into_one_ranking(spark, tmp_
     assert sorted(ranking.collect()) == [(1, 1, "c"), (2, 2, "b"), (3, 3, "a")]
 
 
+def test_a_ranking_keeps_its_order_through_many_files(spark, configure, tmp_path, out):
+    configure(TINY_LIMITS)
+    names = [f"name {number % (1 + number % 40)}" for number in range(600)]
+    counts = exports.export_name_counts(frame(spark, zip(names), "cat_name string"), f"{tmp_path}/counts").collect()
+    exports.rank_tally_files(spark, f"{tmp_path}/counts", str(out))
+    expected = [f"{cnt}\t{value}" for cnt, value in sorted((cnt, value) for value, cnt in counts)]
+    assert len(file_lines(out)) == 3 and sum(file_lines(out), []) == expected
+
+
 def test_a_resumed_run_does_only_the_unfinished_jobs(spark, inputs, tmp_path, out):
-    def run(output: Path, categories: str, commodities: str) -> list:
+    def run(output: Path, categories: str, commodities: str, **options) -> list:
         sources = (f"{inputs}/{name}" for name in (categories, commodities, "texts"))
-        return run_catalog_jobs(spark, *sources, str(output), segment=False).collect()
+        return run_catalog_jobs(spark, *sources, str(output), segment=False, **options).collect()
 
     with pytest.raises(Exception, match="missing"):
         run(out, "categories", "missing")
     assert sorted(path.name for path in out.iterdir()) == ["name_ranking", "shop_documents"]
+    with pytest.raises(ValueError, match="other options"):
+        run(out, "categories", "commodities", pattern_files=[f"{inputs}/entities"])
 
     report = run(out, "no-longer-needed", "commodities")
     assert report == [
