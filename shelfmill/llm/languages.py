@@ -28,6 +28,9 @@ MAX_LANGUAGES = 256
 _POINT_BITS = 21
 _SPACE = ord(" ")
 
+# Longer text is counted in parts, to bound the memory.
+_POINTS_AT_ONCE = 1 << 19
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -79,9 +82,9 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_grams: int = 30
 def _letters(texts: Sequence[bytes]) -> list[np.ndarray]:
     """Each text's code points in lower case, with a space for all but letters and marks; none without a letter."""
     decoded = [f" {text.decode(errors='replace')} " for text in texts]
-    points = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4").astype(np.int64)
+    points = np.frombuffer("".join(decoded).encode("utf-32-le"), "<i4")
     present = np.bincount(points)
-    folded, is_letter = np.full(len(present), _SPACE), np.zeros(len(present), bool)
+    folded, is_letter = np.full(len(present), _SPACE, np.int32), np.zeros(len(present), bool)
     for point in np.flatnonzero(present).tolist():
         if (kind := unicodedata.category(chr(point))[0]) in "LM":
             folded[point], is_letter[point] = ord(chr(point).lower()[0]), kind == "L"
@@ -92,11 +95,20 @@ def _letters(texts: Sequence[bytes]) -> list[np.ndarray]:
 
 def _count_grams(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in ascending order, and their counts. None reaches across a space."""
+    if len(points) > _POINTS_AT_ONCE:
+        parts = (points[start : start + _POINTS_AT_ONCE + 2] for start in range(0, len(points), _POINTS_AT_ONCE))
+        grams, counts = map(np.concatenate, zip(*map(_count_first_grams, parts)))
+        distinct, number = np.unique(grams, return_inverse=True)
+        return distinct, np.bincount(number, counts).astype(np.int64)
+    return _count_first_grams(points)
+
+
+def _count_first_grams(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     in_word = points != _SPACE
-    ones = points << 2 * _POINT_BITS
-    twos = ones[:-1] | points[1:] << _POINT_BITS
-    threes = twos[:-1] | points[2:]
-    grams = np.sort(np.concatenate([ones[in_word], twos[in_word[:-1] | in_word[1:]], threes[in_word[1:-1]]]))
+    ones = points.astype(np.int64) << 2 * _POINT_BITS
+    twos = ones[:-1] | ones[1:] >> _POINT_BITS
+    kinds = [(ones, in_word), (twos, in_word[:-1] | in_word[1:]), (twos[:-1] | points[2:], in_word[1:-1])]
+    grams = np.sort(np.concatenate([own[:_POINTS_AT_ONCE][valid[:_POINTS_AT_ONCE]] for own, valid in kinds]))
     firsts = run_starts(grams)
     return grams[firsts], np.append(firsts[1:], len(grams)) - firsts
 

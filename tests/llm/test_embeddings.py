@@ -23,8 +23,8 @@ def table(rows: list[tuple], kind: pa.DataType) -> pa.Table:
 
 
 def compare_all(rows: list[tuple], threshold: float) -> Counter:
-    usable = {at: np.array(v) for at, (_, v) in enumerate(rows) if v and None not in v and np.isfinite(v).all() and any(v)}
-    units = {at: vector / math.hypot(*vector) for at, vector in usable.items()}
+    filled = {at: np.array(vector) for at, (_, vector) in enumerate(rows) if vector and None not in vector}
+    units = {at: vector / math.hypot(*vector) for at, vector in filled.items() if 0 < math.hypot(*vector) < math.inf}
     links = [(a, b) for (a, x), (b, y) in combinations(units.items(), 2) if len(x) == len(y) and x @ y >= threshold]
     degree, group = Counter(at for link in links for at in link), brute_force.components(links)
     names = {}

@@ -32,7 +32,8 @@ def test_the_filters_lose_no_match(spark, threshold):
         return " ".join(rng.choices("abcdef", [6, 4, 3, 2, 1, 1], k=count))
 
     templates = [Template(f"l{number}", "", letters(rng.randint(2, 11))) for number in range(25)]
-    rows, stride, expected = [(number, letters(rng.randint(0, 90))) for number in range(80)], block_stride(templates), {}
+    rows = [(number, letters(rng.randint(0, 90))) for number in range(80)]
+    stride, expected = block_stride(templates), {}
     for doc_id, text in rows:
         pairs = list(pairwise(text.split()))
         for start in range(0, len(pairs), stride):

@@ -61,7 +61,8 @@ def test_chains_and_crowds_of_fingerprints_are_grouped_across_tiles(spark, confi
     prints = [rng.getrandbits(64) for _ in range(40)]
     prints += [prints[0] ^ rng.getrandbits(10) for _ in range(100)]
     for _ in range(200):
-        prints.append(rng.choice(prints[-3:]) ^ sum(1 << bit for bit in rng.sample(range(64), rng.choice([3, 4, 4, 5]))))
+        parent, flipped = rng.choice(prints[-3:]), rng.sample(range(64), rng.choice([3, 4, 4, 5]))
+        prints.append(parent ^ sum(1 << bit for bit in flipped))
     nodes = sorted({bits - 2**63 for bits in prints})
     grouped = group_fingerprints(frame(spark, zip(nodes), "node bigint"), block_rows=16)
     assert dict(grouped.collect()) == {node: nodes[group] for node, group in zip(nodes, groups_of(nodes))}

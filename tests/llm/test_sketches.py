@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmill.llm.sketches import BottomK, from_hex, to_hex
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
@@ -27,7 +26,8 @@ def truth(a: str | None, b: str | None) -> tuple:
 
 def test_estimates_are_exact_while_no_sketch_is_full(spark):
     text = prose(random.Random(0), 60)
-    texts = [*ODD_TEXTS, text, text.replace(" ", "\n "), text[:150], f"{text} {text}", "a" * 17, "a" * 8 + "b" + "a" * 8]
+    texts = [*ODD_TEXTS, text, text.replace(" ", "\n "), text[:150], f"{text} {text}"]
+    texts += ["a" * 17, "a" * 8 + "b" + "a" * 8]
     pairs = [(a, b) for a in texts for b in texts]
     assert estimates(spark, BottomK(), pairs) == [pytest.approx(truth(*pair)) for pair in pairs]
     assert estimates(spark, BottomK(), []) == []

@@ -30,10 +30,11 @@ def test_copies_passages_loops_and_odd_rows(spark, configure):
     configure(SKEW_LIMITS)
     rng = random.Random(0)
     passage, original = prose(rng, 70).split(), prose(rng, 200)
-    texts = [f"{prose(rng, rng.randint(0, 40))} {' '.join(passage)}\n{prose(rng, rng.randint(0, 40))}" for _ in range(40)]
+    texts = [f"{prose(rng, size)} {' '.join(passage)}\n{prose(rng, rng.randint(0, 40))}" for size in range(40)]
     texts += [" ".join([f"<{size}", *passage[5 : 5 + size], f"{size}>"]) for size in (18, 34, 35, 36)]
     texts += [original] * 40 + [original.replace(rng.choice(original.split()), "edit", 1) for _ in range(10)]
-    texts += ["a " * 35, "b " * 36, "c " * 5000, "x " + "d e f " * 30 + "y", original.upper(), original.replace(" ", "\t")]
+    texts += ["a " * 35, "b " * 36, "c " * 5000, "x " + "d e f " * 30 + "y"]
+    texts += [original.upper(), original.replace(" ", "\t")]
     texts += [f"{prose(rng, 120_000)} {' '.join(passage[:40])} end"]
     rows = [*enumerate(texts), *odd_rows()]
     found = remove_repeats(documents(spark, rows)).collect()
@@ -53,7 +54,8 @@ def test_a_graph_full_of_branches(spark, monkeypatch, colliding):
 def test_the_layout_of_what_is_kept_stays(spark):
     rows = [(1, " a\tb  x y\nc x y d\n"), (2, "x y e  f x y "), (3, "x y")]
     cut = remove_repeats(documents(spark, rows), 2).select("doc_id", "text", "removed_spans")
-    assert sorted(cut.collect()) == [(1, " a\tb\nc d\n", [(2, 4), (5, 7)]), (2, "e  f", [(0, 2), (4, 6)]), (3, "", [(0, 2)])]
+    expected = [(1, " a\tb\nc d\n", [(2, 4), (5, 7)]), (2, "e  f", [(0, 2), (4, 6)]), (3, "", [(0, 2)])]
+    assert sorted(cut.collect()) == expected
 
 
 def test_the_query_matches_its_statement(spark, folders):
