@@ -21,6 +21,7 @@ from shelfmill.llm.groups import Forest, assign_groups, name_groups
 from shelfmill.llm.rows import attach, document_key
 from shelfmill.llm.tiles import Tiles, compare_in_tiles
 from shelfmill.operators.skew import skew_join
+from shelfmill.settings import SHUFFLE_PARTITIONS
 from shelfmill.sources.scratch import materialize
 
 BITS = 64
@@ -54,8 +55,10 @@ class Ring:
 
     def buckets(self, nodes: DataFrame) -> DataFrame:
         masks = ", ".join(f"{mask - (mask >> 63 << 64)}L" for _, mask in self.keys)
-        keyed = nodes.selectExpr("node", f"posexplode(array({masks})) AS (key_no, mask)")
-        return keyed.selectExpr("key_no", "node & mask AS bits", "node", "false AS guest")
+        # Fingerprints are small and each becomes many rows, so a file split of them would be too much for one task.
+        dealt = nodes.select("node").repartition(SHUFFLE_PARTITIONS.of(nodes.sparkSession), "node")
+        keyed = dealt.selectExpr("node", f"posexplode(array({masks})) AS (key_no, mask)")
+        return keyed.selectExpr("key_no", "node & mask AS bits", "node")
 
     def close_pairs(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The pairs whose chain from ``starts`` keeps every budget and whose whole distance is small enough."""

@@ -16,6 +16,8 @@ from shelfmill.llm.batches import run_starts
 from shelfmill.operators.skew import skew_join
 from shelfmill.sources.scratch import materialize
 
+_SAMPLED_ROWS_PER_BLOCK = 32
+
 
 class Tiles(NamedTuple):
     """Whole tiles. Tile ``t`` sets the rows from ``starts[t]`` against those from ``middles[t]`` up to ``stops[t]``.
@@ -39,21 +41,24 @@ def compare_in_tiles(
 ) -> DataFrame:
     """The rows that ``compare`` makes of all tiles. Every two members that should meet do so in exactly one.
 
-    ``members`` has the numeric ``bucket`` columns, ``node`` and ``guest``, and is read several times.
+    ``members`` has the numeric ``bucket`` columns, ``node`` and perhaps ``guest``. It is read several times but
+    shuffled once: a sample tells into how many blocks a bucket must go, which affects only their size.
     """
     if block_rows < 1:
         raise ValueError(f"a block must hold a row, not {block_rows}")
-    guest = F.col("guest")
-    sizes = members.groupBy(*bucket).agg(F.count_if(~guest).alias("residents"), F.count_if(guest).alias("guests"))
-    layout = sizes.where("residents > 0 AND residents + guests > 1").select(
-        *bucket,
-        F.ceil(F.col("residents") / block_rows).cast("int").alias("own_blocks"),
-        F.ceil(F.col("guests") / block_rows).cast("int").alias("guest_blocks"),
+    has_guests = "guest" in members.columns
+    guest = F.col("guest") if has_guests else F.lit(False)
+    step = max(1, block_rows // _SAMPLED_ROWS_PER_BLOCK)
+    layout = (
+        members.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0)
+        .groupBy(*bucket)
+        .agg(*(F.ceil(F.count_if(kind) * step / block_rows).cast("int") for kind in (~guest, guest)))
+        .toDF(*bucket, "own_blocks", "guest_blocks")
     )
-    own, foreign = F.col("own_blocks"), F.col("guest_blocks")
+    placed = skew_join(members, materialize(layout.where("own_blocks > 1 OR guest_blocks > 1")), bucket, "left")
+    own, foreign = F.greatest("own_blocks", F.lit(1)), F.greatest("guest_blocks", F.lit(int(has_guests)))
     block = F.when(guest, own + F.pmod(F.hash("node"), foreign)).otherwise(F.pmod(F.hash("node"), own))
     partners = F.sequence(F.lit(0), F.when(guest, own).otherwise(own + foreign) - 1)
-    placed = skew_join(members, materialize(layout), bucket)
     paired = placed.select(*members.columns, block.alias("own"), F.explode(partners).alias("partner"))
     copies = paired.selectExpr(
         *members.columns, "least(own, partner) AS low", "greatest(own, partner) AS high", "own > partner AS second"
