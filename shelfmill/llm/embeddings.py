@@ -5,6 +5,9 @@ Every vector lives in the cell of its nearest pivot. The line between linked vec
 crosses the boundary ``B`` between their pivots at a point where the triangle inequality is tight, so
 ``d(x, B) + d(y, B) <= d(x, y) <= r``. One of the two is thus within ``r / 2`` of the boundary, and copying just
 those vectors across it, as guests, lets every cell be joined on its own without losing a link.
+
+The same inequality defuses a crowd of near copies. The vectors within ``r / 2`` of their pivot, the cell's *core*,
+all link with each other and are simply counted. Only vectors within ``3r / 2`` of the pivot are compared with them.
 """
 
 import math
@@ -16,11 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfmill.llm.batches import list_array
 from shelfmill.llm.groups import Forest, assign_groups, name_groups
 from shelfmill.llm.rows import attach, unpack
 from shelfmill.llm.tiles import Tiles, compare_in_tiles
+from shelfmill.operators.skew import skew_join
 from shelfmill.sources.scratch import materialize, materialize_measured
 
 # Pivots are picked from a collected sample and travel with the tasks. They affect the cost, never the result.
@@ -31,6 +35,9 @@ _SAMPLE_ROWS_PER_PIVOT = 4
 _STRIP_ROWS = 256
 _ROUNDING_ALLOWANCE = 1e-6
 
+_CELLS = pa.list_(pa.int32())
+_PLACE = pa.struct([("home", pa.int32()), ("core", pa.bool_()), ("visits", _CELLS), ("core_visits", _CELLS)])
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.95, *, pivots: int | None = None, block_rows: int = 8192
@@ -54,10 +61,9 @@ def near_duplicate_vectors(
     )
     nodes, facts = materialize_measured(distinct, count=F.count("*"), length=F.max("length"))
     wanted = min(pivots or math.isqrt(facts["count"]) // 8 + 1, MAX_PIVOTS)
-    chosen = _pick_pivots(nodes, wanted, facts["length"] or 1)
-    members = _cell_members(nodes, chosen, math.sqrt(2 - 2 * threshold))
-    schema = "node bigint, root bigint, links bigint"
-    found = materialize(compare_in_tiles(members, ["length", "cell"], partial(_join, threshold), schema, block_rows))
+    chosen = _pick_pivots(nodes, wanted, facts["length"] or 1, threshold)
+    placed = _placed(nodes, chosen, math.sqrt(2 - 2 * threshold))
+    found = materialize(_links_by_comparing(placed, threshold, block_rows).union(_links_within_cores(placed)))
 
     linked = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     groups = name_groups(assign_groups(linked, found.where("node != root").select("node", "root")))
@@ -84,51 +90,83 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _pick_pivots(nodes: DataFrame, wanted: int, longest: int) -> dict[int, np.ndarray]:
-    """Pivots by vector length. Each is the sampled vector farthest from the earlier ones, so no cluster gets many."""
+def _pick_pivots(nodes: DataFrame, wanted: int, longest: int, threshold: float) -> dict[int, np.ndarray]:
+    """Pivots by vector length: sampled vectors that do not link with each other, so that a crowd gets just one."""
     sample_rows = max(1, min(_SAMPLE_ROWS_PER_PIVOT * wanted, _MAX_SAMPLE_VALUES // longest))
     sample = nodes.orderBy(F.xxhash64("vector")).limit(sample_rows).select("length", "vector").toArrow()
     pivots = {}
     for length in pc.unique(sample["length"]).to_pylist():
         units = _unit_rows(sample.filter(pc.field("length") == length)["vector"])
-        picked, nearness = [], np.full(len(units), -np.inf)
-        for _ in range(math.ceil(len(units) / _SAMPLE_ROWS_PER_PIVOT)):
-            picked.append(nearness.argmin())
-            nearness = np.maximum(nearness, units @ units[picked[-1]])
+        picked, eligible = [], np.ones(len(units), bool)
+        while eligible.any() and len(picked) * _SAMPLE_ROWS_PER_PIVOT < len(units):
+            picked.append(eligible.argmax())
+            eligible &= units @ units[picked[-1]] < threshold - _ROUNDING_ALLOWANCE
         pivots[length] = units[picked]
     return pivots
 
 
-def _cell_members(nodes: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
-    """A row for each vector in its ``home`` cell and in every cell that it ``visits`` as a guest."""
+def _placed(nodes: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
+    """Add each vector's ``home`` cell, whether it is in its ``core``, and the cells and cores that it ``visits``."""
 
-    @F.arrow_udf("array<int>")
-    def cells_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spacings = {length: np.sqrt(np.maximum(2 - 2 * own @ own.T, 0)) for length, own in pivots.items()}
+    @F.arrow_udf(from_arrow_type(_PLACE))
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spacings = {length: _distances(own @ own.T) for length, own in pivots.items()}
         for batch in batches:
             for start in range(0, len(batch), _STRIP_ROWS):
                 yield _place(batch[start : start + _STRIP_ROWS], pivots, spacings, radius)
 
-    placed = materialize(nodes.select("node", "copies", "length", "vector", cells_of("vector").alias("cells")))
-    members = placed.select("*", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell"))
-    return members.selectExpr("*", "cell != home AS guest", "if(cell = home, cells, array()) AS visits").drop("cells")
+    own = ["node", "copies", "length", "vector"]
+    return materialize(nodes.select(*own, place("vector").alias("place")).select(*own, "place.*"))
+
+
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
 def _place(vectors: pa.Array, pivots: dict, spacings: dict, radius: float) -> pa.Array:
-    """Each vector's cells, its home first. Vectors of a length without pivots share one cell."""
+    """Vectors of a length without pivots share one cell, which has no core."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    cells = [np.zeros(1, int)] * len(vectors)
+    places = [(0, False, [], [])] * len(vectors)
     for length in pivots.keys() & set(lengths.tolist()):
         rows = np.flatnonzero(lengths == length)
-        nearness = _unit_rows(vectors.take(rows)) @ pivots[length].T
-        homes = nearness.argmax(axis=1)
-        # The distance to the boundary is the gap in nearness over the spacing of the two pivots.
-        gaps = nearness.max(axis=1, keepdims=True) - nearness
+        cosines = _unit_rows(vectors.take(rows)) @ pivots[length].T
+        homes, distances = cosines.argmax(axis=1), _distances(cosines)
+        core = distances.min(axis=1) <= radius / 2 - _ROUNDING_ALLOWANCE
+        near_core = distances <= 3 * radius / 2 + _ROUNDING_ALLOWANCE
+        near_core[core, homes[core]] = False
+        # The distance to a boundary is the gap between the cosines over the spacing of the two pivots.
+        gaps = cosines.max(axis=1, keepdims=True) - cosines
         near_boundary = gaps <= spacings[length][homes] * radius / 2 + _ROUNDING_ALLOWANCE
         near_boundary[np.arange(len(rows)), homes] = False
-        for row, home, near in zip(rows, homes, near_boundary):
-            cells[row] = np.append(home, np.flatnonzero(near))
-    return list_array(np.concatenate(cells).astype(np.int32), [len(own) for own in cells])
+        for row, *own, cells, cores in zip(rows, homes.tolist(), core.tolist(), near_boundary, near_core):
+            places[row] = (*own, np.flatnonzero(cells).tolist(), np.flatnonzero(cores).tolist())
+    return pa.array(places, _PLACE)
+
+
+def _links_within_cores(placed: DataFrame) -> DataFrame:
+    cores = placed.where("core").select("length", "home", "node", "copies")
+    totals = cores.groupBy("length", "home").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    # There is at most one core for each pivot.
+    return cores.join(F.broadcast(totals), ["length", "home"]).selectExpr("node", "root", "total - copies AS links")
+
+
+def _links_by_comparing(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """``(node, root, links)`` from the join of each cell. Its core and the rest of it are buckets of their own."""
+    roles = """inline(concat(
+        array(named_struct('cell', home, 'at_core', core, 'guest', false)),
+        transform(visits, cell -> named_struct('cell', cell, 'at_core', false, 'guest', true)),
+        transform(core_visits, cell -> named_struct('cell', cell, 'at_core', true, 'guest', true))
+    ))"""
+    members = placed.selectExpr("*", roles).withColumn("visits", F.expr("if(guest, array(), visits)"))
+    return compare_in_tiles(
+        members.drop("core", "core_visits"),
+        ["length", "cell", "at_core"],
+        partial(_join, threshold),
+        "node bigint, root bigint, links bigint",
+        block_rows,
+        guest=F.col("guest"),
+        settled=F.col("at_core"),
+    )
 
 
 def _join(threshold: float, tiles: Tiles) -> Iterator[pa.RecordBatch]:

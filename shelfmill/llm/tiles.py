@@ -1,7 +1,8 @@
 """Comparing the members of buckets in tiles of bounded size, however crowded a bucket is.
 
 A bucket's rows are hashed into blocks, and every two blocks make a tile that any task can take. A *guest* is
-compared with the bucket's residents, but not with other guests.
+compared with the bucket's residents, but not with other guests. *Settled* residents, whose links with each other
+are known, are compared with the guests only.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -9,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.llm.batches import run_starts
@@ -38,16 +39,19 @@ def compare_in_tiles(
     compare: Callable[[Tiles], Iterable[pa.RecordBatch]],
     schema: str,
     block_rows: int,
+    guest: Column | None = None,
+    settled: Column | None = None,
 ) -> DataFrame:
     """The rows that ``compare`` makes of all tiles. Every two members that should meet do so in exactly one.
 
-    ``members`` has the numeric ``bucket`` columns, ``node`` and perhaps ``guest``. It is read several times but
-    shuffled once: a sample tells into how many blocks a bucket must go, which affects only their size.
+    ``members`` has the numeric ``bucket`` columns and ``node``. It is read several times but shuffled once: a sample
+    tells into how many blocks a bucket must go, which affects only their size. ``guest`` is a condition on a member,
+    and ``settled`` one on its bucket.
     """
     if block_rows < 1:
         raise ValueError(f"a block must hold a row, not {block_rows}")
-    has_guests = "guest" in members.columns
-    guest = F.col("guest") if has_guests else F.lit(False)
+    has_guests = guest is not None
+    guest, settled = (F.lit(False) if condition is None else condition for condition in (guest, settled))
     step = max(1, block_rows // _SAMPLED_ROWS_PER_BLOCK)
     layout = (
         members.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0)
@@ -58,7 +62,7 @@ def compare_in_tiles(
     placed = skew_join(members, materialize(layout.where("own_blocks > 1 OR guest_blocks > 1")), bucket, "left")
     own, foreign = F.greatest("own_blocks", F.lit(1)), F.greatest("guest_blocks", F.lit(int(has_guests)))
     block = F.when(guest, own + F.pmod(F.hash("node"), foreign)).otherwise(F.pmod(F.hash("node"), own))
-    partners = F.sequence(F.lit(0), F.when(guest, own).otherwise(own + foreign) - 1)
+    partners = F.sequence(F.when(settled & ~guest, own).otherwise(0), F.when(guest, own).otherwise(own + foreign) - 1)
     paired = placed.select(*members.columns, block.alias("own"), F.explode(partners).alias("partner"))
     copies = paired.selectExpr(
         *members.columns, "least(own, partner) AS low", "greatest(own, partner) AS high", "own > partner AS second"

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfmill.llm import queries
+from shelfmill.llm import embeddings, queries
 from shelfmill.llm.embeddings import near_duplicate_vectors
 from tests import brute_force
 from tests.llm.corpus import SKEW_LIMITS, keeps_clashes, with_clashes
@@ -50,12 +50,19 @@ def test_every_link_is_found_and_counted_once(spark, configure, threshold, pivot
     assert all(map(keeps_clashes, found))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_members(spark, monkeypatch):
+    crowd = np.ones(16) + np.random.default_rng(0).normal(scale=0.03, size=(5000, 16))
+    monkeypatch.setattr(embeddings, "_join", lambda threshold, tiles: [])
+    found = near_duplicate_vectors(spark.createDataFrame(table(list(enumerate(crowd.tolist())), pa.float32())))
+    assert bag(found.select("n_links", "component_id")) == {(4999, 0): 5000}
+
+
 def test_the_query_matches_its_statement_in_many_dimensions(spark, tmp_path):
     rng = np.random.default_rng(0)
     near_threshold = np.repeat(rng.normal(size=(150, 64)), 5, axis=0) + rng.normal(scale=0.23, size=(750, 64))
-    embeddings = table(list(enumerate([*near_threshold.tolist(), *UNUSABLE])), pa.float32())
-    pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+    vectors = table(list(enumerate([*near_threshold.tolist(), *UNUSABLE])), pa.float32())
+    pq.write_table(vectors, tmp_path / "embeddings.parquet")
     with duckdb.connect() as database:
-        expected = database.register("embeddings", embeddings).sql(queries.EMBEDDING_DUPLICATES_SQL).fetchall()
+        expected = database.register("embeddings", vectors).sql(queries.EMBEDDING_DUPLICATES_SQL).fetchall()
     assert {links for _, links, *_ in expected} == set(range(5))
     assert bag(queries.embedding_duplicates(spark, str(tmp_path))) == Counter(expected)
