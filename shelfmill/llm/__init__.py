@@ -1 +1,11 @@
-"""Operators that prepare a text corpus for training a language model. Nothing else in the library imports them."""
+"""Operators that prepare a text corpus for training a language model. Nothing else in the library imports them.
+
+These hold for every operator; each one's docstring adds what it makes of nulls, ties and repeated rows.
+
+* A text is read whole, however long, and an empty or null one has no words.
+* An empty table gives an empty result with the usual columns.
+* A caller's further columns may have any names. They never affect a result, and an operator that returns the
+  caller's rows keeps them, except that a column it adds replaces one of the same name.
+* Results depend neither on how the input is partitioned nor on tasks being retried. Intermediate tables go to
+  ``spark.checkpoint.dir``.
+"""

@@ -111,7 +111,7 @@ class Tokenizer:
         self._vocabulary = spark.sparkContext.broadcast(Vocabulary(read_ranks(rank_file), pattern))
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text; none for a null or empty one.
+        """The ids of a whole text, however long; none for a null or empty one. No other row or column matters.
 
         The names of special tokens are ordinary text, and bytes that are not UTF-8 count as U+FFFD.
         """

@@ -73,7 +73,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_grams: int = 30
 
     ``score`` is 1 less the distance as a share of the largest possible. A tie goes to the first language by code
     point. A text that is null or has no letter, and any text if no language was learned, gets ``und`` and 0.
-    Columns of the two names are replaced.
+    Repeated rows get the same answer. Columns of the two names are replaced and all others kept.
     """
     nearest = map_texts("text", partial(_nearest, profiles, text_grams), "lang_pred string, score double")
     return docs.withColumns({"lang_pred": nearest["lang_pred"], "score": nearest["score"]})

@@ -49,7 +49,8 @@ def scan_licenses(
     and template with a ``containment`` of ``threshold`` or more. ``labels`` adds the best matches of each family to
     the base labels, all of them in a tie. ``score`` is the best containment, 1 with a phrase and 0 with no label.
 
-    A block starts every :func:`block_stride` words and is twice that long, so no notice falls between two.
+    A block starts every :func:`block_stride` words and is twice that long, so no notice falls between two,
+    however long the text. Further columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"containment must be above 0 and at most 1, not {threshold}")

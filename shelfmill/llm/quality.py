@@ -75,7 +75,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Every row with its ``score``, the chance of label 1, and ``predicted``: 1 from a score of 0.5 on.
 
-    Only ``text`` is looked at, a null one as if it were empty. Columns of the two names are replaced.
+    Only the whole ``text`` is looked at, a null one as if it were empty, so repeated rows score alike and no rows
+    give no scores. Columns of the two names are replaced and all others kept.
     """
     measured = docs.withColumn("score", text_statistics("text"))
     scored = measured.withColumn("score", model.probability(F.col("score")))

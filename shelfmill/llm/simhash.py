@@ -116,7 +116,7 @@ def near_duplicate_texts(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     The fingerprint has 16 hexadecimal digits. ``component_id`` is the smallest id reachable through fingerprints
     at most ``max_distance`` bits apart, and null only if all those ids are. Null and blank texts are copies of
-    each other.
+    each other. Further columns are ignored, and an empty table gives no rows.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
     nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))

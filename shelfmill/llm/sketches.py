@@ -29,7 +29,10 @@ class BottomK:
             raise ValueError(f"{self} needs a size of 2 and a shingle of 1 word at least")
 
     def of(self, text: Column | str) -> Column:
-        """The sketch of a whole text. A text shorter than a shingle is one shingle; a null or blank one has none."""
+        """The sketch of a whole text, however long. Equal texts get equal sketches; no other column matters.
+
+        A repeated shingle counts once. A text shorter than a shingle is one shingle; a null or blank one has none.
+        """
         return map_texts(text, self._sketches, "array<bigint>")
 
     def merge(self, a: Column, b: Column) -> Column:

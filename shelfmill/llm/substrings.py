@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     A word goes if it lies in ``window`` consecutive words that also start anywhere else in the input, in the same
     text or another. No occurrence is spared. Each row is a document, so repeated rows cancel each other, whatever
     their ids. Words are compared unchanged; the white space between kept words stays, and a null text stays null.
-    Columns of the new names are replaced.
+    A text shorter than the window loses nothing. Columns of the new names are replaced and all others kept.
     """
     joined = attach(docs, document_key(), repeated_spans(docs, window))
     joined = joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))

@@ -113,7 +113,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None =
 
     Where no rule fits, the model allows a URL from a probability of 0.5 on. Without a ``model``, one is learned
     from the pages that the rules decide; if there are none, everything is allowed. A null URL is judged as an
-    empty one. Columns of these names are replaced.
+    empty one, a long one whole, and repeated rows alike. Columns of these names are replaced and all others kept.
     """
     ruled = apply_rules(pages, rules)
     model = model or fit_url_model(ruled)
