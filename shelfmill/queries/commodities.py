@@ -63,10 +63,11 @@ def category_name_path_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATEGORY_NAME_PATH_MAPPING_SQL = f"""
 WITH {sql.CLEAN_NAMES}, {sql.COMMODITIES},
-filed AS (
-    SELECT DISTINCT clean_name, commodity_id, path FROM commodities
-    JOIN names ON shop_id = {sql.integer("f[2]", "BIGINT")} AND cat_id = {sql.integer("f[3]", "BIGINT")}
+filings AS MATERIALIZED (
+    SELECT commodity_id, path, {sql.integer("f[2]", "BIGINT")} AS shop_id, {sql.integer("f[3]", "BIGINT")} AS cat_id
+    FROM commodities
 ),
+filed AS (SELECT DISTINCT clean_name, commodity_id, path FROM filings JOIN names USING (shop_id, cat_id)),
 totals AS (SELECT clean_name, count(DISTINCT commodity_id) AS total FROM filed GROUP BY ALL),
 by_path AS (SELECT clean_name, path, count(*) AS cnt FROM filed GROUP BY ALL)
 SELECT clean_name, total AS commodities, path AS usual_path, cnt AS path_commodities
