@@ -36,7 +36,10 @@ def map_texts(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         slices = text_slices(columns[0], slice_bytes)
-        return pa.concat_arrays([compute(texts, *(column[rows] for column in columns[1:])) for rows, texts in slices])
+        result = pa.concat_arrays([compute(texts, *(column[rows] for column in columns[1:])) for rows, texts in slices])
+        # Workers outlive their tasks, and would otherwise keep the most memory that any batch has needed.
+        pa.default_memory_pool().release_unused()
+        return result
 
     function = F.arrow_udf(in_slices, returns)
     return (function.asNondeterministic() if once else function)(text_bytes(text), *others)

@@ -27,9 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The vocabulary is broadcast, so its size is checked.
 MAX_RANK_FILE_BYTES = 32 << 20
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _SLICE_IDS = 1 << 20
-_REMEMBERED_PIECES = 1 << 20
+_REMEMBERED_PIECES = 1 << 19
 _REMEMBERED_PIECE_BYTES = 32
 
 
