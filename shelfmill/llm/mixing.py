@@ -95,7 +95,8 @@ def repeat_rows(drawn: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, weigh: Callable[[DataFrame], DataFrame], seed: int = 0, **limits) -> DataFrame:
     """The mix of ``(doc_id, text, source)`` in one call, with just the columns of ``docs``; see :func:`plan_mix`."""
     measured = measure(docs.select("doc_id", "text", "source", F.struct("*").alias("document")), seed)
-    return repeat_rows(draw_copies(measured, plan_mix(measured, weigh, **limits))).select("document.*")
+    plan = plan_mix(measured, weigh, **limits)
+    return repeat_rows(draw_copies(measured.select("source", "ticket", "document"), plan)).select("document.*")
 
 
 def _copies(ticket: Column, seed: Column) -> Column:
