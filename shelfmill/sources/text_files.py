@@ -137,7 +137,7 @@ class TextOutput:
         split = pieces.where("parts > 1")
         shard = _shard(pieces, key, 1 if shards is None else shards)
         # Each of these keys fills several pieces, so there are fewer of them than files to splice.
-        breaks = sorted(split.where("part_no = 0").select(key).toArrow()[key].to_pylist())
+        breaks = sorted(own for (own,) in split.where("part_no = 0").select(key).collect())
         if shards is None or not breaks:
             self.write_pairs(pieces.where("parts = 1"), key, value, shards=shards)
         if not breaks:
