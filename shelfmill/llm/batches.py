@@ -1,5 +1,6 @@
 """Array arithmetic over the UTF-8 bytes of a few texts at a time, for use inside tasks."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -14,6 +15,7 @@ SLICE_BYTES = 1 << 19
 
 # Words are separated by the space and by TAB, LF, VT, FF and CR, as ``bytes.split`` has it.
 WHITE_SPACE = r"\x20\x09-\x0D"
+_GAP = re.compile(f"[{WHITE_SPACE}]".encode())
 _IS_WORD_BYTE = bytes(not bytes([value]).isspace() for value in range(256))
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -55,6 +57,20 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         yield rows, texts[rows].to_numpy(zero_copy_only=False).tolist()
 
 
+def text_parts(text: bytes, overlap: int = 0) -> Iterator[bytes]:
+    """A text cut between words into parts of about :data:`SLICE_BYTES`, so that its words are never all in memory.
+
+    Each part starts with the ``overlap`` words before it. Every run of ``overlap + 1`` words thus lies in exactly one
+    part, and a text without such a run is whole in the last. There is always a part, if only an empty one.
+    """
+    start, carried = 0, b""
+    while gap := _GAP.search(text, start + SLICE_BYTES):
+        part = carried + text[start : gap.start()]
+        yield part
+        start, carried = gap.start(), b" ".join(part.rsplit(None, overlap)[-overlap:] if overlap else ())
+    yield carried + text[start:]
+
+
 def even_slices(sizes: np.ndarray, total: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to about ``total``."""
     starts = run_starts(offsets(sizes)[:-1] // total).tolist()

@@ -10,6 +10,7 @@ import os
 from array import array
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ MAX_RANK_FILE_BYTES = 32 << 20
 
 _SLICE_BYTES = 2 << 20
 _SLICE_IDS = 1 << 20
+_SLICE_PIECES = 1 << 16
 _REMEMBERED_PIECES = 1 << 19
 _REMEMBERED_PIECE_BYTES = 32
 
@@ -73,7 +75,7 @@ class Vocabulary:
         self._merged: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> pa.Array:
-        split = [pa.array(self._pattern.findall(text.decode(errors="replace")), pa.large_binary()) for text in texts]
+        split = [self._split(text) for text in texts]
         pieces = pa.concat_arrays(split).dictionary_encode()
         slots = self._whole.find(pieces.dictionary)
         missed = slots < 0
@@ -93,6 +95,15 @@ class Vocabulary:
         texts = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
         return pc.if_else(ids.is_valid(), texts, None)
 
+    def _split(self, text: bytes) -> pa.Array:
+        """A text's pre-tokens. Those of a long one are packed as they are found, not listed as strings first."""
+        decoded = text.decode(errors="replace")
+        if len(text) <= _SLICE_BYTES:
+            return pa.array(self._pattern.findall(decoded), pa.large_binary())
+        matches = self._pattern.finditer(decoded)
+        parts = iter(lambda: [match[0] for match in islice(matches, _SLICE_PIECES)], [])
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+
     def _merge(self, piece: bytes) -> bytes:
         packed = array("i", merge_bytes(piece, self._ranks)).tobytes()
         if len(piece) <= _REMEMBERED_PIECE_BYTES:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfmill.llm.batches import map_texts
+from shelfmill.llm.batches import map_texts, text_parts
 from shelfmill.llm.license_notices import PHRASES, TEMPLATES, Template
 from shelfmill.sources.scratch import materialize
 
@@ -85,19 +85,22 @@ def _read(text: str, token_no: Mapping[tuple, int], phrases: Mapping[str, str],
         raise ValueError("a phrase needs a word")
 
     def read(text: bytes) -> tuple:
-        words = _words(text)
-        spaced, places = b" %s " % b" ".join(words), []
+        runs, blocks, n_words, last = [], defaultdict(set), 0, []
+        for words in filter(None, map(bytes.split, text_parts(text.translate(_TO_WORDS)))):
+            tokens = np.fromiter(map(token_no.get, pairwise(last + words), repeat(-1)), np.int32)
+            for at in np.flatnonzero(tokens >= 0).tolist():
+                latest = (n_words - len(last) + at) // stride
+                for block in range(max(latest - 1, 0), latest + 1):
+                    blocks[block * stride].add(int(tokens[at]))
+            runs.append(b" ".join(words))
+            n_words, last = n_words + len(words), words[-1:]
+        spaced, places = b" ".join([b"", *runs, b""]), []
         for needle, label in needles:
             word, counted, at = 0, 0, -1
             while (at := spaced.find(needle, at + 1)) >= 0:
                 word, counted = word + spaced.count(b" ", counted, at), at
                 places.append((word, label))
-        tokens = np.fromiter(map(token_no.get, pairwise(words), repeat(-1)), np.int32)
-        blocks = defaultdict(set)
-        for at in np.flatnonzero(tokens >= 0).tolist():
-            for block in range(max(at // stride - 1, 0), at // stride + 1):
-                blocks[block * stride].add(int(tokens[at]))
-        return len(words), places, [(start, list(own)) for start, own in blocks.items()]
+        return n_words, places, [(start, list(own)) for start, own in blocks.items()]
 
     returns = from_arrow_type(_READING).simpleString()
     return map_texts(text, lambda texts: pa.array([read(text) for text in texts], _READING), returns)

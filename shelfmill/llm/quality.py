@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.llm.batches import map_texts
+from shelfmill.llm.batches import map_texts, text_parts
 from shelfmill.llm.rule_ensemble import RuleEnsemble, fit_rules
 
 log = logging.getLogger(__name__)
@@ -90,17 +90,19 @@ def keep_good(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
 
 def _measure(text: bytes) -> tuple[float, ...]:
-    words = text.split()
-    lines = [line for line in map(bytes.strip, text.splitlines()) if line]
-    uses, word_count, line_count = Counter(words), max(len(words), 1), max(len(lines), 1)
-    histogram = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    uses, histogram = Counter(), 0
+    for part in text_parts(text):
+        uses.update(part.split())
+        histogram += np.bincount(np.frombuffer(part, np.uint8), minlength=256)
+    words, lines = uses.total(), [line for line in map(bytes.strip, text.splitlines()) if line]
+    word_count, line_count = max(words, 1), max(len(lines), 1)
     return (
-        len(words),
+        words,
         (len(text) - histogram[32] - histogram[9:14].sum()) / word_count,
         # On a logarithmic scale, the share of distinct words hardly depends on the length of the text.
         math.log(word_count / max(len(uses), 1)) / math.log(word_count + 1),
         (max(uses.values(), default=1) - 1) / word_count,
-        len(words) / line_count,
+        words / line_count,
         (len(lines) - len(set(lines))) / line_count,
         sum(line[-1] not in b".!?\"'" for line in lines) / line_count,
         *(_IN_CLASS @ histogram / max(len(text), 1)),

@@ -8,6 +8,7 @@ survivors get the full Hamming check. No link is missed.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, combinations, repeat
 
 import numpy as np
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.llm.batches import map_texts
+from shelfmill.llm.batches import map_texts, text_parts
 from shelfmill.llm.groups import Forest, assign_groups, name_groups
 from shelfmill.llm.rows import attach, document_key
 from shelfmill.llm.tiles import Tiles, compare_in_tiles
@@ -92,15 +93,7 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     """
     if shingle_words < 1:
         raise ValueError(f"a shingle needs a word, not {shingle_words}")
-
-    def fingerprint(text: bytes) -> int:
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-        hashes = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED)))
-        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
-        majority = bits.sum(axis=0, dtype=np.int32) > len(bits) // 2
-        return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
-
+    fingerprint = partial(_fingerprint, shingle_words)
     return map_texts(text, lambda texts: pa.array(map(fingerprint, texts), pa.int64()), "bigint")
 
 
@@ -136,3 +129,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     keepers = group_fingerprints(nodes, max_distance).groupBy("group").agg(F.min("claim")["key"].alias("key"))
     kept = attach(docs, document_key(), materialize(keepers.select("key")), "semi")
     return kept.dropDuplicates(["key"]).select("row.*")
+
+
+def _fingerprint(shingle_words: int, text: bytes) -> int:
+    ones, count = 0, 0
+    for part in text_parts(text, shingle_words - 1):
+        words = part.lower().split()
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+        hashes = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED)))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
+        ones, count = ones + bits.sum(axis=0, dtype=np.int32), count + len(bits)
+    if words and not count:
+        return int.from_bytes(xxhash.xxh64_digest(b" ".join(words), _SEED), "big", signed=True)
+    return int.from_bytes(np.packbits(ones > count // 2).tobytes(), "big", signed=True)

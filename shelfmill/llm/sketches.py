@@ -5,6 +5,7 @@ last value if it is full, and any value if it is not. Two sketches are therefore
 nearer horizon, which is a uniform sample of both texts, and every estimate is exact while no sketch is full.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmill.llm.batches import Words, list_array, map_texts, run_starts
+from shelfmill.llm.batches import SLICE_BYTES, Words, list_array, map_texts, run_starts, text_parts
 
 _LARGEST_HASH = 2**63 - 1
 
@@ -78,12 +79,23 @@ class BottomK:
         return F.size(hashes) - beyond
 
     def _sketches(self, texts: list[bytes]) -> pa.Array:
-        words = Words(texts)
+        short = self._smallest(Words([text for text in texts if len(text) <= SLICE_BYTES]))
+        sketches = [next(short) if len(text) <= SLICE_BYTES else self._merged_from_parts(text) for text in texts]
+        return list_array(np.concatenate(sketches), [len(sketch) for sketch in sketches])
+
+    def _merged_from_parts(self, text: bytes) -> np.ndarray:
+        sketch = np.zeros(0, np.int64)
+        for part in text_parts(text, self.shingle_words - 1):
+            words = Words([part])
+            if words.counts[0] >= self.shingle_words:
+                sketch = np.union1d(sketch, next(self._smallest(words)))[: self.size]
+        return sketch if len(sketch) else next(self._smallest(words))
+
+    def _smallest(self, words: Words) -> Iterator[np.ndarray]:
         hashes = (words.run_hashes(self.shingle_words) >> 1).view(np.int64)
         shingles = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
         ordered = (np.sort(hashes[first : first + count]) for first, count in zip(words.first, shingles))
-        sketches = [values[run_starts(values)[: self.size]] for values in ordered]
-        return list_array(np.concatenate(sketches), [len(sketch) for sketch in sketches])
+        return (values[run_starts(values)[: self.size]] for values in ordered)
 
 
 def to_hex(sketch: Column) -> Column:

@@ -55,6 +55,13 @@ def test_forgetting_merged_pieces_changes_nothing(ranks, expected_ids, monkeypat
     assert [forgetful.encode([text.encode()])[0].as_py() for _ in range(2)] == [expected_ids(text)] * 2
 
 
+def test_splitting_a_long_text_in_parts_changes_nothing(vocabulary, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "_SLICE_BYTES", 5)
+    monkeypatch.setattr(bpe, "_SLICE_PIECES", 3)
+    texts = [*filter(None, ODD_TEXTS), "", prose(random.Random(0), 500)]
+    assert vocabulary.encode([text.encode() for text in texts]).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(ValueError, match="single byte"):
         bpe.Vocabulary({b"a": 0})
