@@ -5,6 +5,10 @@ segment on, the first ``l`` segments differ in at most ``l * d / m`` bits, for e
 only a few ways to place the segments that differ at all. Each way is a bucket key made of the other segments, so
 only fingerprints that agree on those meet. Their chains are checked against the budgets bit by bit, and the
 survivors get the full Hamming check. No link is missed.
+
+A crowd of near copies fills a few buckets. Their members agree on the key, so all their differences lie in the other
+bits, and the principle holds again for a ring of just those. A crowded bucket is divided that way until it is small
+or has too few open bits to be large, which bounds the comparisons of a fingerprint however many near copies it has.
 """
 
 from collections.abc import Iterator
@@ -23,26 +27,28 @@ from shelfmill.llm.rows import attach, document_key
 from shelfmill.llm.tiles import Tiles, compare_in_tiles
 from shelfmill.operators.skew import skew_join
 from shelfmill.settings import SHUFFLE_PARTITIONS
-from shelfmill.sources.scratch import materialize
+from shelfmill.sources.scratch import materialize, materialize_measured
 
 BITS = 64
 MAX_DISTANCE = 8
 
 _SEED = 42
+_SAMPLED_ROWS_PER_CROWD = 64
 
 
 class Ring:
     """The chains that two fingerprints within ``max_distance`` bits must have one of.
 
     For 4 bits these are 6 of 9 segments with the budgets 0, 0, 1, 1, 2, 2, which give 45 keys of 28 or 29 bits.
+    A ring of a smaller ``width`` is laid over the ``rest`` of a fingerprint: the bits that its crowd leaves open.
     """
 
-    def __init__(self, max_distance: int):
+    def __init__(self, max_distance: int, width: int = BITS):
         if not 0 <= max_distance <= MAX_DISTANCE:
             raise ValueError(f"the distance must be 0 to {MAX_DISTANCE} bits, not {max_distance}")
         count = 2 * max_distance + 1
         length = min(count, max_distance + 2)
-        segments = [2 ** (BITS * (i + 1) // count) - 2 ** (BITS * i // count) for i in range(count)]
+        segments = [2 ** (width * (i + 1) // count) - 2 ** (width * i // count) for i in range(count)]
         chains = [[segments[(start + step) % count] for step in range(length)] for start in range(count)]
         self.max_distance = max_distance
         self.budgets = [(step + 1) * max_distance // count for step in range(length)]
@@ -53,13 +59,16 @@ class Ring:
             for differing in combinations(range(length), self.budgets[-1])
             if all(spent <= self.budgets[step] for spent, step in enumerate(differing, 1))
         ]
+        self.open_bits = width - min(mask.bit_count() for _, mask in self.keys)
+        self.column = "node" if width == BITS else "rest"
 
-    def buckets(self, nodes: DataFrame) -> DataFrame:
+    def buckets(self, prints: DataFrame) -> DataFrame:
+        """A row for each fingerprint and key, with the key's number, its ``mask`` and the ``bits`` under that."""
         masks = ", ".join(f"{mask - (mask >> 63 << 64)}L" for _, mask in self.keys)
         # Fingerprints are small and each becomes many rows, so a file split of them would be too much for one task.
-        dealt = nodes.select("node").repartition(SHUFFLE_PARTITIONS.of(nodes.sparkSession), "node")
-        keyed = dealt.selectExpr("node", f"posexplode(array({masks})) AS (key_no, mask)")
-        return keyed.selectExpr("key_no", "node & mask AS bits", "node")
+        dealt = prints.repartition(SHUFFLE_PARTITIONS.of(prints.sparkSession), "node")
+        keyed = dealt.selectExpr("*", f"posexplode(array({masks})) AS (key_no, mask)")
+        return keyed.selectExpr("*", f"{self.column} & mask AS bits")
 
     def close_pairs(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The pairs whose chain from ``starts`` keeps every budget and whose whole distance is small enough."""
@@ -70,9 +79,9 @@ class Ring:
 
     def link(self, tiles: Tiles) -> Iterator[pa.RecordBatch]:
         """Spanning links of many tiles at once: in each pass, every row meets its next partner."""
-        prints = tiles.rows["node"].to_numpy()
+        prints = tiles.rows[self.column].to_numpy()
         starts = np.array([start for start, _ in self.keys])[tiles.rows["key_no"].to_numpy()]
-        nodes, node_no = np.unique(prints, return_inverse=True)
+        nodes, node_no = np.unique(tiles.rows["node"].to_numpy(), return_inverse=True)
         middle, stop, diagonal = (np.repeat(column, tiles.stops - tiles.starts) for column in tiles[2:])
         rows = np.flatnonzero(np.arange(len(prints)) < middle)
         partners = np.where(diagonal[rows], rows + 1, middle[rows])
@@ -97,11 +106,14 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     return map_texts(text, lambda texts: pa.array(map(fingerprint, texts), pa.int64()), "bigint")
 
 
-def group_fingerprints(nodes: DataFrame, max_distance: int = 4, block_rows: int = 2048) -> DataFrame:
-    """Add the ``group`` of each ``node``, a distinct fingerprint. ``nodes`` is read several times."""
-    ring = Ring(max_distance)
-    links = compare_in_tiles(ring.buckets(nodes), ["key_no", "bits"], ring.link, "a bigint, b bigint", block_rows)
-    return assign_groups(nodes, links)
+def group_fingerprints(
+    nodes: DataFrame, max_distance: int = 4, block_rows: int = 2048, crowd_rows: int = 65_536
+) -> DataFrame:
+    """Add the ``group`` of each ``node``, a distinct fingerprint. ``nodes`` is read several times.
+
+    A bucket of over ``crowd_rows`` gets a ring of its own. Like ``block_rows``, that affects only the cost.
+    """
+    return assign_groups(nodes, _links(nodes.select("node"), Ring(max_distance), block_rows, crowd_rows))
 
 
 def near_duplicate_texts(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -131,6 +143,30 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
+def _links(prints: DataFrame, ring: Ring, block_rows: int, crowd_rows: int) -> DataFrame:
+    """``(a, b)`` links that span the groups of all ``node``, or those within each crowd of ``(crowd, node, rest)``."""
+    members = ring.buckets(prints)
+    bucket = [name for name in members.columns if name in ("crowd", "key_no", "bits")]
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return compare_in_tiles(rows.drop("mask", "crowd_no"), bucket, ring.link, "a bigint, b bigint", block_rows)
+
+    inner = Ring(ring.max_distance, ring.open_bits)
+    if 2**ring.open_bits <= crowd_rows or inner.open_bits == ring.open_bits:
+        return compared(members)
+    step = max(1, crowd_rows // _SAMPLED_ROWS_PER_CROWD)
+    sizes = members.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0).groupBy(*bucket).count()
+    crowds = sizes.where(F.col("count") * step > crowd_rows).withColumn("crowd_no", F.monotonically_increasing_id())
+    crowds, found = materialize_measured(crowds.drop("count"), count=F.count("*"))
+    if not found["count"]:
+        return compared(members)
+    marked = skew_join(members, crowds, bucket, "left")
+    pack = f"(packed, place) -> if(getbit(mask, place) = 1, packed, 2 * packed + getbit({ring.column}, place))"
+    rest = F.expr(f"aggregate(sequence({BITS - 1}, 0), 0L, {pack})")
+    crowded = marked.where("crowd_no IS NOT NULL").select("crowd_no", "node", rest).toDF("crowd", "node", "rest")
+    return compared(marked.where("crowd_no IS NULL")).union(_links(materialize(crowded), inner, block_rows, crowd_rows))
+
+
 def _fingerprint(shingle_words: int, text: bytes) -> int:
     ones, count = 0, 0
     for part in text_parts(text, shingle_words - 1):

@@ -55,6 +55,33 @@ def test_other_distances_are_exact_too(distance):
     assert is_found(Ring(distance), np.array(differences, np.uint64)).tolist() == [True, False] * 300
 
 
+@pytest.mark.parametrize("width", [36, 20, 12, 5])
+def test_narrower_rings_miss_no_difference(width):
+    bits = [1 << place for place in range(width)]
+    differences = np.array([sum(chosen) for count in range(5) for chosen in combinations(bits, count)], np.uint64)
+    assert is_found(Ring(4, width), differences).all()
+
+
+def test_a_crowded_bucket_is_divided_without_losing_a_link(spark, monkeypatch):
+    rng, ring = random.Random(0), Ring(4)
+    open_bits = [1 << place for place in range(64) if not ring.keys[0][1] >> place & 1]
+    inner_bits = [bit for place, bit in enumerate(open_bits) if not Ring(4, 36).keys[0][1] >> place & 1]
+    prints = set()
+    for bits in [open_bits] * 350 + [inner_bits] * 60:
+        member = sum(bit for bit in bits if rng.random() < 0.5)
+        prints |= {member, member ^ sum(rng.sample(bits, rng.choice([4, 4, 5])))}
+    nodes = sorted(bits - 2**63 for bits in prints)
+
+    def link_small_tiles(ring, tiles, link=Ring.link):
+        if (tiles.stops - tiles.starts).max() > 100:
+            raise ValueError("a crowd was compared pair by pair")
+        return link(ring, tiles)
+
+    monkeypatch.setattr(Ring, "link", link_small_tiles)
+    grouped = group_fingerprints(frame(spark, zip(nodes), "node bigint"), crowd_rows=100)
+    assert dict(grouped.collect()) == {node: nodes[group] for node, group in zip(nodes, groups_of(nodes))}
+
+
 def test_chains_and_crowds_of_fingerprints_are_grouped_across_tiles(spark, configure):
     configure(SKEW_LIMITS)
     rng = random.Random(0)
