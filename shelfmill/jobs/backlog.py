@@ -1,18 +1,35 @@
 """Working through files that have piled up, a few at a time."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.operators.skew import skew_join
-from shelfmill.sources.scratch import materialize_measured
-
-
-def deliveries(rows: DataFrame, count: int, order: str = "arrived_at") -> list[DataFrame]:
-    """Divide all rows into at most ``count`` sets of whole files, by each file's first value of ``order``."""
-    files = rows.groupBy("file_name").agg(F.min(order).alias("first"))
-    numbered = files.repartitionByRange(count, "first", "file_name").withColumn("delivery", F.spark_partition_id())
-    files, found = materialize_measured(numbered, numbers=F.collect_set("delivery"))
-    return [
-        skew_join(rows, files.where(F.col("delivery") == number).select("file_name"), ["file_name"], "semi")
-        for number in sorted(found["numbers"])
-    ]
+from shelfmill.sources.scratch import materialize
+
+
+class Delivery(NamedTuple):
+    """The ``rows`` of some whole files, and a stored list of those ``files`` that spares a pass to name them."""
+
+    rows: DataFrame
+    files: DataFrame
+
+
+def deliveries(rows: DataFrame, count: int, order: str = "arrived_at") -> list[Delivery]:
+    """Divide all rows into at most ``count`` sets of whole files, by each file's first value of ``order``.
+
+    The range of a delivery's file names is pushed down to the scan. Where rows are stored file by file under dated
+    names, each delivery thus reads little more than its own part of the table.
+    """
+    firsts = rows.groupBy("file_name").agg(F.min(order).alias("first"))
+    numbered = firsts.repartitionByRange(count, "first", "file_name").withColumn("delivery", F.spark_partition_id())
+    files = materialize(numbered)
+
+    def delivery(number: int, lowest: str, highest: str) -> Delivery:
+        own = files.where(F.col("delivery") == number).select("file_name")
+        nearby = rows.where(F.col("file_name").between(lowest, highest))
+        return Delivery(skew_join(nearby, own, ["file_name"], "semi"), own)
+
+    ranges = files.groupBy("delivery").agg(F.min("file_name"), F.max("file_name")).collect()
+    return [delivery(*bounds) for bounds in sorted(ranges)]

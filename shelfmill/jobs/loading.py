@@ -28,13 +28,15 @@ COMMODITY_QUARANTINE = Table(
 )
 
 
-def claim_new_files(change: Change, rows: DataFrame) -> DataFrame | None:
+def claim_new_files(change: Change, rows: DataFrame, files: DataFrame | None = None) -> DataFrame | None:
     """The rows of the files that the store has not taken in yet, or None if there is no such file.
 
     The files' names become part of the same change as their data, so each file counts exactly once however
-    often it is offered and wherever a run stops. A file must be offered whole.
+    often it is offered and wherever a run stops. A file must be offered whole. If ``files`` lists the
+    ``file_name`` of all rows already, they are not read to find the names.
     """
-    unknown = rows.select("file_name").distinct().join(change.read(FILES), "file_name", "anti")
+    offered = rows if files is None else files
+    unknown = offered.select("file_name").distinct().join(change.read(FILES), "file_name", "anti")
     claimed = change.append(FILES, unknown)
     return None if claimed.isEmpty() else skew_join(rows, claimed, ["file_name"], "semi")
 

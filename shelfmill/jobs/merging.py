@@ -51,10 +51,13 @@ def start_name_counts(store: Store, tallies: DataFrame) -> None:
         change.commit()
 
 
-def merge_name_counts(store: Store, lines: DataFrame) -> None:
-    """Add the names in new dump files to ``NAME_COUNTS``. Old files are neither needed nor counted again."""
+def merge_name_counts(store: Store, lines: DataFrame, files: DataFrame | None = None) -> None:
+    """Add the names in new dump files to ``NAME_COUNTS``. Old files are neither needed nor counted again.
+
+    Given the list of their ``files``, the lines are read just once, and not at all if no file is new.
+    """
     change = store.begin()
-    if (new := claim_new_files(change, lines)) is not None:
+    if (new := claim_new_files(change, lines, files)) is not None:
         change.append(NAME_COUNTS, name_counts(new).selectExpr("*", "0 AS stored_cnt", "cnt AS added_cnt"))
         change.commit()
 

@@ -60,8 +60,8 @@ def merge_name_counts(spark: SparkSession, data_dir: str, output: str | None = N
     """Start name counts from the old tallies and merge the dump files into them, in order of arrival."""
     store = _store(spark, output)
     merging.start_name_counts(store, read_table(spark, data_dir, "name_tallies"))
-    for lines in deliveries(read_table(spark, data_dir, "category_lines"), runs):
-        merging.merge_name_counts(store, lines)
+    for lines, files in deliveries(read_table(spark, data_dir, "category_lines"), runs):
+        merging.merge_name_counts(store, lines, files)
     return store.read(merging.NAME_COUNTS)
 
 
@@ -80,8 +80,8 @@ def upsert_commodity_paths(
 ) -> DataFrame:
     """Merge the record files, in order of arrival, into a table of each commodity's current path."""
     store = _store(spark, output)
-    for records in deliveries(read_table(spark, data_dir, "commodity_records"), runs):
-        merging.upsert_commodity_paths(store, records)
+    for delivery in deliveries(read_table(spark, data_dir, "commodity_records"), runs):
+        merging.upsert_commodity_paths(store, delivery.rows)
     return store.read(merging.CURRENT_PATHS)
 
 

@@ -11,7 +11,7 @@ from shelfmill.plans.documents import whole_documents
 from shelfmill.queries import maintenance
 from shelfmill.queries.catalogue import Catalogue
 from shelfmill.sources.store import Change
-from tests.support import assert_matches_sql, bag, rows_stored
+from tests.support import assert_matches_sql, bag, physical_plan, rows_stored
 
 
 class Stop(Exception):
@@ -33,7 +33,7 @@ def offer(catalogue, store, monkeypatch):
 
     def run(job, source, result):
         rows = catalogue.table(source)
-        older, newer = deliveries(rows, 2, "exported_at")
+        older, newer = (delivery.rows for delivery in deliveries(rows, 2, "exported_at"))
         job(newer)
         before = bag(store.read(result))
         with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -63,6 +63,16 @@ def test_name_counts(catalogue, store, offer):
     assert_matches_sql(store.read(merging.NAME_COUNTS), maintenance.MERGE_NAME_COUNTS_SQL, catalogue.data_dir)
 
 
+def test_a_delivery_scans_only_its_range_of_files_and_none_once_they_are_known(catalogue, store, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    lines, files = deliveries(catalogue.table("category_lines"), 2)[0]
+    assert "LessThanOrEqual(file_name," in physical_plan(lines)
+    merging.merge_name_counts(store, lines, files)
+    before = bag(store.read(merging.NAME_COUNTS))
+    merging.merge_name_counts(store, lines.where("raise_error('read again') IS NULL"), files)
+    assert before and bag(store.read(merging.NAME_COUNTS)) == before
+
+
 def test_a_late_file_does_not_overwrite_a_newer_path(catalogue, store, offer):
     offer(partial(merging.upsert_commodity_paths, store), "commodity_records", merging.CURRENT_PATHS)
     assert_matches_sql(store.read(merging.CURRENT_PATHS), maintenance.UPSERT_COMMODITY_PATHS_SQL, catalogue.data_dir)
