@@ -3,6 +3,7 @@
 A sketch is an ascending array of non-negative numbers. It knows *every* hash of its text up to its *horizon*: its
 last value if it is full, and any value if it is not. Two sketches are therefore compared on all hashes up to the
 nearer horizon, which is a uniform sample of both texts, and every estimate is exact while no sketch is full.
+A null sketch, such as an outer join leaves, counts as that of an empty text.
 """
 
 from collections.abc import Iterator
@@ -41,7 +42,7 @@ class BottomK:
 
         Parts that overlap by ``shingle_words - 1`` words merge into exactly the sketch of the whole.
         """
-        return F.slice(F.sort_array(F.array_union(a, b)), 1, self.size)
+        return F.slice(F.sort_array(F.array_union(_or_empty(a), _or_empty(b))), 1, self.size)
 
     def merge_by(self, parts: DataFrame, key: str, sketch: str = "sketch") -> DataFrame:
         """``(key, sketch)`` merged over any number of parts. Null is a key too, and a null sketch is empty.
@@ -54,11 +55,14 @@ class BottomK:
         return smallest.groupBy("key").agg(F.sort_array(F.collect_list("hash"))).toDF(key, sketch)
 
     def distinct_shingles(self, sketch: Column) -> Column:
+        """How many different shingles the text has, judged by how early its sketch was full."""
+        sketch = _or_empty(sketch)
         share_seen = (self._horizon(sketch).cast("double") + 1) / float(_LARGEST_HASH)
         return F.when(F.size(sketch) < self.size, F.size(sketch)).otherwise((self.size - 1) / share_seen)
 
     def resemblance(self, a: Column, b: Column) -> Column:
         """The share of all the two texts' shingles that both have; 1 if neither has any."""
+        a, b = _or_empty(a), _or_empty(b)
         seen = self._seen_by_both(F.array_union(a, b), a, b)
         return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), seen), F.lit(1.0))
 
@@ -67,6 +71,7 @@ class BottomK:
 
         It is null where ``whole`` is so much longer that its sketch says nothing about any hash of ``part``.
         """
+        part, whole = _or_empty(part), _or_empty(whole)
         shared = F.try_divide(F.size(F.array_intersect(part, whole)), self._seen_by_both(part, part, whole))
         return F.when(F.size(part) == 0, 1.0).otherwise(shared)
 
@@ -106,3 +111,7 @@ def to_hex(sketch: Column) -> Column:
 def from_hex(fingerprint: Column) -> Column:
     digits = F.regexp_extract_all(fingerprint, F.lit(".{16}"), 0)
     return F.transform(digits, lambda value: F.conv(value, 16, 10).cast("bigint"))
+
+
+def _or_empty(sketch: Column) -> Column:
+    return F.coalesce(sketch, F.array().cast("array<bigint>"))

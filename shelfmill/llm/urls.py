@@ -31,7 +31,7 @@ _MILLIONTHS = 1e6
 
 
 class Rule(NamedTuple):
-    """A verdict on a host and its subdomains, for the paths that start with ``path``."""
+    """A verdict on a host and its subdomains, in any case of A-Z, for the paths that start with ``path``."""
 
     verdict: str
     host: str
@@ -49,8 +49,7 @@ class UrlModel:
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -68,7 +67,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     dotted = F.concat(F.lit("."), "host")
     names, verdicts = [], []
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
-        fits = dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
+        fits = dotted.endswith(_lower_ascii(F.lit(f".{rule.host}"))) & F.col("path").startswith(rule.path)
         names.append(F.when(fits, rule.host + rule.path))
         verdicts.append(F.when(fits, rule.verdict))
     none = F.lit(None).cast("string")
@@ -128,6 +127,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None =
     )
 
 
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _grams(order: int) -> Column:
     """Each character of ``url`` and its end, with the ``order`` characters before it, in one pass."""
     padded = F.concat(F.lit(_START * order), "url", F.lit(_END))

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmill.llm.sketches import BottomK, from_hex, to_hex
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
@@ -55,3 +56,14 @@ def test_overlapping_parts_merge_into_the_sketch_of_the_whole(spark):
     halves = frame(spark, [(" ".join(words[:504]), " ".join(words[500:]))], "a string, b string")
     merged = sketches.merge(sketches.of("a"), sketches.of("b"))
     assert halves.select(merged, from_hex(to_hex(merged))).first() == (expected[1], expected[1])
+
+
+def test_a_null_sketch_counts_as_that_of_an_empty_text(spark):
+    sketches = BottomK(size=4)
+    rows = [(a, b) for a in (None, [], [1, 2], [1, 2, 3, 4]) for b in (None, [], [2, 5], [2, 3, 5, 7])]
+    a, b = F.col("a"), F.col("b")
+    measures = [sketches.distinct_shingles(a), *(f(a, b) for f in (sketches.merge, sketches.resemblance))]
+    pairs = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>")
+    found = {str(row[:2]): row[2:] for row in pairs.select(a, b, *measures, sketches.containment(a, b)).collect()}
+    assert found["(None, [2, 5])"] == (0, [2, 5], 0, 1)
+    assert all(found[str(row)] == found[str(tuple(sketch or [] for sketch in row))] for row in rows)

@@ -78,3 +78,9 @@ def test_without_examples_everything_is_allowed(spark):
     model = fit_url_model(frame(spark, [(None, ALLOW), ("x", None)], "url string, verdict string"))
     judged = judge_urls(frame(spark, [("http://a.test/",), (None,)], "url string"), [], model)
     assert judged.select("rule", "verdict", "allow_probability").collect() == [(None, ALLOW, 0.5)] * 2
+
+
+def test_the_case_of_a_rule_matters_in_its_path_but_not_in_its_host(spark):
+    urls = [("http://www.example.com/Ads/1",), ("http://EXAMPLE.COM/Ads/",), ("http://example.com/ads/",)]
+    ruled = apply_rules(spark.createDataFrame(urls, "url string"), [Rule(BLOCK, "Example.com", "/Ads/")])
+    assert [(row.rule, row.verdict) for row in ruled.collect()] == [("Example.com/Ads/", BLOCK)] * 2 + [(None, None)]
