@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.llm.batches import even_slices, list_array, map_texts, offsets
 from shelfmill.llm.perfect_hash import PerfectHash
-
-# The split pattern that the public 50,000-token rank files go with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from shelfmill.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 
 # The vocabulary is broadcast, so its size is checked.
 MAX_RANK_FILE_BYTES = 32 << 20
@@ -70,6 +68,7 @@ class Vocabulary:
         if any(bytes([value]) not in ranks for value in range(256)) or len(set(ranks.values())) < len(ranks):
             raise ValueError("every single byte needs a rank, and no two tokens may share one")
         self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._pre_tokenizer = PreTokenizer() if pattern == SPLIT_PATTERN else None
         self._whole = PerfectHash(list(ranks))
         self._slot_ids = np.array([ranks[token] for token in self._whole.keys.to_pylist()], np.int32)
         self._merged: dict[bytes, bytes] = {}
@@ -96,10 +95,10 @@ class Vocabulary:
         return pc.if_else(ids.is_valid(), texts, None)
 
     def _split(self, text: bytes) -> pa.Array:
-        """A text's pre-tokens. Those of a long one are packed as they are found, not listed as strings first."""
+        """A text's pre-tokens. For a long text or another pattern, they are packed as they are matched."""
         decoded = text.decode(errors="replace")
-        if len(text) <= _SLICE_BYTES:
-            return pa.array(self._pattern.findall(decoded), pa.large_binary())
+        if self._pre_tokenizer and len(text) <= _SLICE_BYTES:
+            return self._pre_tokenizer.split(decoded)
         matches = self._pattern.finditer(decoded)
         parts = iter(lambda: [match[0] for match in islice(matches, _SLICE_PIECES)], [])
         return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
