@@ -157,9 +157,9 @@ def _links_by_comparing(placed: DataFrame, threshold: float, block_rows: int) ->
         transform(visits, cell -> named_struct('cell', cell, 'at_core', false, 'guest', true)),
         transform(core_visits, cell -> named_struct('cell', cell, 'at_core', true, 'guest', true))
     ))"""
-    members = placed.selectExpr("*", roles).withColumn("visits", F.expr("if(guest, array(), visits)"))
+    of_hosts_only = {name: F.expr(f"if(guest, array(), {name})") for name in ("visits", "core_visits")}
     return compare_in_tiles(
-        members.drop("core", "core_visits"),
+        placed.selectExpr("*", roles).withColumns(of_hosts_only),
         ["length", "cell", "at_core"],
         partial(_join, threshold),
         "node bigint, root bigint, links bigint",
@@ -178,18 +178,22 @@ def _join(threshold: float, tiles: Tiles) -> Iterator[pa.RecordBatch]:
 def _join_tile(rows: pa.Table, hosts: int, diagonal: bool, threshold: float) -> pa.RecordBatch:
     """Compare the first ``hosts`` rows with the others, or with themselves: ``(node, root, links)`` where linked."""
     units = _unit_rows(rows["vector"])
-    nodes, copies, homes, cells = (rows[name].to_numpy() for name in ("node", "copies", "home", "cell"))
-    visits = rows["visits"][:hosts].combine_chunks()
-    visitor, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
+    nodes, copies, homes, cells, core = (rows[name].to_numpy() for name in ("node", "copies", "home", "cell", "core"))
+    trips = []
+    for reached, name in ((~core, "visits"), (core, "core_visits")):
+        visits = rows[name][:hosts].combine_chunks()
+        trips.append((reached, pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()))
     links, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
     for top in range(0 if diagonal else hosts, len(rows), _STRIP_ROWS):
         near = units[top : top + _STRIP_ROWS] @ units[: min(hosts, top + _STRIP_ROWS)].T >= threshold
         near = np.tril(near, top - 1) if diagonal else near
         strip = top + np.flatnonzero(near.any(axis=1))
         near = near[strip - top]
-        # Two vectors that visit each other's cells meet twice. Only the cell with the lower number counts them.
+        # Two vectors that visit each other's buckets meet twice. Only the cell with the lower number counts them.
+        # There, a vector in the core is reached by the other's core visits, and any other by its plain visits.
         for home in np.unique(homes[strip][homes[strip] < cells[0]]):
-            near[np.ix_(homes[strip] == home, visitor[visited == home])] = False
+            for reached, visitor, visited in trips:
+                near[np.ix_((homes[strip] == home) & reached[strip], visitor[visited == home])] = False
         met = np.flatnonzero(near.any(axis=0))
         near = near[:, met]
         links[strip] += near @ copies[met]

@@ -50,6 +50,15 @@ def test_every_link_is_found_and_counted_once(spark, configure, threshold, pivot
     assert all(map(keeps_clashes, found))
 
 
+@pytest.mark.parametrize(("pivots", "block_rows"), [(3, 8192), (12, 40)])
+def test_links_between_a_core_and_another_cell_are_counted_once(spark, pivots, block_rows):
+    angles = np.random.default_rng(0).uniform(0, math.pi / 2, 400)
+    rows = [(number, [math.cos(angle), math.sin(angle)]) for number, angle in enumerate(angles)]
+    arc = spark.createDataFrame(table(rows, pa.float64()))
+    found = near_duplicate_vectors(arc, 0.95, pivots=pivots, block_rows=block_rows)
+    assert bag(found.drop("embedding")) == compare_all(rows, 0.95)
+
+
 def test_a_crowd_of_near_copies_is_counted_without_comparing_its_members(spark, monkeypatch):
     crowd = np.ones(16) + np.random.default_rng(0).normal(scale=0.03, size=(5000, 16))
     monkeypatch.setattr(embeddings, "_join", lambda threshold, tiles: [])
