@@ -13,7 +13,7 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -46,8 +46,9 @@ def scan_licenses(
 
     ``n_base`` counts the places where one of the ``phrases`` stands, ``first_word`` and ``last_word`` are the first
     and last of their starts among the ``n_words``, and ``base_labels`` their labels. ``matches`` lists every block
-    and template with a ``containment`` of ``threshold`` or more. ``labels`` adds the best matches of each family to
-    the base labels, all of them in a tie. ``score`` is the best containment, 1 with a phrase and 0 with no label.
+    and template with a ``containment`` of ``threshold`` or more. ``labels`` adds to the base labels every match that
+    no other of its family beats in the same or an overlapping block. ``score`` is the best containment, 1 with a
+    phrase and 0 with no label.
 
     A block starts every :func:`block_stride` words and is twice that long, so no notice falls between two,
     however long the text. Further columns are ignored, and an empty table gives no rows.
@@ -61,12 +62,16 @@ def scan_licenses(
     token_no = {pair: number for number, pair in enumerate(pairs)}
     token_sets = [{token_no[pair] for pair in pairwise(words)} for words in wordings]
 
-    readings = docs.select("doc_id", _read("text", token_no, phrases, block_stride(templates)).alias("reading"))
+    stride = block_stride(templates)
+    readings = docs.select("doc_id", _read("text", token_no, phrases, stride).alias("reading"))
     readings = materialize(readings.select("doc_id", "reading.*", F.monotonically_increasing_id().alias("row_no")))
     matches = _containment_join(readings.select("row_no", F.inline("blocks")), templates, token_sets, threshold)
     listed = F.sort_array(F.collect_list(F.struct("block_start", "template_no", "label", "family", "containment")))
-    found = readings.join(matches.groupBy("row_no").agg(listed.alias("matches")), "row_no", "left")
-    return _summary(found.withColumn("matches", F.coalesce("matches", F.array())))
+    overlapping = Window.partitionBy("row_no", "family").orderBy("block_start").rangeBetween(-stride, stride)
+    best = F.when(F.col("containment") == F.max("containment").over(overlapping), F.col("label"))
+    by_row = matches.withColumn("best", best).groupBy("row_no")
+    found = readings.join(by_row.agg(listed.alias("matches"), F.collect_set("best").alias("best")), "row_no", "left")
+    return _summary(found.withColumns({name: F.coalesce(name, F.array()) for name in ("matches", "best")}))
 
 
 def block_stride(templates: Sequence[Template]) -> int:
@@ -141,16 +146,14 @@ def _containment_join(
 
 
 def _summary(found: DataFrame) -> DataFrame:
-    fits = "array_distinct(transform(matches, m -> struct(m.family, m.containment, m.label)))"
-    best = "filter(fits, own -> NOT exists(fits, o -> o.family = own.family AND o.containment > own.containment))"
-    return found.withColumn("fits", F.expr(fits)).selectExpr(
+    return found.selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(phrases)) AS n_base",
         "array_min(phrases.word) AS first_word",
         "array_max(phrases.word) AS last_word",
         "array_join(sort_array(array_distinct(phrases.label)), ',') AS base_labels",
-        f"array_join(sort_array(array_union(phrases.label, {best}.label)), ',') AS labels",
-        "greatest(array_max(fits.containment), if(size(phrases) > 0, 1D, 0D)) AS score",
+        "array_join(sort_array(array_union(phrases.label, best)), ',') AS labels",
+        "greatest(array_max(matches.containment), if(size(phrases) > 0, 1D, 0D)) AS score",
         "matches",
     )

@@ -140,8 +140,8 @@ FROM texts LEFT JOIN covered USING (row_no) GROUP BY row_no, doc_id
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document names, word for word or nearly so."""
-    return scan_licenses(read_documents(spark, data_dir)).drop("matches")
+    """The licences that each document names, word for word or nearly so, and the blocks that match them."""
+    return scan_licenses(read_documents(spark, data_dir))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,18 @@ def test_notices_are_labelled_in_odd_and_very_long_texts(spark):
     assert all(0.8 <= row.score <= 1 if row.labels else row.score == 0 for row in found)
 
 
+def test_a_better_notice_elsewhere_hides_no_label_of_its_family(spark, tmp_path):
+    # Made-up notices, the second deliberately misquoted. The shifts move them across the edges of the blocks.
+    apart = "CC BY-SA " + "word " * 400 + "Creative Commons Attribution 4.0 License"
+    labels = {apart: "cc-by,cc-by-sa", "GNU General Public License, version 3": "gpl,gpl-3"}
+    cases = [("word " * shift + text, own) for text, own in labels.items() for shift in range(130)]
+    rows = [(number, text) for number, (text, _) in enumerate(cases)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.license_findings(spark, str(tmp_path)).collect())
+    assert [row.labels for row in found] == [own for _, own in cases]
+    assert {(match.label, match.containment) for match in found[0].matches} == {("cc-by-sa", 1), ("cc-by", 0.8)}
+
+
 def test_the_sample_documents_get_a_label_only_where_they_have_a_notice(spark, folders):
     found = {row.doc_id: row for row in queries.license_findings(spark, folders["medium"]).collect()}
     for row in table_rows(folders["medium"], "documents"):
