@@ -12,6 +12,9 @@ from shelfmill.operators.ranking import top_per_group
 from shelfmill.operators.skew import skew_join
 from shelfmill.sources.scratch import materialize, materialize_measured
 
+# So many of the most used words are looked up without a shuffle. They make up most rows, and all the hot keys.
+COMMON_WORDS = 50_000
+
 
 def inverted_index(counts: DataFrame) -> DataFrame:
     """Pieces ``(word, part_no, parts, shops, shop_ids)`` of each word's ascending list of shops."""
@@ -24,7 +27,10 @@ def with_idf(counts: DataFrame) -> DataFrame:
     """Add ``word_shops``, the shops that use the word, and ``idf``, the logarithm of all shops over those."""
     shops, users = counts.select("shop_id").distinct().count(), F.count("*")
     rarities = counts.groupBy("word").agg(users.alias("word_shops"), F.log(shops / users).alias("idf"))
-    return skew_join(counts, rarities, ["word"])
+    rarities = materialize(rarities)
+    common = F.broadcast(materialize(rarities.orderBy(F.desc("word_shops"), "word").limit(COMMON_WORDS)))
+    others = counts.join(common, "word", "anti").join(rarities.hint("merge"), "word")
+    return counts.join(common, "word").unionByName(others)
 
 
 def keywords(counts: DataFrame, n: int) -> DataFrame:

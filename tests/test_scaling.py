@@ -1,8 +1,11 @@
 """Jobs broadcast, shuffle and sort no more than their input calls for."""
 
 import numpy as np
+import pytest
 
-from shelfmill.operators import neighbours
+from shelfmill.operators import codebook, neighbours
+from shelfmill.plans import search
+from tests.support import bag
 from tests.workload import recorded
 
 
@@ -15,3 +18,33 @@ def test_a_dense_search_never_broadcasts_its_bucket_lists(spark, tmp_path):
     assert work.largest_broadcast() <= len(points)
     best = np.partition(points @ points.T, -2, axis=1)[:, -2]
     assert sum(similarity >= best[one] - 1e-9 for one, _, similarity in found) >= 0.95 * len(points)
+
+
+def test_a_sparse_search_does_not_shuffle_whole_vectors_for_every_band(spark, configure, tmp_path):
+    """Made-up vectors in close pairs, which share a bucket in nearly every band."""
+    configure({"spark.sql.shuffle.partitions": 48})
+    entries = spark.range(200_000).selectExpr(
+        "id DIV 100 AS id",
+        "if(id % 100 = 0, -id, pmod(hash(id DIV 200, id % 100), 100) * 100 + id % 100) AS feature",
+        "sqrt(2 + id % 100) AS weight",
+    )
+    with recorded(spark, tmp_path) as work:
+        found = neighbours.sparse_neighbours(entries, 5, 0.6).collect()
+    assert sorted(row[:2] for row in found) == [(one, one ^ 1) for one in range(2000)]
+    assert work.shuffled("Bytes") < 100 * 200_000
+
+
+@pytest.mark.parametrize("codes", [0, 3, codebook.CODES])
+def test_entries_come_back_exactly_with_or_without_a_code(spark, monkeypatch, codes):
+    monkeypatch.setattr(codebook, "CODES", codes)
+    entries = spark.range(300).selectExpr("id % 17 AS id", "xxhash64(id % 23) AS feature", "1 / (1 + id % 3) AS weight")
+    book = codebook.Codebook(entries, 300)
+    packed = neighbours._pack(entries).selectExpr("*", "1D AS norm")
+    assert bag(neighbours._unpacked(book.encode(packed), book)) == bag(entries)
+
+
+def test_common_and_rare_words_are_weighed_alike(spark, monkeypatch):
+    counts = spark.range(100).selectExpr("id AS shop_id", "string(int(sqrt(id))) AS word", "1L AS cnt")
+    expected = bag(search.with_idf(counts))
+    monkeypatch.setattr(search, "COMMON_WORDS", 4)
+    assert bag(search.with_idf(counts)) == expected and expected.total() == 100
