@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from shelfmill.learning import factorization
 from shelfmill.operators import codebook, neighbours
 from shelfmill.plans import search
+from shelfmill.settings import TASK_ROWS
 from tests.support import bag
 from tests.workload import recorded
 
@@ -48,3 +50,20 @@ def test_common_and_rare_words_are_weighed_alike(spark, monkeypatch):
     expected = bag(search.with_idf(counts))
     monkeypatch.setattr(search, "COMMON_WORDS", 4)
     assert bag(search.with_idf(counts)) == expected and expected.total() == 100
+
+
+def assert_factorized_in_place(spark, configure, folder, factorize):
+    """The entries are shuffled once, and the number of blocks does not change the factors."""
+    entries = spark.range(100_000).selectExpr("id DIV 50 AS id", "id % 150 AS feature", "1D + id % 7 AS weight")
+    whole = sorted(factorize(entries, 3).collect())
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, TASK_ROWS.key: 20_000})
+    with recorded(spark, folder) as work:
+        divided = sorted(factorize(entries, 3).collect())
+    assert work.shuffled("Records") < 1.5 * 100_000
+    assert [row.id for row in divided] == list(range(2000))
+    one, other = (np.array([row.vector for row in rows]) for rows in (whole, divided))
+    assert np.allclose(one @ one.T, other @ other.T, atol=1e-6)
+
+
+def test_an_embedding_shuffles_its_matrix_once(spark, configure, tmp_path):
+    assert_factorized_in_place(spark, configure, tmp_path, factorization.embed)
