@@ -23,7 +23,7 @@ def learn_topics(counts: DataFrame, topics: int, leading: int = 10, seed: int =
 
     A word leads a topic if many of the topic's shops use it and few others do.
     """
-    shares = materialize(additive_parts(shop_entries(counts), topics, seed=seed).toDF("shop_id", "shares"))
+    shares = additive_parts(shop_entries(counts), topics, seed=seed).toDF("shop_id", "shares")
     mixes = shares.select("shop_id", F.posexplode("shares").alias("topic_no", "share")).where("share > 0")
 
     by_topic = F.array(*(F.expr(f"sum(shares[{number}])") for number in range(topics)))

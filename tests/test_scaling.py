@@ -67,3 +67,7 @@ def assert_factorized_in_place(spark, configure, folder, factorize):
 
 def test_an_embedding_shuffles_its_matrix_once(spark, configure, tmp_path):
     assert_factorized_in_place(spark, configure, tmp_path, factorization.embed)
+
+
+def test_additive_parts_shuffle_their_matrix_once(spark, configure, tmp_path):
+    assert_factorized_in_place(spark, configure, tmp_path, factorization.additive_parts)
