@@ -4,8 +4,11 @@ A string is taken for a word if it recurs, stands free of its neighbours, is not
 something attached, and is really chosen when the text is cut with the other candidates.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from shelfmill.operators.segmentation import DictionarySegmenter, ScriptSegmente
 from shelfmill.operators.skew import skew_join
 from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.words import occurrences
+from shelfmill.settings import SHUFFLE_PARTITIONS, TASK_ROWS
 from shelfmill.sources.scratch import materialize, materialize_measured
 
 # A string is a fragment if one neighbouring character goes with more than this share of its occurrences.
@@ -28,6 +32,11 @@ MIN_USE_SHARE = 0.3
 
 _FIRST_PASS_LENGTH = 6
 
+_TALLY = (
+    "word string, cnt bigint, same_before bigint, same_after bigint, "
+    "before string, after string, one_run bigint, other_run bigint"
+)
+
 
 def learn_dictionary(categories: DataFrame, cleaning: Cleaning, min_count: int = 2) -> DataFrame:
     """``(word, occurrences, uses)``, ready for a :class:`DictionarySegmenter`.
@@ -36,52 +45,71 @@ def learn_dictionary(categories: DataFrame, cleaning: Cleaning, min_count: int =
     ``uses`` is how often the word was chosen in the trial cut.
     """
     phrases = cleaning.phrases(categories.select("cat_name").distinct(), ScriptSegmenter())
-    runs = materialize(phrases.select(F.explode(find_all("phrase", HAN_RUN)).alias("run")).distinct())
-    candidates = materialize(_without_compounds(_free_strings(runs, min_count)))
-
-    trial = occurrences(DictionarySegmenter(candidates).segment(runs, F.col("run")))
+    runs = phrases.select(F.explode(find_all("phrase", HAN_RUN)).alias("run")).distinct()
+    runs = runs.withColumn("run_id", F.monotonically_increasing_id())
+    runs, total = materialize_measured(runs, characters=F.sum(F.length("run")))
+    spark = runs.sparkSession
+    tasks = max(SHUFFLE_PARTITIONS.of(spark), (total["characters"] or 0) // TASK_ROWS.of(spark) + 1)
+    candidates = materialize(_without_compounds(_free_strings(runs, min_count, tasks)))
+
+    trial = occurrences(DictionarySegmenter(candidates).segment(runs.select("run"), F.col("run")))
     uses = count_by(trial, "word").toDF("word", "uses")
     chosen = candidates.toDF("word", "occurrences").join(uses, "word")
     return chosen.where(F.col("uses") >= F.greatest(F.lit(min_count), F.col("occurrences") * MIN_USE_SHARE))
 
 
-def _free_strings(runs: DataFrame, min_count: int) -> DataFrame:
+def _free_strings(runs: DataFrame, min_count: int, tasks: int) -> DataFrame:
     """``(word, cnt)`` for the strings of any length that recur in several runs and are not fragments.
 
     Each pass looks at strings up to twice as long as the last, but only at the places where the longest of those
     still recurred after different characters. Anything longer at another place is unique or a fragment.
     """
-    places = runs.where("length(run) > 1").selectExpr("run", "explode(sequence(1, length(run) - 1)) AS start")
+    places = runs.where("length(run) > 1").selectExpr("*", "explode(sequence(1, length(run) - 1)) AS start")
     found, shortest, longest = [], 2, _FIRST_PASS_LENGTH
     while True:
         grows = (F.length("word") == longest) & (F.col("same_before") < F.col("cnt"))
-        recurring = _neighbourhoods(places, shortest, longest).where(F.col("cnt") >= min_count)
+        recurring = _neighbourhoods(places, shortest, longest, tasks).where(F.col("cnt") >= min_count)
         strings, count = materialize_measured(recurring, growing=F.count_if(grows))
         found.append(strings.where(F.greatest("same_before", "same_after") <= F.col("cnt") * MAX_NEIGHBOUR_SHARE))
         if not count["growing"]:
             return reduce(DataFrame.union, found).select("word", "cnt")
-        stems = places.withColumn("word", F.expr(f"substring(run, start, {longest})"))
-        places = materialize(skew_join(stems, strings.where(grows).select("word"), ["word"], "semi").drop("word"))
+        stems = places.selectExpr("run_id", "start", f"substring(run, start, {longest + 1}) AS ahead")
+        stems = stems.where(f"length(ahead) > {longest}").withColumn("word", F.left("ahead", F.lit(longest)))
+        kept = skew_join(stems.drop("ahead"), materialize(strings.where(grows).select("word")), ["word"], "semi")
+        starts = kept.groupBy("run_id").agg(F.collect_list("start").alias("starts"))
+        places = materialize(runs.join(starts.hint("merge"), "run_id"))
+        places = places.selectExpr("run", "run_id", "explode(starts) AS start")
         shortest, longest = longest + 1, 2 * longest
 
 
-def _neighbourhoods(places: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """Each string's ``cnt``, and how often its most usual neighbouring character stands before it and after it."""
-    sightings = (
+def _neighbourhoods(places: DataFrame, shortest: int, longest: int, tasks: int) -> DataFrame:
+    """Each string's ``cnt``, and how often its most usual neighbouring character stands before it and after it.
+
+    Sorting the places by the text ahead brings together the occurrences of strings of all lengths in one shuffle.
+    Only the few strings at the ends of a batch, which may go on in other batches, need another.
+    """
+    ordered = (
         places.selectExpr(
-            "xxhash64(run) AS run_id",
+            "run_id",
             "if(start = 1, '', substring(run, start - 1, 1)) AS before",
             f"substring(run, start, {longest + 1}) AS ahead",
         )
         .where(f"length(ahead) >= {shortest}")
-        .selectExpr("*", f"explode(sequence({shortest}, least(length(ahead), {longest}))) AS length")
-        .selectExpr(
-            "run_id",
-            "left(ahead, length) AS word",
-            "stack(2, true, before, false, substring(ahead, length + 1, 1)) AS (in_front, neighbour)",
-        )
+        .repartitionByRange(tasks, "ahead", "run_id")
+        .sortWithinPartitions("ahead")
+    )
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for length in range(shortest, longest + 1):
+                yield from _tally(batch, length).to_batches()
+
+    tallies = materialize(ordered.mapInArrow(tally, _TALLY))
+    sightings = (
+        tallies.where("before IS NOT NULL")
+        .selectExpr("*", "stack(2, true, before, false, after) AS (in_front, neighbour)")
         .groupBy("word", "in_front", "neighbour")
-        .agg(F.count("*").alias("cnt"), F.min("run_id").alias("one_run"), F.max("run_id").alias("other_run"))
+        .agg(F.sum("cnt").alias("cnt"), F.min("one_run").alias("one_run"), F.max("other_run").alias("other_run"))
     )
     strings = sightings.groupBy("word").agg(
         F.expr("sum(if(in_front, cnt, 0)) AS cnt"),
@@ -89,7 +117,38 @@ def _neighbourhoods(places: DataFrame, shortest: int, longest: int) -> DataFrame
         F.expr("max(if(NOT in_front AND neighbour != '', cnt, 0)) AS same_after"),
         F.expr("min(one_run) < max(other_run) AS shared"),
     )
-    return strings.where("shared").drop("shared")
+    whole = tallies.where("before IS NULL").select("word", "cnt", "same_before", "same_after")
+    return whole.union(strings.where("shared").drop("shared"))
+
+
+def _tally(places: pa.RecordBatch, length: int) -> pa.Table:
+    """Count the strings of one length in a batch of sorted places.
+
+    A string that lies wholly in the batch gets its final figures, if several runs have it. One at an end of the
+    batch gets a partial count for each character ``before`` and ``after`` it.
+    """
+    ahead = places["ahead"]
+    words, after = pc.utf8_slice_codeunits(ahead, 0, length), pc.utf8_slice_codeunits(ahead, length, length + 1)
+    seen = pa.table({"word": words, "before": places["before"], "after": after, "run_id": places["run_id"]})
+    seen = seen.filter(pc.greater_equal(pc.utf8_length(ahead), length))
+    at_end = pc.is_in(seen["word"], words.take([0, len(words) - 1]))
+
+    whole = _counted(seen.filter(pc.invert(at_end)), "word")
+    whole = whole.filter(pc.less(whole["one_run"], whole["other_run"])).select(["word", "cnt"])
+    recurring = seen.filter(pc.is_in(seen["word"], whole["word"]))
+    for side in ("before", "after"):
+        pairs = _counted(recurring.filter(pc.not_equal(recurring[side], "")), "word", side)
+        most = pairs.group_by("word", use_threads=False).aggregate([("cnt", "max")])
+        same = most["cnt_max"].take(pc.index_in(whole["word"], most["word"]))
+        whole = whole.append_column(f"same_{side}", same.fill_null(0))
+    partial = _counted(seen.filter(at_end), "word", "before", "after")
+    return pa.concat_tables([whole, partial], promote_options="default").combine_chunks()
+
+
+def _counted(seen: pa.Table, *keys: str) -> pa.Table:
+    names = {"count": "cnt", "min": "one_run", "max": "other_run"}
+    groups = seen.group_by(keys, use_threads=False).aggregate([("run_id", how) for how in names])
+    return groups.rename_columns({f"run_id_{how}": name for how, name in names.items()})
 
 
 def _without_compounds(strings: DataFrame) -> DataFrame:

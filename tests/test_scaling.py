@@ -1,13 +1,16 @@
 """Jobs broadcast, shuffle and sort no more than their input calls for."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
-from shelfmill.learning import factorization
+from shelfmill.learning import factorization, lexicon
 from shelfmill.operators import codebook, neighbours
 from shelfmill.plans import search
+from shelfmill.plans.cleaning import Cleaning
 from shelfmill.settings import TASK_ROWS
-from tests.support import bag
+from tests.support import bag, frame
 from tests.workload import recorded
 
 
@@ -71,3 +74,33 @@ def test_an_embedding_shuffles_its_matrix_once(spark, configure, tmp_path):
 
 def test_additive_parts_shuffle_their_matrix_once(spark, configure, tmp_path):
     assert_factorized_in_place(spark, configure, tmp_path, factorization.additive_parts)
+
+
+def test_learning_a_dictionary_shuffles_each_character_about_once(spark, tmp_path):
+    """Made-up names of random characters around one word."""
+    codes = np.random.default_rng(0).integers(0x4E00, 0x9000, (2000, 2, 8))
+    names = ["绿茶".join("".join(map(chr, half)) for half in name) for name in codes]
+    with recorded(spark, tmp_path) as work:
+        learned = lexicon.learn_dictionary(frame(spark, zip(names), "cat_name string"), Cleaning()).collect()
+    assert ("绿茶", 2000) in [row[:2] for row in learned]
+    assert work.shuffled("Records") < 3 * sum(map(len, names))
+
+
+def test_strings_are_counted_exactly_across_batches_and_tasks(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 23})
+    rng = np.random.default_rng(0)
+    runs = ["".join(rng.choice(list("茶叶𠀀"), rng.integers(2, 12))) for _ in range(80)] + ["花草" * 30]
+    places, seen = [], defaultdict(list)
+    for number, run in enumerate(runs):
+        for start in range(len(run) - 1):
+            places.append((run, number, start + 1))
+            for stop in range(start + 2, min(start + 5, len(run)) + 1):
+                seen[run[start:stop]].append((number, run[:start][-1:], run[stop : stop + 1]))
+    expected = Counter()
+    for word, sightings in seen.items():
+        numbers, *sides = zip(*sightings)
+        if len(set(numbers)) > 1:
+            most = (max(Counter(filter(None, side)).values(), default=0) for side in sides)
+            expected[(word, len(numbers), *most)] += 1
+    table = frame(spark, places, "run string, run_id bigint, start int")
+    assert bag(lexicon._neighbourhoods(table, 2, 5, 3)) == expected
