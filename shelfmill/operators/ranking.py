@@ -6,6 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmill.operators.skew import hot_keys, is_among
+from shelfmill.settings import SHUFFLE_PARTITIONS, TASK_ROWS
 from shelfmill.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` holds the position within the partition in its low bits.
@@ -54,6 +56,23 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
+def top_per_group_in_parts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, *, split_by: str, keys_from: DataFrame
+) -> DataFrame:
+    """:func:`top_per_group` with a bounded number of rows in each sort, however tightly their files are packed.
+
+    The number of tasks follows the rows of ``keys_from``, the stored table that ``rows`` stem from. A hot group is
+    dealt out by its column ``split_by``, and only the leaders of its parts meet.
+    """
+    spark = rows.sparkSession
+    tasks = max(SHUFFLE_PARTITIONS.of(spark), keys_from.count() // TASK_ROWS.of(spark) + 1)
+    if hot := hot_keys(keys_from, keys):
+        part = F.when(is_among(keys, hot), F.pmod(F.xxhash64(split_by), F.lit(tasks)))
+        parts = rows.withColumn("_part", part).repartition(tasks, *keys, "_part")
+        rows = top_per_group(parts, [*keys, "_part"], order, n).drop("_part", "place")
+    return top_per_group(rows.repartition(tasks, *keys), keys, order, n)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in a total order. Ranges are sorted in parallel and only their sizes meet."""
     return number_ranges(rows, order, name).drop("range_no", "range_part")

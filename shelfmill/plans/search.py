@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.operators.concatenation import collect_sorted
 from shelfmill.operators.neighbours import sparse_neighbours
-from shelfmill.operators.ranking import top_per_group
+from shelfmill.operators.ranking import top_per_group, top_per_group_in_parts
 from shelfmill.operators.skew import skew_join
 from shelfmill.sources.scratch import materialize, materialize_measured
 
@@ -35,9 +35,10 @@ def with_idf(counts: DataFrame) -> DataFrame:
 
 def keywords(counts: DataFrame, n: int) -> DataFrame:
     """Each shop's ``n`` words with the highest TF-IDF score."""
-    scored = with_idf(counts).withColumn("score", F.col("cnt") * F.col("idf"))
-    best = top_per_group(scored, ["shop_id"], [_highest("score", 9), "word"], n)
-    return best.select("shop_id", "place", "word", "cnt", "score")
+    score = F.col("cnt") * F.col("idf")
+    weighted, order = with_idf(counts).drop("word_shops"), [_highest(score, 9), "word"]
+    best = top_per_group_in_parts(weighted, ["shop_id"], order, n, split_by="word", keys_from=counts)
+    return best.select("shop_id", "place", "word", "cnt", score.alias("score"))
 
 
 def most_relevant_shops(counts: DataFrame, n: int, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -86,6 +87,6 @@ def trade_keywords(counts: DataFrame, labels: DataFrame, n: int) -> DataFrame:
     return best.select("trade", "place", "word", "shops", "chi_square")
 
 
-def _highest(score: str, decimals: int) -> Column:
+def _highest(score: Column | str, decimals: int) -> Column:
     """Descending order that treats scores differing only by floating-point error as ties."""
     return F.round(score, decimals).desc()

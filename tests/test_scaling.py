@@ -9,7 +9,8 @@ from shelfmill.learning import factorization, lexicon
 from shelfmill.operators import codebook, neighbours
 from shelfmill.plans import search
 from shelfmill.plans.cleaning import Cleaning
-from shelfmill.settings import TASK_ROWS
+from shelfmill.settings import HOT_KEY_ROWS, TASK_ROWS
+from shelfmill.sources.scratch import materialize
 from tests.support import bag, frame
 from tests.workload import recorded
 
@@ -104,3 +105,14 @@ def test_strings_are_counted_exactly_across_batches_and_tasks(spark, configure):
             expected[(word, len(numbers), *most)] += 1
     table = frame(spark, places, "run string, run_id bigint, start int")
     assert bag(lexicon._neighbourhoods(table, 2, 5, 3)) == expected
+
+
+def test_keywords_are_sorted_in_bounded_parts(spark, configure, tmp_path):
+    """One made-up file of counts, in which one shop has more words than a task should sort."""
+    configure({TASK_ROWS.key: 5000, HOT_KEY_ROWS.key: 1000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = "least(id DIV 50, 1000) AS shop_id", "string(id % 25000) AS word", "id + 1 AS cnt"
+    counts = materialize(spark.range(75_000, numPartitions=1).selectExpr(*columns))
+    with recorded(spark, tmp_path) as work:
+        found = search.keywords(counts, 1).collect()
+    assert {row.shop_id: row.cnt for row in found} == {shop: 50 * shop + 50 for shop in range(1000)} | {1000: 75_000}
+    assert work.largest_sort() < 2 * 5000
