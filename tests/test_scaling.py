@@ -7,9 +7,10 @@ import pytest
 
 from shelfmill.learning import factorization, lexicon
 from shelfmill.operators import codebook, neighbours
+from shelfmill.operators.vectors import Tiling, _products, compare_in_tiles
 from shelfmill.plans import search
 from shelfmill.plans.cleaning import Cleaning
-from shelfmill.settings import HOT_KEY_ROWS, TASK_ROWS
+from shelfmill.settings import HOT_KEY_ROWS, TASK_ROWS, TILE_ROWS
 from shelfmill.sources.scratch import materialize
 from tests.support import bag, frame
 from tests.workload import recorded
@@ -40,6 +41,65 @@ def test_a_sparse_search_does_not_shuffle_whole_vectors_for_every_band(spark, co
     assert work.shuffled("Bytes") < 100 * 200_000
 
 
+def test_a_crowd_of_a_few_tiles_is_searched_exactly_without_shuffling_its_entries_again(spark, configure, tmp_path):
+    configure({TILE_ROWS.key: 32})
+    points = np.random.default_rng(0).uniform(5, 6, (400, 500))
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "id bigint, weights array<double>")
+    entries = rows.selectExpr("id", "posexplode(weights) AS (feature, weight)")
+    with recorded(spark, tmp_path) as work:
+        found = neighbours.sparse_neighbours(entries, 1, 0.9).collect()
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    assert sorted(row[:2] for row in found) == list(enumerate(np.argsort(points @ points.T)[:, -2]))
+    assert work.shuffled("Bytes") < 200 * points.size
+
+
+def test_long_vectors_are_not_shuffled_for_every_pair(spark, tmp_path):
+    """Made-up vectors of 5,000 features, all close to each other and closest in pairs."""
+    entries = spark.range(100_000).selectExpr(
+        "id DIV 5000 AS id", "id % 5000 AS feature", "20D + pmod(hash(id DIV 10000, id % 5000), 5) + id / 1e6 AS weight"
+    )
+    with recorded(spark, tmp_path) as work:
+        found = neighbours.sparse_neighbours(entries, 1, 0.9).collect()
+    assert sorted(row[:2] for row in found) == [(one, one ^ 1) for one in range(20)]
+    assert work.written_rows() < 1.5 * 100_000
+
+
+def test_long_vectors_get_tiles_of_fewer_rows(spark):
+    packed = spark.range(400).selectExpr(
+        "id", "50 AS size", "sequence(1, 50) AS features", "array_repeat(1D, 50) AS weights"
+    )
+
+    def sides(tile):
+        return [np.array([tile.probe_sizes.sum(), tile.target_sizes.sum()])]
+
+    postings = materialize(packed.selectExpr("0 AS bucket", "id", "size", "true AS probe"))
+    found = compare_in_tiles(postings, packed, sides, "entries bigint", tiling=Tiling(entries=5000)).collect()
+    assert max(row.entries for row in found) < 1.5 * 5000
+
+
+def test_half_a_grid_compares_every_pair_once(spark, configure):
+    configure({TILE_ROWS.key: 100})
+    packed = spark.range(400).selectExpr("id", "1 AS size", "array(1) AS features", "array(1D) AS weights")
+
+    def pairs(tile):
+        one, other = np.meshgrid(tile.probes, tile.targets)
+        kept = one < other if np.array_equal(tile.probes, tile.targets) else one != other
+        return np.minimum(one, other)[kept], np.maximum(one, other)[kept]
+
+    postings = materialize(packed.selectExpr("0 AS bucket", "id", "true AS probe"))
+    met = compare_in_tiles(postings, packed, pairs, "a bigint, b bigint", tiling=Tiling(symmetric=True))
+    assert bag(met) == Counter((a, b) for b in range(400) for a in range(b))
+
+
+def test_rare_and_usual_features_are_multiplied_alike():
+    rng = np.random.default_rng(0)
+    points = rng.random((300, 9000)) * (rng.random((300, 9000)) < np.where(np.arange(9000) < 20, 0.5, 0.01))
+    down, across, (rows, features) = np.arange(200)[::-1], np.arange(120, 300), points.nonzero()
+    products = _products(np.bincount(rows), features, points[rows, features], down, across)
+    shared = points[:, np.count_nonzero(points, axis=0) > 1]
+    assert np.allclose(products, shared[down] @ shared[across].T, rtol=0, atol=1e-12)
+
+
 @pytest.mark.parametrize("codes", [0, 3, codebook.CODES])
 def test_entries_come_back_exactly_with_or_without_a_code(spark, monkeypatch, codes):
     monkeypatch.setattr(codebook, "CODES", codes)
