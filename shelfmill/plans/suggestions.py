name_typo_candidates: stop storing and re-reading every name's patterns

Symptom: The query read 34.2 million rows for a catalogue of 2.1 million.
Evidence: A name of length L made 2L + 1 patterns; all 13.9 million were written to a 229 MB table, which was read in full to find hot keys and again for the join.
Fix: Match on a name's L + 1 stems (itself and its one-character deletions), made on the way into the join, and store and look up only the names that can be suggested.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 790 -> 686 s, shuffle 3.96 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 0.74 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 3298 -> 2410 s, shuffle 23.15 -> 17.58 GB, spill 0.00 -> 0.00 GB, read 26.91 -> 4.12 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 738 -> 386 MB; with hot keys, at 1 GB of input CPU 808 -> 703 s, shuffle 3.95 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 0.75 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 738 -> 268 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.operators.ranking import number_rows, top_per_group
 from shelfmill.operators.skew import skew_join
+from shelfmill.settings import SHUFFLE_PARTITIONS
 from shelfmill.sources.scratch import materialize
 
 
@@ -23,24 +24,34 @@ def completions(names: DataFrame, n: int, min_shops: int) -> DataFrame:
 def typo_candidates(names: DataFrame, min_length: int) -> DataFrame:
     """Each name that is one edit away from a name with more shops, and the most used such name.
 
-    A *pattern* is a name with a blank in place of a character or between two. Names are one edit apart exactly if
-    they share a pattern, so each pattern needs only its best name and no pairs are formed. Patterns travel as 128-bit
-    hashes and names as their ranks, whatever their lengths.
+    A *stem* is a name without the character at its ``gap``, or the whole name for gap 0. Two names are one edit apart
+    exactly if they share a stem at the same gap or one is a stem of the other, so each stem and gap needs only its best
+    name and no pairs are formed. Stems travel as 128-bit hashes and names as their ranks, whatever their lengths.
     """
     counted = _with_shops(names.where(F.length("clean_name") >= min_length))
     ranked = number_rows(counted.withColumn("rarity", -F.col("shops")), ["rarity", "clean_name"], "rank")
-    blanks = ranked.withColumn("blank", F.explode(F.sequence(F.lit(0), 2 * F.length("clean_name"))))
-    sides = "left(clean_name, blank DIV 2), substring(clean_name, (blank + 3) DIV 2)"
-    halves = (f"xxhash64({seed}, blank DIV 2, {sides}) AS half_{seed}" for seed in (0, 1))
-    patterns, pattern = materialize(blanks.selectExpr(*halves, "rank", "shops")), ["half_0", "half_1"]
 
-    leaders = patterns.where("shops > 1").groupBy(pattern).agg(F.min("rank").alias("best"))
-    outranked = skew_join(patterns, leaders, pattern).where("best < rank")
+    # Stems are many times the size of their names, which Spark's file splits and size estimates do not allow for.
+    dealt = ranked.repartition(SHUFFLE_PARTITIONS.of(names.sparkSession), "rank")
+    offered = _stems(dealt.where("shops > 1")).groupBy("half_0", "half_1", "gap").agg(F.min("rank"))
+    leaders = materialize(offered.toDF("half_0", "best_half_1", "best_gap", "best"))
+    # Half a hash is enough to tell hot stems, and lets Spark skip building those that it does not sample.
+    met = skew_join(_stems(dealt).hint("merge"), leaders, ["half_0"], keys_from=_stems(ranked))
+    neighbours = met.where("half_1 = best_half_1 AND (gap = best_gap OR gap = 0 OR best_gap = 0)")
+
+    outranked = neighbours.where("best < rank")
     nearest = materialize(outranked.groupBy("rank").agg(F.min("best").alias("best")).join(ranked, "rank"))
     suggestions = ranked.selectExpr("rank AS best", "clean_name AS suggested_name", "shops AS suggested_shops")
-    suggested = skew_join(nearest, suggestions, ["best"]).where("suggested_shops > shops")
+    suggested = skew_join(nearest, suggestions.where("suggested_shops > 1"), ["best"]).where("suggested_shops > shops")
     return suggested.select("clean_name", "shops", "suggested_name", "suggested_shops")
 
 
+def _stems(ranked: DataFrame) -> DataFrame:
+    """``(half_0, half_1, gap, rank)`` for every stem of every name."""
+    gaps = ranked.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("clean_name"))))
+    stems = gaps.withColumn("stem", F.expr("left(clean_name, gap - 1) || substring(clean_name, gap + 1)"))
+    return stems.selectExpr(*(f"xxhash64({seed}, stem) AS half_{seed}" for seed in (0, 1)), "gap", "rank")
+
+
 def _with_shops(names: DataFrame) -> DataFrame:
     return names.where("shop_id IS NOT NULL").groupBy("clean_name").agg(F.count_distinct("shop_id").alias("shops"))

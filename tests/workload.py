@@ -17,6 +17,10 @@ class Workload:
         """The ``Bytes`` or ``Records`` written by all shuffles."""
         return sum(task["Task Metrics"]["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in self._tasks())
 
+    def read_rows(self) -> int:
+        """The rows read from files, intermediate tables included."""
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in self._tasks())
+
     def written_rows(self) -> int:
         """The rows written to files, intermediate tables included."""
         return sum(task["Task Metrics"]["Output Metrics"]["Records Written"] for task in self._tasks())
