refresh_shop_documents: reuse what the same run has already computed

Symptom: A refresh that follows the first fill redid much of that run's work.
Evidence: Its costliest stage cleaned and segmented 2.39 million names, 1.48 million of them for the second time, after joining the new records to their own shops, which removes nothing.
Fix: start_documents returns the phrases it stored and refresh_documents builds on them and on the records it has just written; later refreshes still segment only the touched shops.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1060 -> 864 s, shuffle 4.17 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.65 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 277 -> 237 MB; at 6 GB of input CPU 4282 -> 3608 s, shuffle 25.23 -> 23.58 GB, spill 0.00 -> 0.00 GB, read 32.86 -> 22.30 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 1094 -> 927 s, shuffle 4.40 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.96 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 277 -> 237 MB.

@@ -97,32 +97,54 @@ def read_catalogue(store: Store) -> DataFrame:
     return kept.unionByName(changed).select(*ORIGINAL.columns, "outcome")
 
 
-def start_documents(store: Store, categories: DataFrame, cleaning: Cleaning, segmenter: Segmenter) -> None:
-    """Fill ``DOCUMENTS`` from the stored catalogue, unless it has been filled."""
+def start_documents(store: Store, categories: DataFrame, cleaning: Cleaning, segmenter: Segmenter) -> DataFrame | None:
+    """Fill ``DOCUMENTS`` from the stored catalogue, unless it has been filled.
+
+    A call that fills it returns the catalogue's phrases, which last until the caller's ``scratch_scope`` ends.
+    """
     change = store.begin()
-    if DOCUMENTS not in change:
-        _put_documents(change, cleaning.phrases(categories, segmenter), refreshed=False)
+    if DOCUMENTS in change:
+        return None
+    phrases = cleaning.phrases(categories, segmenter).select(*_CATEGORY_KEY, "phrase")
+    return _put_documents(change, phrases, refreshed=False)
 
 
 def refresh_documents(
-    store: Store, categories: DataFrame, lines: DataFrame, cleaning: Cleaning, segmenter: Segmenter
+    store: Store,
+    categories: DataFrame,
+    lines: DataFrame,
+    cleaning: Cleaning,
+    segmenter: Segmenter,
+    phrases: DataFrame | None = None,
 ) -> None:
     """Rebuild the ``DOCUMENTS`` of just the shops that have a record in ``lines``.
 
-    A rebuilt document reflects the stored catalogue and all records of this and of earlier refreshes.
+    A rebuilt document reflects the stored catalogue and all records of this and of earlier refreshes. Given the
+    ``phrases`` that :func:`start_documents` made of the same catalogue, only the records' names are segmented.
     """
     change = store.begin()
-    touched = change.append(LATEST_RECORDS, category_records(lines)).select("shop_id").distinct()
-    latest = skew_join(change.read(LATEST_RECORDS), touched, ["shop_id"], "semi")
-    stored = skew_join(categories, touched, ["shop_id"], "semi")
-    unchanged = skew_join(stored, latest.select(_CATEGORY_KEY), _CATEGORY_KEY, "anti", keys_from=categories)
-    names = unchanged.select("shop_id", "cat_name").union(latest.select("shop_id", "cat_name"))
-    _put_documents(change, cleaning.phrases(names, segmenter), refreshed=True)
-
-
-def _put_documents(change: Change, phrases: DataFrame, refreshed: bool) -> None:
+    has_earlier_records = LATEST_RECORDS in change
+    latest = change.append(LATEST_RECORDS, category_records(lines))
+    touched = latest.select("shop_id").distinct()
+    if has_earlier_records:
+        latest = skew_join(change.read(LATEST_RECORDS), touched, ["shop_id"], "semi")
+
+    catalogue = categories if phrases is None else phrases
+    stored = skew_join(catalogue, touched, ["shop_id"], "semi")
+    unchanged = skew_join(stored, latest.select(_CATEGORY_KEY), _CATEGORY_KEY, "anti", keys_from=catalogue)
+    names, wanted = latest.select("shop_id", "cat_name"), ["shop_id", "phrase"]
+    if phrases is None:
+        current = cleaning.phrases(unchanged.select(names.columns).union(names), segmenter).select(wanted)
+    else:
+        current = unchanged.select(wanted).union(cleaning.phrases(names, segmenter).select(wanted))
+    with scratch_scope(store.spark):
+        _put_documents(change, current, refreshed=True)
+
+
+def _put_documents(change: Change, phrases: DataFrame, refreshed: bool) -> DataFrame:
+    """Commit the documents of ``phrases``, and return the phrases as they were stored on the way."""
     marks = {"refreshed": F.lit(refreshed), "version": F.lit(change.version)}
-    with scratch_scope(phrases.sparkSession):
-        built = documents(materialize(phrases.select("shop_id", "phrase")))
-        change.append(DOCUMENTS, built.withColumns(marks), folded=True)
+    stored = materialize(phrases)
+    change.append(DOCUMENTS, documents(stored).withColumns(marks), folded=True)
     change.commit()
+    return stored

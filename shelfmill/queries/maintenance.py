@@ -11,7 +11,7 @@ from shelfmill.jobs.backlog import deliveries
 from shelfmill.plans.documents import whole_documents
 from shelfmill.queries import sql
 from shelfmill.queries.catalogue import Catalogue
-from shelfmill.sources.scratch import scratch_path
+from shelfmill.sources.scratch import scratch_path, scratch_scope
 from shelfmill.sources.store import Store
 from shelfmill.sources.tables import read_table
 
@@ -118,8 +118,9 @@ def refresh_shop_documents(spark: SparkSession, data_dir: str, output: str | Non
     """Store the catalogue's shop documents, then rebuild only those of shops that appear in the dumps."""
     store, catalogue = _store(spark, output), Catalogue(spark, data_dir)
     cutting = catalogue.cleaning(case_sensitive=True), catalogue.segmenter
-    merging.start_documents(store, catalogue.categories, *cutting)
-    merging.refresh_documents(store, catalogue.categories, catalogue.table("category_lines"), *cutting)
+    with scratch_scope(spark):
+        phrases = merging.start_documents(store, catalogue.categories, *cutting)
+        merging.refresh_documents(store, catalogue.categories, catalogue.table("category_lines"), *cutting, phrases)
     return whole_documents(store.read(merging.DOCUMENTS).drop("version"))
 
 

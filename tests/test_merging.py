@@ -1,6 +1,8 @@
 """Incremental jobs end the same however their input is divided, ordered, repeated or interrupted."""
 
+from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +12,11 @@ from shelfmill.jobs.backlog import deliveries
 from shelfmill.plans.documents import whole_documents
 from shelfmill.queries import maintenance
 from shelfmill.queries.catalogue import Catalogue
+from shelfmill.sources.scratch import scratch_path
 from shelfmill.sources.store import Change
-from tests.support import assert_matches_sql, bag, physical_plan, rows_stored
+from tests import odd_tables
+from tests.support import TINY_LIMITS, assert_matches_sql, bag, physical_plan, rows_stored
+from tests.workload import recorded
 
 
 class Stop(Exception):
@@ -105,3 +110,34 @@ def test_refreshes_build_on_each_other(catalogue, store, offer):
     offer(refresh, "category_lines", merging.DOCUMENTS)
     documents = whole_documents(store.read(merging.DOCUMENTS).drop("version"))
     assert_matches_sql(documents, maintenance.REFRESH_SHOP_DOCUMENTS_SQL, catalogue.data_dir)
+
+
+def catalogue_folder(folder: Path, categories: list[tuple], lines: list[str | None]) -> str:
+    day = datetime(2024, 3, 4)
+    dump = [("dump", offset, day, day, line) for offset, line in enumerate(lines)]
+    odd_tables.write(folder, {"shop_categories": categories, "category_lines": dump})
+    return str(folder)
+
+
+def test_a_refresh_after_the_first_fill_segments_no_name_twice(spark, tmp_path):
+    categories = [(number, 0, number % 5, f"name {number}") for number in range(1000)]
+    tables = catalogue_folder(tmp_path, categories, [f"{shop}\t0\t{shop}\tnew" for shop in range(5)])
+    with recorded(spark, tmp_path) as work:
+        assert maintenance.refresh_shop_documents(spark, tables).where("refreshed").count() == 5
+    assert work.python_rows() == 1000 + 5
+
+
+@pytest.mark.parametrize("limits", [{}, TINY_LIMITS])
+def test_first_and_repeated_refreshes_agree_on_nulls_and_repeats(spark, configure, store, tmp_path, limits):
+    configure(limits)
+    # Made-up rows: repeated and missing ids, missing and empty names, and lines that are no records.
+    categories = [(1, 0, 7, "old"), (1, 0, 7, "older"), (2, 0, 7, "twice"), (2, 0, 7, "twice"), (None, 0, 7, "no id")]
+    categories += [(3, 0, 7, None), (4, 0, None, "no shop"), (1, 0, 8, None), (2, 0, 8, ""), (1, 0, 9, "gone")]
+    lines = ["1\t0\t7\tearly", "1\t0\t7\tlate", "1\t0\t9\t ", "1\t0\t10\tnew", "x\t0\t8\tbad", "", None]
+    tables = catalogue_folder(tmp_path, categories, lines)
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file://")).parent
+    before = set(scratch.iterdir())
+    for _ in range(2):
+        documents = sorted(maintenance.refresh_shop_documents(spark, tables, store.path).collect())
+        assert documents == [(7, "late no id twice twice", True), (8, "", False), (9, "", True), (10, "new", True)]
+    assert set(scratch.iterdir()) == before

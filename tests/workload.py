@@ -25,6 +25,12 @@ class Workload:
         """The rows written to files, intermediate tables included."""
         return sum(task["Task Metrics"]["Output Metrics"]["Records Written"] for task in self._tasks())
 
+    def python_rows(self) -> int:
+        """The rows that went through Python functions."""
+        counters = self._row_counters("ArrowEvalPython")
+        updates = (update for task in self._tasks() for update in task["Task Info"]["Accumulables"])
+        return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
+
     def largest_sort(self) -> int:
         """The most rows read by a task that sorts."""
         sorting = (
@@ -39,14 +45,18 @@ class Workload:
 
     def largest_broadcast(self) -> int:
         """The most rows in one broadcast side of a join."""
+        counters = self._row_counters("BroadcastExchange")
+        updates = (update for event in self.events for update in event.get("accumUpdates", ()))
+        return max((rows for counter, rows in updates if counter in counters), default=0)
+
+    def _row_counters(self, operator: str) -> set[int]:
         nodes, counters = [event["sparkPlanInfo"] for event in self.events if "sparkPlanInfo" in event], set()
         while nodes:
             node = nodes.pop()
             nodes += node["children"]
-            if node["nodeName"] == "BroadcastExchange":
+            if node["nodeName"] == operator:
                 counters |= {m["accumulatorId"] for m in node["metrics"] if m["name"] == "number of output rows"}
-        updates = (update for event in self.events for update in event.get("accumUpdates", ()))
-        return max((rows for counter, rows in updates if counter in counters), default=0)
+        return counters
 
     def _tasks(self) -> list[dict]:
         return [event for event in self.events if "Task Metrics" in event]
