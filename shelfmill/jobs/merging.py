refresh_shop_documents: stop reading whole tables only to sample them

Symptom: The query read 26.6 million rows for 3.2 million rows of input.
Evidence: Five scans, 11.0 million rows together, read the stored phrases only to draw a sample: two for hot join keys, two for large shops and one for a large shop's sort ranges.
Fix: Draw one sample while the phrases are written and keep it in files of its own; when large keys hold a small share of the rows, pick their rows out once before choosing ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1060 -> 864 s, shuffle 4.17 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.65 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 277 -> 237 MB; at 6 GB of input CPU 4282 -> 3608 s, shuffle 25.23 -> 23.58 GB, spill 0.00 -> 0.00 GB, read 32.86 -> 22.30 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 1094 -> 927 s, shuffle 4.40 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.96 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 277 -> 237 MB.

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.jobs.loading import CATEGORY_QUARANTINE, claim_new_files
+from shelfmill.operators.concatenation import with_text_sample
 from shelfmill.operators.ranking import last_by, newest_version
 from shelfmill.operators.segmentation import Segmenter
-from shelfmill.operators.skew import skew_join
+from shelfmill.operators.skew import SAMPLED, skew_join
 from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.documents import documents
 from shelfmill.plans.names import name_counts
@@ -144,7 +145,7 @@ def refresh_documents(
 def _put_documents(change: Change, phrases: DataFrame, refreshed: bool) -> DataFrame:
     """Commit the documents of ``phrases``, and return the phrases as they were stored on the way."""
     marks = {"refreshed": F.lit(refreshed), "version": F.lit(change.version)}
-    stored = materialize(phrases)
+    stored = materialize(with_text_sample(phrases, "phrase"), apart=SAMPLED)
     change.append(DOCUMENTS, documents(stored).withColumns(marks), folded=True)
     change.commit()
     return stored

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfmill.functions.text import join_words
-from shelfmill.operators.skew import MAX_HOT_KEYS, heavy_keys, is_among
+from shelfmill.operators.skew import MAX_HOT_KEYS, estimated_bytes, heavy_keys, is_among, with_sample
 from shelfmill.settings import PIECE_BYTES, SHUFFLE_PARTITIONS, VALUE_BYTES
 from shelfmill.sources.scratch import materialize
 
@@ -47,6 +47,11 @@ def concatenate(rows: DataFrame, key: str, value: str, order: Sequence[str] = ()
     return _gather(rows.withColumn(value, F.nullif(F.col(value), F.lit(""))), key, value, order, _TEXT)
 
 
+def with_text_sample(rows: DataFrame, value: str) -> DataFrame:
+    """Mark the rows by which :func:`concatenate` finds large keys. Storing the ``SAMPLED`` apart saves it a pass."""
+    return with_sample(rows, _text_bytes(value), PIECE_BYTES.of(rows.sparkSession))
+
+
 def collect_sorted(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Like :func:`concatenate`, but ``value`` becomes the ascending array of the key's non-null numbers."""
     return _gather(rows, key, value, (), _NUMBERS)
@@ -85,9 +90,9 @@ def _gather(rows: DataFrame, key: str, value: str, order: Sequence[str], packing
         packed = some.groupBy(key).agg(*contents)
         return packed.selectExpr(key, "0 AS part_no", "1 AS parts", "row_count", "item_count", value)
 
-    rows, size = rows.select(key, *order, value), packing.item_bytes(value)
-    limit = PIECE_BYTES.of(rows.sparkSession)
+    size, limit = packing.item_bytes(value), PIECE_BYTES.of(rows.sparkSession)
     hot = heavy_keys(rows, [key], size, limit)
+    rows = rows.select(key, *order, value)
     if not hot:
         return unsplit(rows)
 
@@ -99,12 +104,12 @@ def _gather(rows: DataFrame, key: str, value: str, order: Sequence[str], packing
     wanted = hot_bytes // limit + 1
     ranges = min(wanted, max(SHUFFLE_PARTITIONS.of(rows.sparkSession), wanted // _PIECES_PER_RANGE))
     # The input partition breaks ties, so that copies of one value are divided as well.
-    ranged = (
-        rows.where(is_hot)
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(ranges, key, *order, value, "_origin")
-        .withColumn("_range", F.spark_partition_id())
-    )
+    hot_rows = rows.where(is_hot).withColumn("_origin", F.spark_partition_id())
+    if 3 * hot_bytes < estimated_bytes(rows):
+        # Choosing ranges takes a pass of its own. Writing these few and reading them twice beats reading all again.
+        hot_rows = materialize(hot_rows)
+    ranged = hot_rows.repartitionByRange(ranges, key, *order, value, "_origin")
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
     earlier = Window.partitionBy(key, "_range").orderBy(*order, value).rowsBetween(Window.unboundedPreceding, 0)
     chunked = ranged.withColumn("_chunk", F.floor((F.sum(size).over(earlier) - size) / limit))
     pieces = _numbered(materialize(chunked.groupBy(key, "_range", "_chunk").agg(*contents)), key, value)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.settings import HOT_KEY_ROWS
@@ -10,6 +10,9 @@ from shelfmill.settings import HOT_KEY_ROWS
 # Only the heaviest keys are singled out. Any other then holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
 
+# The column that :func:`with_sample` adds.
+SAMPLED = "_sampled"
+
 _MAX_SALTS = 2048
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MIN_TASK_BYTES = 128 << 10
@@ -34,19 +37,32 @@ def hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> dict[int, int]:
     """The hashes of the keys with too many rows for one task, and their estimated row counts."""
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    drawn = rows.where(SAMPLED) if SAMPLED in rows.columns else rows.sample(fraction, seed=0)
+    counts = drawn.groupBy(F.xxhash64(*keys)).count()
     heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return {key: int(count / fraction) for key, count in heaviest}
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[Column | str], size: Column, limit: int) -> dict[int, int]:
     """Like :func:`hot_keys`, for keys whose rows' ``size`` adds up to more than ``limit``. Rows are drawn by size."""
-    step = max(1, limit // _SAMPLED_ROWS_PER_HOT_KEY)
-    drawn = rows.where(F.rand(0) * step < size)
-    sizes = drawn.groupBy(F.xxhash64(*keys)).agg(F.sum(F.greatest(size, F.lit(step))).alias("size"))
+    if SAMPLED in rows.columns:
+        drawn, stands_for = rows.where(SAMPLED), F.floor(size / _chance(rows.sparkSession, size, limit))
+    else:
+        step = max(1, limit // _SAMPLED_ROWS_PER_HOT_KEY)
+        drawn, stands_for = rows.where(F.rand(0) * step < size), F.greatest(size, F.lit(step))
+    sizes = drawn.groupBy(F.xxhash64(*keys)).agg(F.sum(stands_for).alias("size"))
     return dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(MAX_HOT_KEYS))
 
 
+def with_sample(rows: DataFrame, size: Column, limit: int) -> DataFrame:
+    """Mark as ``SAMPLED`` the few rows that :func:`hot_keys` and :func:`heavy_keys` judge by, whatever the keys.
+
+    Once those are stored apart, neither reads the others. ``size`` and ``limit`` must be what :func:`heavy_keys` will
+    be given. Long rows are marked more often, so :func:`hot_keys` counts each of them as several.
+    """
+    return rows.withColumn(SAMPLED, F.rand(0) < _chance(rows.sparkSession, size, limit))
+
+
 def is_among(keys: Sequence[Column | str], hashes: Iterable[int]) -> Column:
     """Whether a row's key is one of those that :func:`hot_keys` returned."""
     return F.xxhash64(*keys).isin(list(hashes))
@@ -59,8 +75,8 @@ def skew_join(
 
     A lookup under the session's broadcast threshold needs no shuffle. Beyond it, the rows of each hot key
     are salted over many tasks and only that key's lookup rows are copied to them. Finding the hot keys takes
-    a pass over the key columns. If ``rows`` is costly to compute, give the stored table it stems from as
-    ``keys_from``; that affects only which keys are salted, never the result.
+    a pass over the key columns, or over a stored sample. If ``rows`` is costly to compute, give the stored table it
+    stems from as ``keys_from``; that affects only which keys are salted, never the result.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"cannot salt a join of type {how!r}")
@@ -81,3 +97,9 @@ def skew_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+
+
+def _chance(spark: SparkSession, size: Column, limit: int) -> Column:
+    """How likely a row is to be marked, so that a key at the limit of its rows or of their size gets enough marks."""
+    share = F.greatest(F.lit(1 / HOT_KEY_ROWS.of(spark)), size / limit)
+    return F.least(F.lit(1.0), _SAMPLED_ROWS_PER_HOT_KEY * share)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +15,7 @@ _own_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -34,38 +35,51 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table to a path that must not exist yet, and return it as read from there."""
-    with _releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(rows: DataFrame, path: str, apart: str | None = None) -> DataFrame:
+    """Write a Parquet table to a path that must not exist yet, and return it as read from there.
+
+    Rows marked in the boolean column ``apart`` get files of their own, so that a filter on it reads no others.
+    """
+    spark = rows.sparkSession
+    with _releasing_shuffles(spark):
+        if apart is None:
+            rows.write.parquet(path)
+        else:
+            # With more writers allowed than the two that it needs, a task does not sort its rows first.
+            with _configured(spark, _OPEN_WRITERS, "3"):
+                rows.write.partitionBy(apart).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, apart: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. For ``apart``, see :func:`write_table`.
 
     A Parquet table is used instead of a row checkpoint because later steps read only some of its columns,
     and because Spark then plans joins by its true size.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"))
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"), apart)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, apart: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also evaluate the named aggregates without a further pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(m.alias(name) for name, m in measures.items())))
+    stored = materialize(rows.observe(observation, *(m.alias(name) for name, m in measures.items())), apart)
     return stored, observation.get
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark drop a finished write's shuffle files at once, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    return _configured(spark, _RELEASE_SHUFFLES, "true")
+
+
+@contextmanager
+def _configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(key, before)
 
 
 def _own_folder(spark: SparkSession) -> str:

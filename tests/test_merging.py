@@ -127,6 +127,15 @@ def test_a_refresh_after_the_first_fill_segments_no_name_twice(spark, tmp_path):
     assert work.python_rows() == 1000 + 5
 
 
+def test_a_refresh_reads_no_whole_table_just_to_find_large_shops(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    categories = [(number, 0, number % 5, f"name {number}") for number in range(1000)]
+    tables = catalogue_folder(tmp_path, categories, [f"{shop}\t0\t{shop}\tnew" for shop in range(5)])
+    with recorded(spark, tmp_path) as work:
+        maintenance.refresh_shop_documents(spark, tables)
+    assert work.read_rows() // 1000 == len(["segmenting", "first documents", "unchanged rows", "rebuilt documents"])
+
+
 @pytest.mark.parametrize("limits", [{}, TINY_LIMITS])
 def test_first_and_repeated_refreshes_agree_on_nulls_and_repeats(spark, configure, store, tmp_path, limits):
     configure(limits)

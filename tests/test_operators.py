@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmill.operators import concatenation
-from shelfmill.operators.concatenation import collect_sorted, concatenate, join_pieces
+from shelfmill.operators.concatenation import collect_sorted, concatenate, join_pieces, with_text_sample
 from shelfmill.operators.ranking import number_rows, top_rows
-from shelfmill.operators.skew import skew_join
-from shelfmill.settings import HOT_KEY_ROWS, VALUE_BYTES
+from shelfmill.operators.skew import SAMPLED, hot_keys, skew_join
+from shelfmill.settings import HOT_KEY_ROWS, PIECE_BYTES, VALUE_BYTES
+from shelfmill.sources.scratch import materialize
 from tests.support import TINY_LIMITS, bag, frame
+from tests.workload import recorded
 
 
 @pytest.fixture(autouse=True)
@@ -89,6 +91,30 @@ def test_a_value_too_large_for_one_row_is_an_error_that_names_its_key(table, con
         join_pieces(concatenate(table, "key", "value"), "key", "value", ["row_count", "item_count"])
 
 
+@pytest.mark.parametrize("kept", ["true", "key = 99"])
+def test_a_stored_sample_changes_no_concatenation(table, kept):
+    def whole(rows):
+        return bag(join_pieces(concatenate(rows, "key", "value"), "key", "value", ["row_count", "item_count"]))
+
+    some = table.where(kept)
+    assert whole(materialize(with_text_sample(some, "value"), apart=SAMPLED)) == whole(some)
+
+
+def test_with_a_stored_sample_large_keys_are_found_and_split_in_two_passes(spark, configure, tmp_path_factory):
+    """Key 0 has a tenth of the rows, and key -1 has three long ones."""
+    configure({HOT_KEY_ROWS.key: 2000, PIECE_BYTES.key: 60_000})
+    many = spark.range(50_000).selectExpr("if(id % 10 = 0, 0, id) AS key", "md5(string(id)) AS value")
+    rows = many.union(spark.range(3).selectExpr("-1", "repeat(string(id), 60000)"))
+    with recorded(spark, tmp_path_factory.mktemp("storing")) as work:
+        stored = materialize(with_text_sample(rows, "value"), apart=SAMPLED)
+    assert work.largest_task_memory() == 0
+    with recorded(spark, tmp_path_factory.mktemp("reading")) as work:
+        (hot_rows,) = hot_keys(stored, ["key"]).values()
+        pieces = concatenate(stored, "key", "value").select("key", "parts", "row_count").collect()
+    assert 4000 < hot_rows < 6000 and {piece.key for piece in pieces if piece.parts > 1} == {-1, 0}
+    assert sum(piece.row_count for piece in pieces) == 50_003 and work.read_rows() < 2.5 * 50_000
+
+
 def test_sorted_lists(table, rows):
     pieces = collect_sorted(table, "key", "rank").drop("row_count", "item_count")
     lists = dict(join_pieces(pieces, "key", "rank").collect())

@@ -31,6 +31,10 @@ class Workload:
         updates = (update for task in self._tasks() for update in task["Task Info"]["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
 
+    def largest_task_memory(self) -> int:
+        """The most bytes that a task held for sorts, aggregations and joins."""
+        return max(task["Task Metrics"]["Peak Execution Memory"] for task in self._tasks())
+
     def largest_sort(self) -> int:
         """The most rows read by a task that sorts."""
         sorting = (
