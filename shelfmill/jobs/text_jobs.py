@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmill.operators.concatenation import with_text_sample
 from shelfmill.operators.segmentation import Segmenter, chosen_segmenter
+from shelfmill.operators.skew import SAMPLED
 from shelfmill.plans.cleaning import Cleaning
 from shelfmill.plans.commodities import paths_by_commodity
 from shelfmill.plans.documents import documents, line_phrases
@@ -70,7 +72,7 @@ def build_shop_documents(
     cleaning = Cleaning(read_pattern_files(spark, pattern_files), case_sensitive)
     with text_output(spark, output, note) as sink, scratch_scope(spark):
         phrases = line_phrases(read_lines(spark, source), cleaning, chosen_segmenter(segment, segmenter), strict)
-        stored, counted = _stored(phrases, "shop_id", uncut=F.count("failed_text"))
+        stored, counted = _stored(phrases, "shop_id", "phrase", uncut=F.count("failed_text"))
         sink.add(counted)
         sink.write_pieces(documents(stored), "shop_id", "words", shards)
     if counted["uncut"]:
@@ -95,7 +97,7 @@ def extract_commodity_paths(
     """
     with text_output(spark, output, note) as sink, scratch_scope(spark):
         records = read_sequence_files(spark, source).select(F.col("value").alias("record_text"))
-        stored, counted = _stored(record_paths(records, strict), "commodity_id")
+        stored, counted = _stored(record_paths(records, strict), "commodity_id", "path")
         sink.add(counted)
         if table is None:
             sink.write_pieces(paths_by_commodity(stored), "commodity_id", "paths", shards)
@@ -125,6 +127,10 @@ def count_words(
     return sink.counters
 
 
-def _stored(rows: DataFrame, key: str, **more) -> tuple[DataFrame, dict[str, int]]:
-    """Store parsed rows, of which the rejected ones have a null ``key``, and count them on the way."""
-    return materialize_measured(rows, rows_read=F.count("*"), accepted=F.count(key), **more)
+def _stored(rows: DataFrame, key: str, value: str, **more) -> tuple[DataFrame, dict[str, int]]:
+    """Store parsed rows, of which the rejected ones have a null ``key``, and count them on the way.
+
+    The sample that tells which keys have much ``value`` to concatenate is drawn in the same pass.
+    """
+    sampled = with_text_sample(rows, value)
+    return materialize_measured(sampled, apart=SAMPLED, rows_read=F.count("*"), accepted=F.count(key), **more)

@@ -11,7 +11,9 @@ from shelfmill.operators.segmentation import ExternalSegmenter
 from shelfmill.queries.search import word_shop_index
 from shelfmill.settings import VALUE_BYTES
 from shelfmill.sources.scratch import scratch_path
+from shelfmill.sources.sequence_files import write_sequence_files
 from tests.support import TINY_LIMITS, file_lines, frame
+from tests.workload import recorded
 
 CATEGORY_LINES = [
     "1\t0\t7\tTea\x02",
@@ -188,6 +190,26 @@ def test_a_resumed_run_does_only_the_unfinished_jobs(spark, inputs, tmp_path, ou
     assert all(file_lines(out / row.job) == file_lines(tmp_path / "unbroken" / row.job) for row in report)
 
 
+def test_a_run_reads_its_parsed_lines_and_records_back_only_once(spark, inputs, tmp_path, out):
+    """The made-up lines and records above, repeated, the empty and the rejected ones too."""
+    (tmp_path / "categories").write_text("".join(f"{line}\n" for line in CATEGORY_LINES * 100))
+    spark.sparkContext.parallelize(enumerate(COMMODITY_RECORDS * 100), 2).saveAsSequenceFile(f"{tmp_path}/commodities")
+    sources = f"{tmp_path}/categories", f"{tmp_path}/commodities", f"{inputs}/texts"
+    with recorded(spark, tmp_path) as work:
+        report = run_catalog_jobs(spark, *sources, str(out), segment=False).collect()
+    assert report[1:3] == [("shop_documents", 1000, 600, 3), ("commodity_paths", 600, 400, 3)]
+    assert file_lines(out / "shop_documents")[::2] == [["9\t" + " ".join(["&amp;"] * 100 + ["Tea"] * 100)], ["8\t"]]
+    assert work.read_rows() < 3 * 1000 + 2 * 600 + 100
+
+
+def test_a_run_over_empty_files_writes_empty_outputs(spark, tmp_path, out):
+    (tmp_path / "lines").write_text("")
+    write_sequence_files(frame(spark, [], "key bigint, value string"), f"{tmp_path}/commodities")
+    report = run_catalog_jobs(spark, f"{tmp_path}/lines", f"{tmp_path}/commodities", f"{tmp_path}/lines", str(out))
+    assert [row[1:] for row in report.collect()] == [(0, 0, 0)] * 4
+    assert file_lines(out / "shop_documents") == [[], [], []]
+
+
 def test_a_query_can_be_run_by_name(spark, folders, tmp_path):
     cli.main(["query", "top_category_names", folders["small"], f"{tmp_path}/top"])
     assert spark.read.parquet(f"{tmp_path}/top").count() == 10
